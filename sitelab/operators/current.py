@@ -40,15 +40,16 @@ def result_versions(results: DataFrame) -> DataFrame:
     """Every distinct delivered version of a result with the version that replaced it.
 
     Exact repeats are one version.  Versions of a key are ordered by
-    ``load_date`` then ``ebatch``; ``lead`` pairs each with the next one.
+    ``load_date`` then ``ebatch`` (remaining columns break ties); ``lead``
+    pairs each with the next one.
     """
-    versions = results.select(
-        *RESULT_KEY, "ebatch", "load_date", "validator_qualifiers",
-    ).distinct()
-    w = Window.partitionBy(*RESULT_KEY).orderBy("load_date", "ebatch", "validator_qualifiers")
+    versions = results.distinct()
+    rest = [c for c in results.columns if c not in RESULT_KEY and c not in ("load_date", "ebatch")]
+    w = Window.partitionBy(*RESULT_KEY).orderBy("load_date", "ebatch", *rest)
     return (
         versions
         .withColumn("new_ebatch", F.lead("ebatch").over(w))
         .withColumn("new_load_date", F.lead("load_date").over(w))
         .withColumn("new_validator", F.lead("validator_qualifiers").over(w))
+        .withColumn("_has_next", F.lead(F.lit(True)).over(w))
     )

@@ -61,9 +61,10 @@ def unit_factor(from_unit: str | Column, to_unit: str | Column, cas_rn: str | Co
                 factors: Iterable[tuple] = GENERIC_FACTORS) -> Column:
     """The factor converting ``from_unit`` into ``to_unit``, NULL when none applies.
 
-    ``factors`` holds ``(from, to, factor)`` or ``(from, to, cas_rn, factor)``
-    entries; an analyte's own factor beats a generic one and equal units
-    (case-blind) have factor 1.
+    ``factors`` holds ``(from, to, factor)`` or ``(from, to, analyte, factor)``
+    entries, where ``analyte`` is compared case-blind with the ``cas_rn``
+    argument (a CAS number or chemical-name column); an analyte's own factor
+    beats a generic one and equal units (case-blind) have factor 1.
     """
     f, t = unit_key(from_unit), unit_key(to_unit)
     specific, generic = [], []
@@ -81,7 +82,8 @@ def unit_factor(from_unit: str | Column, to_unit: str | Column, cas_rn: str | Co
     if cas_rn is not None:
         cas = F.col(cas_rn) if isinstance(cas_rn, str) else cas_rn
         for fu, tu, code, factor in specific:
-            add((f == fu.strip().lower()) & (t == tu.strip().lower()) & (cas == one_code(code)), factor)
+            add((f == fu.strip().lower()) & (t == tu.strip().lower()) & (F.upper(F.rtrim(cas)) == one_code(code)),
+                factor)
     add(f == t, 1.0)
     for fu, tu, factor in generic:
         add((f == fu.strip().lower()) & (t == tu.strip().lower()), factor)
