@@ -16,9 +16,6 @@ PLAIN_SIGNED = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # The same without a plus sign, for checks that only allow a leading minus.
 PLAIN_MINUS = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# Rounding scales supported exactly in decimal arithmetic.
-_MIN_SCALE, _MAX_SCALE = -20, 18
-
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -53,26 +50,18 @@ def significant_figures(col: str | Column) -> Column:
 def round_to_figures(value: str | Column, figures: str | Column) -> Column:
     """Round a double to ``figures`` significant figures, half away from zero.
 
-    The tie is decided on the value's shortest decimal form (the double is cast
-    to a decimal), so 0.0125 to two figures gives 0.013.  Spark's ``round``
-    needs a literal scale, so the scale is chosen from a fixed range of literal
-    branches; values outside it are returned unrounded.
+    The tie is decided on the value's shortest decimal form, so 0.0125 to two
+    figures gives 0.013 and 1.005 to three gives 1.01.  ``printf`` with a
+    computed ``%.Nf`` pattern does that rounding; a negative scale (rounding
+    to tens, hundreds, ...) first shifts the value by a power of ten.  One
+    small expression, so it stays inside whole-stage code generation.
     """
     v, n = _c(value), _c(figures)
-    dec = v.try_cast("decimal(38,18)")
-    magnitude = F.floor(F.log10(F.abs(v)))
-    scale = (n - 1 - magnitude).cast("int")
-    rounded = None
-    for s in range(_MIN_SCALE, _MAX_SCALE + 1):
-        branch = F.round(dec, s).cast("double")
-        rounded = F.when(scale == s, branch) if rounded is None else rounded.when(scale == s, branch)
-    rounded = rounded.otherwise(v)
-    return (
-        F.when(v.isNull() | n.isNull(), v)
-        .when(v == 0, F.lit(0.0))
-        .when(dec.isNull(), v)
-        .otherwise(rounded)
-    )
+    scale = (n - 1 - F.floor(F.log10(F.abs(v)))).cast("int")
+    shift = F.when(scale < 0, F.pow(F.lit(10.0), -scale)).otherwise(F.lit(1.0))
+    pattern = F.concat(F.lit("%."), F.greatest(scale, F.lit(0)).cast("string"), F.lit("f"))
+    rounded = F.printf(pattern, v / shift).cast("double") * shift
+    return F.when(v.isNull() | n.isNull(), v).when(v == 0, F.lit(0.0)).otherwise(rounded)
 
 
 def group_thousands(col: str | Column) -> Column:

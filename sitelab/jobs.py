@@ -283,17 +283,19 @@ def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preserve_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detected values rounded to the significant figures of their text."""
+    """Detected values rounded to the significant figures of their text.
+
+    ``figures`` is counted for every plain-number text; only detects with such
+    a text are rounded, every other row keeps its number as delivered.
+    """
     from pyspark.sql import functions as F
 
-    from sitelab.functions.numbers import is_plain_number
-    from sitelab.operators.results import precision_columns
+    from sitelab.functions.numbers import is_plain_number, round_to_figures, significant_figures
     cur = _current_all(spark, data_dir)
-    plain = (F.col("detect_flag") == "Y") & F.coalesce(is_plain_number("result_text"), F.lit(False))
-    cur = cur.withColumn("_value", F.when(plain, F.col("result_numeric")))
-    out = precision_columns(cur, value="_value")
-    return out.select("test_id", "cas_rn", "result_text",
-                      F.when(plain, F.col("figures")).alias("figures"), "rounded")
+    figures = significant_figures("result_text")
+    plain_detect = (F.col("detect_flag") == "Y") & figures.isNotNull()
+    rounded = F.when(plain_detect, round_to_figures("result_numeric", figures)).otherwise(F.col("result_numeric"))
+    return cur.select("test_id", "cas_rn", "result_text", figures.alias("figures"), rounded.alias("rounded"))
 
 
 def reporting_qualifier(spark: SparkSession, data_dir: str) -> DataFrame:
