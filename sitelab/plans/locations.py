@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelab.functions.codes import contains_any
-from sitelab.operators.coordinates import cut_two_decimals, duplicate_groups
+from sitelab.operators.coordinates import cut_pair, cut_two_decimals, duplicate_groups
 from sitelab.operators.scopes import subfacility_scope
 from sitelab.sources.tables import SiteData
 
@@ -49,13 +49,14 @@ def _candidate_coords(data: SiteData, facility_id: int) -> DataFrame:
 def duplicate_coords(data: SiteData, facility_id: int) -> DataFrame:
     """Sampled locations whose cut x coordinates coincide, with numbered groups.
 
-    Both texts are cut two characters after x's point.  An x held by more than
+    When x has a point, x and y are each cut two characters after their own
+    point (``cut_pair``); otherwise both stay whole.  An x held by more than
     one distinct (location, type, identifier, x, y) row, with more than one
     non-NULL y, forms a group; ``dup_id`` ranks the x texts.
     """
+    x_cut, y_cut = cut_pair("x_coord", "y_coord")
     cand = _candidate_coords(data, facility_id).select(
-        "facility_id", "sys_loc_code", "coord_type_code", "identifier",
-        cut_two_decimals("x_coord").alias("x_coord"), cut_two_decimals("y_coord", "x_coord").alias("y_coord"),
+        "facility_id", "sys_loc_code", "coord_type_code", "identifier", x_cut.alias("x_coord"), y_cut.alias("y_coord"),
     ).distinct()
     cond = (F.count("x_coord") > 1) & (F.count("y_coord") > 1)
     grouped = duplicate_groups(cand, ["x_coord"], cond)

@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from sitelab.operators.current import current_results
 from sitelab.sources.sinks import write_table
-from sitelab.sources.tables import normalise, read_raw
+from sitelab.sources.tables import normalise, normalise_markers, read_raw
 
 
 def _target(out_root: str, name: str) -> str:
     return f"{out_root.rstrip('/')}/tables/{name}"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, out_root: str) -> DataFrame:
-    """Read ``name`` as delivered, normalise it and write it partitioned by site."""
+def load_table(spark: SparkSession, data_dir: str, name: str, out_root: str, markers: bool = False) -> DataFrame:
+    """Read ``name`` as delivered, normalise it and write it partitioned by site.
+
+    ``markers`` also rewrites the not-measured markers of ``param_value``.
+    """
     df = normalise(read_raw(spark, data_dir, name), name)
+    if markers:
+        df = normalise_markers(df)
     return write_table(df, _target(out_root, name))
 
 
@@ -49,7 +54,7 @@ def load_tests(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
 def load_field_readings(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Write location and sample readings (all rows kept); return the location readings."""
     load_table(spark, data_dir, "sample_reading", out_root)
-    return load_table(spark, data_dir, "location_reading", out_root)
+    return load_table(spark, data_dir, "location_reading", out_root, markers=True)
 
 
 def merge_results(deliveries: DataFrame, current: DataFrame | None = None) -> DataFrame:

@@ -39,14 +39,21 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
             cols.append(norm_list(c).alias(c))
         elif name == "field_sample" and c == "duration_unit":
             cols.append(F.lower(F.trim(F.col(c))).alias(c))
-        elif name == "location_reading" and c == "param_value":
-            marker = F.upper(F.trim(F.col(c)))
-            cols.append(F.when(marker.isin(*NOT_MEASURED), marker).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return df.select(*cols)
 
 
+def is_not_measured(col: str = "param_value"):
+    """True when a field reading's value is a not-measured marker (``NM``, ``--``), any case or blanks."""
+    return F.upper(F.trim(F.col(col))).isin(*NOT_MEASURED)
+
+
+def normalise_markers(df: DataFrame, col: str = "param_value") -> DataFrame:
+    """Rewrite not-measured markers to exactly ``NM`` or ``--``; other values stay as delivered."""
+    return df.withColumn(col, F.when(is_not_measured(col), F.upper(F.trim(F.col(col)))).otherwise(F.col(col)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                facility_id: int | None = None) -> DataFrame:
     """A normalised table, optionally restricted to one site."""
