@@ -83,15 +83,18 @@ def ingest_results(spark: SparkSession, data_dir: str, out_root: str,
 
 
 def raise_on_many(df: DataFrame, what: str) -> DataFrame:
-    """Fail the job when ``df`` (a small lookup result) holds more than one row."""
+    """Fail the job when ``df`` (a small lookup result) holds more than one row.
+
+    The check is a filter, so the optimizer cannot prune it away the way it
+    prunes an unused column.  The count is a window over the matches of a
+    fixed reference table (the sites), which stay a handful of rows.
+    """
     from pyspark.sql import Window
 
     n = F.count(F.lit(1)).over(Window.partitionBy())
-    counted = df.withColumn("_n", n)
-    return counted.withColumn("_n", F.when(
-        F.col("_n") > 1,
-        F.raise_error(F.concat(F.lit(f"{what} matches "), F.col("_n").cast("string"), F.lit(" rows; expected one"))),
-    ).otherwise(F.col("_n"))).drop("_n")
+    message = F.concat(F.lit(f"{what} matches "), F.col("_n").cast("string"), F.lit(" rows; expected one"))
+    checked = df.withColumn("_n", n).withColumn("_ok", F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.where(F.col("_ok")).drop("_n", "_ok")
 
 
 def facility_by_name(sites: DataFrame, pattern: str) -> DataFrame:
