@@ -273,9 +273,10 @@ def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current results at the RL converted to ug/l."""
     from pyspark.sql import functions as F
 
+    from sitelab.operators.lookups import small_lookup
     from sitelab.operators.results import substituted_value, unit_factor
     target = "ug/l"
-    names = F.broadcast(SiteData(spark, data_dir).table("analyte_ref").select("cas_rn", "chemical_name"))
+    names = small_lookup(SiteData(spark, data_dir).table("analyte_ref").select("cas_rn", "chemical_name"))
     cur = _current_all(spark, data_dir).join(names, "cas_rn", "left").withColumn("value", substituted_value("RL"))
     factor = unit_factor(F.col("result_unit"), F.lit(target), F.col("chemical_name"), CONVERSION_FACTORS)
     return cur.select("test_id", "cas_rn", "value", (F.col("value") * factor).alias("converted"),

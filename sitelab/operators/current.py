@@ -5,11 +5,13 @@ loads repeat rows exactly.  The current row of a key (site, test, normalised
 CAS number) is the one with the latest ``load_date``; ties go to the highest
 ``ebatch``; rows still tied are exact repeats and collapse.
 
-Plan: a ``row_number`` window partitioned by the full key.  Spark plans a
-partial window-group limit before the exchange, so each map task already drops
-superseded rows; the key is fine-grained (a test has a few dozen analytes), so
-no partition holds a hot group even when one site or analyte holds a third of
-all rows.
+Plan: rows are hash partitioned on (site, test) and a ``row_number`` window
+over the full key keeps the newest row.  Partitioning on (site, test) already
+clusters the full key, so the window adds no exchange, and the reports that
+join current results to their tests on (site, test) reuse the same
+partitioning instead of shuffling the largest table a second time.  A test
+has a few dozen analytes, so no partition holds a hot group even when one
+site or analyte holds a third of all rows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...] = RESULT_KEY,
                    order: tuple[str, ...] = ("load_date", "ebatch")) -> DataFrame:
     """Keep the newest row per key; remaining columns break ties deterministically."""
     tie_breakers = [c for c in df.columns if c not in key and c not in order]
+    if key[:2] == ("facility_id", "test_id"):
+        df = df.repartition("facility_id", "test_id")
     w = Window.partitionBy(*key).orderBy(
         *[F.col(c).desc_nulls_last() for c in order],
         *[F.col(c).asc_nulls_first() for c in tie_breakers],

@@ -25,6 +25,7 @@ from sitelab.operators.results import GENERIC_FACTORS, LIMIT_COLUMNS, limit_type
 from sitelab.operators.scopes import depth_filter
 from sitelab.sources.sinks import write_delimited
 from sitelab.sources.tables import SiteData
+from sitelab.operators.lookups import small_lookup
 
 REPORT_RESULT_COLUMNS = [
     "facility_id", "sys_loc_code", "sys_sample_code", "sample_type_code", "sample_date", "matrix_code",
@@ -108,7 +109,7 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
         if names:
             cond = cond | F.lower(F.trim(F.col("chemical_name"))).isin(names)
         analytes = analytes.where(cond)
-    analytes = F.broadcast(analytes.select(
+    analytes = small_lookup(analytes.select(
         "cas_rn", "chemical_name", "analyte_group", "action_level", "action_level_unit"))
 
     tests = data.table("lab_test", facility_id).select(
