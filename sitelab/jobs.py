@@ -92,10 +92,10 @@ def integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_pass_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass rows of site 42, which has no data of its own."""
+    """Pass rows of site 42: one per integrity check that found nothing there."""
     data = SiteData(spark, data_dir)
     findings = checks.integrity_findings(data, 42)
-    sites = spark.createDataFrame([(42,)], "facility_id int")
+    sites = data.table("site", 42).select("facility_id")
     return checks.pass_rows(findings, sites).select(*checks.FINDING_COLUMNS)
 
 
@@ -273,10 +273,11 @@ def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current results at the RL converted to ug/l."""
     from pyspark.sql import functions as F
 
-    from sitelab.operators.lookups import small_lookup
+    from sitelab.operators.lookups import reference_lookup
     from sitelab.operators.results import substituted_value, unit_factor
     target = "ug/l"
-    names = small_lookup(SiteData(spark, data_dir).table("analyte_ref").select("cas_rn", "chemical_name"))
+    data = SiteData(spark, data_dir)
+    names = reference_lookup(data, "analyte_ref", data.table("analyte_ref").select("cas_rn", "chemical_name"))
     cur = _current_all(spark, data_dir).join(names, "cas_rn", "left").withColumn("value", substituted_value("RL"))
     factor = unit_factor(F.col("result_unit"), F.lit(target), F.col("chemical_name"), CONVERSION_FACTORS)
     return cur.select("test_id", "cas_rn", "value", (F.col("value") * factor).alias("converted"),

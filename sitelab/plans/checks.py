@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sitelab.functions.codes import code_set, contains_any
 from sitelab.functions.numbers import PLAIN_MINUS
 from sitelab.operators.current import current_results
+from sitelab.session import checkpoint_root
 from sitelab.sources.tables import SiteData
 
 FINDING_COLUMNS = ["check_id", "check_name", "subfacility", "value_type", "value_name", "error_msg"]
@@ -214,7 +215,11 @@ def pass_catalogue(sites: DataFrame) -> DataFrame:
 
 
 def pass_rows(findings: DataFrame, sites: DataFrame) -> DataFrame:
-    """One ``ok`` row per site and check that has no finding."""
+    """One ``ok`` row per site and check that has no finding.
+
+    ``findings`` should be materialised (see ``integrity_report_all``) so
+    that the checks are not evaluated a second time for this branch.
+    """
     found = findings.select("facility_id", "check_id").distinct()
     return pass_catalogue(sites).join(found, ["facility_id", "check_id"], "left_anti")
 
@@ -222,9 +227,12 @@ def pass_rows(findings: DataFrame, sites: DataFrame) -> DataFrame:
 def integrity_report_all(data: SiteData, facility_id: int | None = None, subfacility_codes=None) -> DataFrame:
     """Findings plus pass rows for every site in the site table (or one site), sorted."""
     sites = data.table("site", facility_id).select("facility_id")
-    if facility_id is not None:
-        sites = data.spark.createDataFrame([(int(facility_id),)], "facility_id int")
-    findings = integrity_findings(data, facility_id, subfacility_codes)
+    # The report's rows and its pass rows both derive from the findings; writing
+    # them once to the shared checkpoint folder runs the nine checks a single
+    # time and cuts the long lineage of the check joins.
+    checkpoint_root(data.spark)
+    findings = (integrity_findings(data, facility_id, subfacility_codes)
+                .join(sites, "facility_id", "left_semi").checkpoint(eager=True))
     rows = findings.unionByName(pass_rows(findings, sites))
     return rows.orderBy("facility_id", "check_id", "value_name")
 

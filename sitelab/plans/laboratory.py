@@ -13,12 +13,12 @@ from sitelab.functions.dates import us_date, year_range
 from sitelab.functions.labels import reporting_qualifier
 from sitelab.functions.numbers import group_thousands
 from sitelab.operators.current import current_results
+from sitelab.operators.lookups import reference_lookup
 from sitelab.operators.pairing import family_code, pair_primary_duplicate, uncertainty_columns
 from sitelab.operators.results import LIMIT_COLUMNS, limit_type_code, substituted_value
 from sitelab.operators.results import precision_columns
 from sitelab.operators.scopes import compound_group_table, restrict_samples, task_list_or_all
 from sitelab.sources.tables import SiteData
-from sitelab.operators.lookups import small_lookup
 
 # Sample types that take part in radiochemistry duplicate validation.
 RAD_SAMPLE_TYPES = ["N", "FD", "LCS", "LCSD", "MS", "SD", "LR", "BS", "BD", "LB"]
@@ -87,7 +87,7 @@ def qualifier_summary(data: SiteData, facility_id: int, compound_groups: Mapping
         "facility_id", "test_id", "sys_sample_code", "lab_sample_id", "sample_date", "matrix_code",
         "analytic_method", "fraction")
     results = current_results(data.table("lab_result", facility_id)).where(F.col("result_type_code") == "TRG")
-    analytes = small_lookup(data.table("analyte_ref").select("cas_rn", "chemical_name"))
+    analytes = reference_lookup(data, "analyte_ref", data.table("analyte_ref").select("cas_rn", "chemical_name"))
     groups = F.broadcast(compound_group_table(data.spark, compound_groups))
     joined = results.join(scoped, ["facility_id", "test_id"]).join(analytes, "cas_rn").join(groups, "analytic_method")
 
@@ -136,7 +136,7 @@ def rad_results(data: SiteData, facility_id: int | None, analyte_groups=None, ca
     return (
         results.join(tests, ["facility_id", "test_id"])
         .join(samples.drop("ebatch"), ["facility_id", "sample_id"])
-        .join(small_lookup(analytes.select("cas_rn", "chemical_name")), "cas_rn")
+        .join(reference_lookup(data, "analyte_ref", analytes.select("cas_rn", "chemical_name")), "cas_rn")
     )
 
 

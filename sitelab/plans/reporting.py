@@ -21,11 +21,11 @@ from sitelab.functions.labels import reporting_qualifier, template_label
 from sitelab.functions.numbers import text_to_number
 from sitelab.operators.coordinates import attach_coordinates
 from sitelab.operators.current import current_results
+from sitelab.operators.lookups import reference_lookup
 from sitelab.operators.results import GENERIC_FACTORS, LIMIT_COLUMNS, limit_type_code, unit_factor
 from sitelab.operators.scopes import depth_filter
 from sitelab.sources.sinks import write_delimited
 from sitelab.sources.tables import SiteData
-from sitelab.operators.lookups import small_lookup
 
 REPORT_RESULT_COLUMNS = [
     "facility_id", "sys_loc_code", "sys_sample_code", "sample_type_code", "sample_date", "matrix_code",
@@ -109,7 +109,7 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
         if names:
             cond = cond | F.lower(F.trim(F.col("chemical_name"))).isin(names)
         analytes = analytes.where(cond)
-    analytes = small_lookup(analytes.select(
+    analytes = reference_lookup(data, "analyte_ref", analytes.select(
         "cas_rn", "chemical_name", "analyte_group", "action_level", "action_level_unit"))
 
     tests = data.table("lab_test", facility_id).select(

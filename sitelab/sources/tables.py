@@ -27,21 +27,26 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def normalise(df: DataFrame, name: str) -> DataFrame:
-    """Apply the table's code normalisation, keeping column order."""
+    """Apply the table's code normalisation, keeping column order.
+
+    The projection is written as SQL expressions and applied in one
+    ``selectExpr``, which builds the plan in a single call however wide the
+    table is.
+    """
     codes = set(CODE_COLUMNS.get(name, ()))
     lists = set(CODE_LIST_COLUMNS.get(name, ()))
-    cols = []
+    exprs = []
     for field in df.schema.fields:
         c = field.name
         if c in codes:
-            cols.append(norm(c).alias(c))
+            exprs.append(f"upper(rtrim(`{c}`)) AS `{c}`")
         elif c in lists:
-            cols.append(norm_list(c).alias(c))
+            exprs.append(f"transform(`{c}`, x -> upper(rtrim(x))) AS `{c}`")
         elif name == "field_sample" and c == "duration_unit":
-            cols.append(F.lower(F.trim(F.col(c))).alias(c))
+            exprs.append(f"lower(trim(`{c}`)) AS `{c}`")
         else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+            exprs.append(f"`{c}`")
+    return df.selectExpr(*exprs)
 
 
 def is_not_measured(col: str = "param_value"):
@@ -67,15 +72,32 @@ class SiteData:
     """The tables of one data folder, read lazily and normalised.
 
     ``SiteData(spark, path).table("field_sample", facility_id=14)`` is the
-    usual entry point of a report.
+    usual entry point of a report.  DataFrames are immutable and lazy, so a
+    table asked for twice by one job is built once; the data itself is read
+    only when an action runs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[tuple[str, int | None], DataFrame] = {}
+        self._row_bounds: dict[str, int] = {}
 
     def table(self, name: str, facility_id: int | None = None) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, facility_id)
+        key = (name, None if facility_id is None else int(facility_id))
+        if key not in self._tables:
+            self._tables[key] = read_table(self.spark, self.data_dir, name, facility_id)
+        return self._tables[key]
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
+
+    def row_bound(self, name: str, max_rows: int) -> int:
+        """Rows of table ``name``, counted up to ``max_rows + 1`` once per instance.
+
+        Any filter or projection of the table holds at most this many rows,
+        which is what a broadcast decision needs.
+        """
+        if name not in self._row_bounds:
+            self._row_bounds[name] = self.raw(name).limit(max_rows + 1).count()
+        return self._row_bounds[name]
