@@ -448,8 +448,13 @@ def action_level_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detected_analytes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's results of the analytes detected at least once."""
+    from sitelab.operators.lookups import MAX_BROADCAST_ROWS
     from sitelab.plans.reporting import detected_analytes_only as detected
-    return detected(_rows(spark, data_dir, "RL", "ug/l")).select("test_id", "cas_rn", "detect_flag", "report_value")
+    from sitelab.plans.reporting import reportable_results
+    data = SiteData(spark, data_dir)
+    rows = reportable_results(data, SITE, "RL", "ug/l")
+    return detected(rows, data.row_bound("analyte_ref", MAX_BROADCAST_ROWS)).select(
+        "test_id", "cas_rn", "detect_flag", "report_value")
 
 
 def templated_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from sitelab.functions.labels import reporting_qualifier, template_label
 from sitelab.functions.numbers import text_to_number
 from sitelab.operators.coordinates import attach_coordinates
 from sitelab.operators.current import current_results
-from sitelab.operators.lookups import reference_lookup
+from sitelab.operators.lookups import reference_lookup, small_lookup
 from sitelab.operators.results import GENERIC_FACTORS, LIMIT_COLUMNS, limit_type_code, unit_factor
 from sitelab.operators.scopes import depth_filter
 from sitelab.sources.sinks import write_delimited
@@ -145,17 +145,23 @@ def with_label(rows: DataFrame, template: str = "# Q", show_val: bool = False) -
         F.col("validated_yn"), show_val))
 
 
-def detected_analytes_only(rows: DataFrame) -> DataFrame:
-    """All rows of the analytes detected at least once among ``rows``."""
+def detected_analytes_only(rows: DataFrame, analyte_bound: int | None = None) -> DataFrame:
+    """All rows of the analytes detected at least once among ``rows``.
+
+    The detected analytes are a handful of codes, at most the rows of the
+    analyte reference table that ``rows`` were joined to (``analyte_bound``),
+    so they are broadcast to a semi join: the report rows are never shuffled
+    by analyte, whose hot codes (lead) hold a large share of all results.
+    """
     detected = rows.where(F.col("detect_flag") == "Y").select("cas_rn").distinct()
-    return rows.join(detected, "cas_rn", "left_semi")
+    return rows.join(small_lookup(detected, bound=analyte_bound), "cas_rn", "left_semi")
 
 
 def results_trend(rows: DataFrame, target_unit: str | None, template: str = "# Q",
-                  detected_only: bool = False) -> DataFrame:
+                  detected_only: bool = False, analyte_bound: int | None = None) -> DataFrame:
     """A chart-ready series: location, analyte, date, value, flag, label and action level."""
     if detected_only:
-        rows = detected_analytes_only(rows)
+        rows = detected_analytes_only(rows, analyte_bound)
     level = F.when(F.lower(F.trim(F.col("action_level_unit"))) == F.lower(F.trim(F.lit(target_unit))),
                    F.col("action_level")) if target_unit is not None else F.lit(None).cast("double")
     return with_label(rows, template).select(
