@@ -463,6 +463,20 @@ def templated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels(_rows(spark, data_dir, "RL", None), "< # Q", True)
 
 
+# Quality control.
+
+def field_duplicate_rpd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary against field-duplicate results of site 14, limits 30% (water) and 50% (solids)."""
+    from sitelab.plans.quality import field_duplicate_rpd as rpd
+    return rpd(SiteData(spark, data_dir), SITE, 30.0, 50.0)
+
+
+def blank_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site 14's primary results in SDGs whose trip, equipment or field blanks detected the analyte."""
+    from sitelab.plans.quality import blank_contamination as blanks
+    return blanks(SiteData(spark, data_dir), SITE, ("TB", "EB", "FB"), 5.0)
+
+
 # Overviews.
 
 def site_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
