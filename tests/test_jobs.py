@@ -103,3 +103,30 @@ def test_plans_have_no_python_functions_or_cartesian_joins(spark, small_dir, nam
         getattr(jobs, name)(spark, small_dir).explain()
     plan = buf.getvalue()
     assert not [word for word in PLAN_FORBIDDEN if word in plan]
+
+
+def test_stream_is_order_free_and_survives_a_restart(spark, odd_dir, tmp_path):
+    from sitelab.operators.current import current_results
+    from sitelab.sources.tables import normalise, read_raw
+    from sitelab.streaming.current_results import STREAM_COLUMNS, run_current_results_stream
+
+    raw = read_raw(spark, odd_dir, "lab_result")
+    source = tmp_path / "deliveries"
+    state = str(tmp_path / "state")
+
+    def deliver(i, lo, hi):
+        part = raw.where((raw.load_date >= f"{lo}-01-01") & (raw.load_date < f"{hi}-01-01"))
+        part.coalesce(1).write.parquet(str(source / f"batch-{i}.parquet"))
+
+    # Newest loads arrive first, so later files hold older rows that must not win.
+    for i, (lo, hi) in enumerate([(2028, 2100), (2019, 2028), (2012, 2019)]):
+        deliver(i, lo, hi)
+    run_current_results_stream(spark, str(source / "*"), state)
+    # The restart resumes with the one new delivery; a third run finds nothing new.
+    deliver(3, 1900, 2012)
+    streamed = run_current_results_stream(spark, str(source / "*"), state)
+    again = run_current_results_stream(spark, str(source / "*"), state)
+    batch = current_results(normalise(raw, "lab_result")).select(*STREAM_COLUMNS)
+    expected = collections.Counter(map(tuple, batch.collect()))
+    assert collections.Counter(map(tuple, streamed.collect())) == expected
+    assert collections.Counter(map(tuple, again.collect())) == expected
