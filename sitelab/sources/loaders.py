@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelab.operators.current import current_results
+from sitelab.sources.schemas import SCHEMAS
 from sitelab.sources.sinks import write_table
 from sitelab.sources.tables import normalise, normalise_markers, read_raw
 
 
 def _target(out_root: str, name: str) -> str:
-    return f"{out_root.rstrip('/')}/tables/{name}"
+    return f"{out_root.rstrip('/')}/tables/{name}.parquet"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, out_root: str, markers: bool = False) -> DataFrame:
@@ -57,6 +58,25 @@ def load_field_readings(spark: SparkSession, data_dir: str, out_root: str) -> Da
     return load_table(spark, data_dir, "location_reading", out_root, markers=True)
 
 
+def load_database(spark: SparkSession, data_dir: str, out_root: str) -> str:
+    """Load every table of ``data_dir`` normalised, and return the folder to read them from.
+
+    Site tables are partitioned by ``facility_id``; reference tables without a
+    site column are written whole.  ``SiteData(spark, folder, normalised=True)``
+    then runs every report on the loaded tables.  Result deliveries are loaded
+    as delivered (all versions), since reports pick the current rows themselves.
+    """
+    for name in SCHEMAS:
+        df = normalise(read_raw(spark, data_dir, name), name)
+        if name == "location_reading":
+            df = normalise_markers(df)
+        if name == "test_batch_link":
+            df = df.distinct()
+        partition_by = ("facility_id",) if "facility_id" in df.columns else ()
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(_target(out_root, name))
+    return f"{out_root.rstrip('/')}/tables"
+
+
 def merge_results(deliveries: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Upsert normalised deliveries into a current result table, latest load winning.
 

@@ -60,12 +60,17 @@ def normalise_markers(df: DataFrame, col: str = "param_value") -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               facility_id: int | None = None) -> DataFrame:
-    """A normalised table, optionally restricted to one site."""
+               facility_id: int | None = None, normalised: bool = False) -> DataFrame:
+    """A normalised table, optionally restricted to one site.
+
+    ``normalised`` says the folder holds tables written by the load jobs, whose
+    codes are already normalised; they are read as stored, so a filter on a
+    code column is a plain comparison that reaches the Parquet scan.
+    """
     df = read_raw(spark, data_dir, name)
     if facility_id is not None and "facility_id" in df.columns:
         df = df.where(F.col("facility_id") == F.lit(int(facility_id)))
-    return normalise(df, name)
+    return df if normalised else normalise(df, name)
 
 
 class SiteData:
@@ -75,18 +80,24 @@ class SiteData:
     usual entry point of a report.  DataFrames are immutable and lazy, so a
     table asked for twice by one job is built once; the data itself is read
     only when an action runs.
+
+    With ``normalised=True`` the folder is the output of ``load_database``:
+    codes are stored normalised and the site tables are partitioned by
+    ``facility_id``, so a site filter prunes whole partitions and code filters
+    are pushed into the scan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, normalised: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.normalised = normalised
         self._tables: dict[tuple[str, int | None], DataFrame] = {}
         self._row_bounds: dict[str, int] = {}
 
     def table(self, name: str, facility_id: int | None = None) -> DataFrame:
         key = (name, None if facility_id is None else int(facility_id))
         if key not in self._tables:
-            self._tables[key] = read_table(self.spark, self.data_dir, name, facility_id)
+            self._tables[key] = read_table(self.spark, self.data_dir, name, facility_id, self.normalised)
         return self._tables[key]
 
     def raw(self, name: str) -> DataFrame:

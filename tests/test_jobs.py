@@ -130,3 +130,25 @@ def test_stream_is_order_free_and_survives_a_restart(spark, odd_dir, tmp_path):
     expected = collections.Counter(map(tuple, batch.collect()))
     assert collections.Counter(map(tuple, streamed.collect())) == expected
     assert collections.Counter(map(tuple, again.collect())) == expected
+
+
+def test_reports_on_loaded_tables_equal_reports_on_delivered_tables(spark, odd_dir, tmp_path, capsys):
+    from sitelab.plans import laboratory, reporting
+    from sitelab.sources.loaders import load_database
+
+    folder = load_database(spark, odd_dir, str(tmp_path / "db"))
+    raw, loaded = SiteData(spark, odd_dir), SiteData(spark, folder, normalised=True)
+    reports = [
+        lambda d: laboratory.sdg_summary(d, 14, None),
+        lambda d: laboratory.rad_duplicate_validation(d, 14, 2015),
+        lambda d: checks.integrity_report(d, 14),
+        lambda d: coord_status(d, 14, ["OU-1", "AOC-1"]),
+        lambda d: reporting.report_results(reporting.reportable_results(d, 14, "RL", "ug/l", matrix_codes=["WG"])),
+    ]
+    for report in reports:
+        assert collections.Counter(map(tuple, report(loaded).collect())) == \
+            collections.Counter(map(tuple, report(raw).collect()))
+    # On loaded tables the site filter prunes partitions and code filters reach the scan.
+    reporting.reportable_results(loaded, 14, "RL", None, matrix_codes=["WG"]).explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(facility_id" in plan and "EqualTo(matrix_code,WG)" in plan
