@@ -7,8 +7,8 @@ qualifier mismatches).  Each returns findings in one six-column shape; the
 report unions them, removes repeats, and adds an ``ok`` row for every check
 that found nothing.
 
-All checks carry ``facility_id`` through their joins, so one job can judge
-every site at once (``integrity_all_sites``) with each site judged on its own
+All checks carry ``facility_id`` through their joins, so one job can check
+every site at once (``integrity_all_sites``) with each site checked on its own
 rows.  Further result-level checks (soil fraction, liquid units on solids,
 detect qualifiers, validation flags, missing values, censored text and E
 markers) have their own columns and are not part of the report.

@@ -1,4 +1,4 @@
--- The integrity report of every site in the site table, each judged on its own rows.
+-- The integrity report of every site in the site table, each checked on its own rows.
 WITH {{_integrity_findings}}
 SELECT f.facility_id, f.check_id, f.check_name, f.subfacility, f.value_type, f.value_name, f.error_msg
 FROM findings f WHERE f.facility_id IN (SELECT facility_id FROM site)

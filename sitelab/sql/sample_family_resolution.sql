@@ -10,7 +10,7 @@ WITH RECURSIVE s AS (
     WHERE NOT list_contains(w.path, p.code)
 ), last AS (
     SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY depth DESC) = 1
-), judged AS (
+), classified AS (
     SELECT l.sample_id, l.code, l.depth, l.path,
            l.parent IS NOT NULL AND EXISTS (SELECT 1 FROM s p WHERE p.facility_id = l.facility_id AND p.code = l.parent)
                AS cycle,
@@ -22,4 +22,4 @@ SELECT j.sample_id, j.path[1] AS sys_sample_code,
        CASE WHEN NOT j.cycle THEN j.code END AS root_code,
        CASE WHEN NOT j.cycle THEN j.depth END::INTEGER AS depth,
        CASE WHEN j.orphan AND NOT j.cycle THEN 'Y' ELSE 'N' END AS orphan
-FROM judged j
+FROM classified j
