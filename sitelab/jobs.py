@@ -10,9 +10,15 @@ the functions in ``sitelab.plans`` take any parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitelab.plans import checks, laboratory, locations
+from sitelab import session
+from sitelab.functions import dates, labels, numbers
+from sitelab.operators import coordinates, current, families, lookups, readings, results, scopes
+from sitelab.plans import checks, field, laboratory, locations, overview, quality, reporting
+from sitelab.sources import loaders, sinks
 from sitelab.sources.tables import SiteData
+from sitelab.streaming import current_results as result_stream
 
 SITE = 14
 
@@ -145,9 +151,8 @@ def check_sample_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark, data_dir):
-    from sitelab.operators.current import current_results
     data = SiteData(spark, data_dir)
-    return data, current_results(data.table("lab_result", SITE))
+    return data, current.current_results(data.table("lab_result", SITE))
 
 
 def check_qualifier_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,73 +194,63 @@ def check_e_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subfacility_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas AOC-99 and OU-1 of site 14 (AOC-99 exists nowhere)."""
-    from sitelab.operators.scopes import subfacility_scope as scope
-    return scope(SiteData(spark, data_dir).table("site_area"), SITE, ["AOC-99", "OU-1"])
+    return scopes.subfacility_scope(SiteData(spark, data_dir).table("site_area"), SITE, ["AOC-99", "OU-1"])
 
 
 def location_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's plume and point-of-compliance groups plus well MW-0000017."""
-    from sitelab.operators.scopes import location_scope as scope
-    return scope(SiteData(spark, data_dir).table("sampling_location"), SITE, ["LG-PLUME", "LG-POC"], ["MW-0000017"])
+    locs = SiteData(spark, data_dir).table("sampling_location")
+    return scopes.location_scope(locs, SITE, ["LG-PLUME", "LG-POC"], ["MW-0000017"])
 
 
 def analyte_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radiochemistry group plus benzene."""
-    from pyspark.sql import functions as F
-
-    from sitelab.operators.scopes import analyte_scope as scope
     analytes = SiteData(spark, data_dir).table("analyte_ref")
     benzene = analytes.where(F.lower(F.col("chemical_name")) == "benzene").select("cas_rn")
-    scoped = scope(analytes, ["RAD"], None)
+    scoped = scopes.analyte_scope(analytes, ["RAD"], None)
     extra = analytes.join(benzene, "cas_rn", "left_semi").select(*scoped.columns)
     return scoped.unionByName(extra).distinct()
 
 
 def compound_group_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound groups of the methods tested at site 14."""
-    from sitelab.operators.scopes import compound_group_scope as scope
-    return scope(SiteData(spark, data_dir).table("lab_test"), SITE, COMPOUND_GROUPS, None)
+    return scopes.compound_group_scope(SiteData(spark, data_dir).table("lab_test"), SITE, COMPOUND_GROUPS, None)
 
 
 def task_list_or_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's field samples of task GWM-2015Q2 or with no task."""
-    from sitelab.operators.scopes import task_list_or_all as scope
-    return scope(SiteData(spark, data_dir).table("field_sample", SITE), SITE, ["NONE", "GWM-2015Q2"]).select(
-        "sample_id", "task_code")
+    samples = SiteData(spark, data_dir).table("field_sample", SITE)
+    return scopes.task_list_or_all(samples, SITE, ["NONE", "GWM-2015Q2"]).select("sample_id", "task_code")
 
 
 def sample_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's tests of N and FD samples in groundwater and soil."""
-    from sitelab.operators.scopes import sample_scope as scope
     data = SiteData(spark, data_dir)
-    return scope(data.table("field_sample", SITE), data.table("lab_test", SITE), SITE, None, None,
-                 ["N", "FD"], ["WG", "SO"]).select("sample_id", "test_id")
+    scoped = scopes.sample_scope(data.table("field_sample", SITE), data.table("lab_test", SITE), SITE, None, None,
+                                 ["N", "FD"], ["WG", "SO"])
+    return scoped.select("sample_id", "test_id")
 
 
 def date_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of every site taken in January 2015 (through 1 February 00:00)."""
-    from sitelab.operators.scopes import date_window as window
-    return window(SiteData(spark, data_dir).table("field_sample"), "2015-01-01", "2015-01-31").select(
+    return scopes.date_window(SiteData(spark, data_dir).table("field_sample"), "2015-01-01", "2015-01-31").select(
         "sample_id", "sample_date")
 
 
 def depth_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's samples between 0.5 and 10 depth units."""
-    from sitelab.operators.scopes import depth_filter as depth
-    return depth(SiteData(spark, data_dir).table("field_sample", SITE), 0.5, 10.0).select(
+    return scopes.depth_filter(SiteData(spark, data_dir).table("field_sample", SITE), 0.5, 10.0).select(
         "sample_id", "sys_sample_code", "start_depth", "end_depth")
 
 
 def _current_all(spark, data_dir):
-    from sitelab.operators.current import current_results
-    return current_results(SiteData(spark, data_dir).table("lab_result"))
+    return current.current_results(SiteData(spark, data_dir).table("lab_result"))
 
 
 def substitute_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number to report for every current result at the RL."""
-    from sitelab.operators.results import substituted_value
     return _current_all(spark, data_dir).select("facility_id", "test_id", "cas_rn",
-                                                substituted_value("RL").alias("value"))
+                                                results.substituted_value("RL").alias("value"))
 
 
 # Unit factors of the conversion job: generic ones and lead's soil-to-leachate factor
@@ -271,15 +266,12 @@ CONVERSION_FACTORS = (
 
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current results at the RL converted to ug/l."""
-    from pyspark.sql import functions as F
-
-    from sitelab.operators.lookups import reference_lookup
-    from sitelab.operators.results import substituted_value, unit_factor
     target = "ug/l"
     data = SiteData(spark, data_dir)
-    names = reference_lookup(data, "analyte_ref", data.table("analyte_ref").select("cas_rn", "chemical_name"))
-    cur = _current_all(spark, data_dir).join(names, "cas_rn", "left").withColumn("value", substituted_value("RL"))
-    factor = unit_factor(F.col("result_unit"), F.lit(target), F.col("chemical_name"), CONVERSION_FACTORS)
+    names = lookups.reference_lookup(data, "analyte_ref", data.table("analyte_ref").select("cas_rn", "chemical_name"))
+    cur = _current_all(spark, data_dir).join(names, "cas_rn", "left")
+    cur = cur.withColumn("value", results.substituted_value("RL"))
+    factor = results.unit_factor(F.col("result_unit"), F.lit(target), F.col("chemical_name"), CONVERSION_FACTORS)
     return cur.select("test_id", "cas_rn", "value", (F.col("value") * factor).alias("converted"),
                       F.lit(target).alias("to_unit"))
 
@@ -290,102 +282,90 @@ def preserve_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     ``figures`` is counted for every plain-number text; only detects with such
     a text are rounded, every other row keeps its number as delivered.
     """
-    from pyspark.sql import functions as F
-
-    from sitelab.functions.numbers import is_plain_number, round_to_figures, significant_figures
     cur = _current_all(spark, data_dir)
-    figures = significant_figures("result_text")
+    figures = numbers.significant_figures("result_text")
     plain_detect = (F.col("detect_flag") == "Y") & figures.isNotNull()
-    rounded = F.when(plain_detect, round_to_figures("result_numeric", figures)).otherwise(F.col("result_numeric"))
+    rounded = F.when(plain_detect, numbers.round_to_figures("result_numeric", figures)).otherwise(
+        F.col("result_numeric"))
     return cur.select("test_id", "cas_rn", "result_text", figures.alias("figures"), rounded.alias("rounded"))
 
 
 def reporting_qualifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifier printed with every current result."""
-    from sitelab.functions.labels import reporting_qualifier as qualifier
-    return _current_all(spark, data_dir).select("test_id", "cas_rn", qualifier(True).alias("qualifier"))
+    return _current_all(spark, data_dir).select(
+        "test_id", "cas_rn", labels.reporting_qualifier(True).alias("qualifier"))
 
 
 def group_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result texts with thousands separators."""
-    from sitelab.functions.numbers import group_thousands as grouped
     return _current_all(spark, data_dir).select("test_id", "cas_rn", "result_text",
-                                                grouped("result_text").alias("grouped_text"))
+                                                numbers.group_thousands("result_text").alias("grouped_text"))
 
 
 def sample_end_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's end time from its duration."""
-    from sitelab.functions.dates import sample_end_time as end_time
     return SiteData(spark, data_dir).table("field_sample").select(
-        "sample_id", "sample_date", end_time("sample_date", "duration", "duration_unit").alias("sample_end_date"))
+        "sample_id", "sample_date",
+        dates.sample_end_time("sample_date", "duration", "duration_unit").alias("sample_end_date"))
 
 
 def truncate_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coordinate row with its texts cut two decimals after x's point."""
-    from sitelab.operators.coordinates import truncate_coords as cut
-    return cut(SiteData(spark, data_dir).table("location_coord")).select(
+    return coordinates.truncate_coords(SiteData(spark, data_dir).table("location_coord")).select(
         "sys_loc_code", "x_coord", "y_coord", "x_cut", "y_cut")
 
 
 def attach_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One state-plane (SP) coordinate for every location."""
-    from sitelab.operators.coordinates import attach_coordinates as attach
     data = SiteData(spark, data_dir)
-    return attach(data.table("sampling_location"), data.table("location_coord"), "SP").select(
+    return coordinates.attach_coordinates(data.table("sampling_location"), data.table("location_coord"), "SP").select(
         "facility_id", "sys_loc_code", "x_coord", "y_coord")
 
 
 def same_day_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample with the field readings of its location on its day."""
-    from sitelab.operators.readings import same_day_readings as same_day
     data = SiteData(spark, data_dir)
-    return same_day(data.table("field_sample").select("facility_id", "sample_id", "sys_loc_code", "sample_date"),
-                    data.table("location_reading")).select(
+    samples = data.table("field_sample").select("facility_id", "sample_id", "sys_loc_code", "sample_date")
+    return readings.same_day_readings(samples, data.table("location_reading")).select(
         "sample_id", "sys_loc_code", "param_code", "measurement_date", "param_value")
 
 
 def sample_family_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root primary of every sample's parent chain."""
-    from sitelab.operators.families import resolve_families
-    return resolve_families(SiteData(spark, data_dir).table("field_sample"))
+    return families.resolve_families(SiteData(spark, data_dir).table("field_sample"))
 
 
 # Field reports.
 
 def location_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth to water and pH beside site 14's plume groundwater samples of 2010-2012."""
-    from sitelab.plans.field import location_parameters as report
-    return report(SiteData(spark, data_dir), SITE, location_groups=["LG-PLUME"], sample_types=["N"],
-                  task_codes=None, start="2010-01-01", end="2012-12-31", matrix_codes=["WG"],
-                  param_codes=["DTW", "PH"])
+    return field.location_parameters(SiteData(spark, data_dir), SITE, location_groups=["LG-PLUME"],
+                                     sample_types=["N"], task_codes=None, start="2010-01-01", end="2012-12-31",
+                                     matrix_codes=["WG"], param_codes=["DTW", "PH"])
 
 
 def sample_parameter_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elevation and mudline of site 14's sediment samples of 2010-2015."""
-    from sitelab.plans.field import sample_parameter_crosstab as crosstab
-    return crosstab(SiteData(spark, data_dir), SITE, ["ELEVATION", "MUDLINE"], task_codes=None,
+    return field.sample_parameter_crosstab(SiteData(spark, data_dir), SITE, ["ELEVATION", "MUDLINE"], task_codes=None,
                     start="2010-01-01", end="2015-12-31", matrix_codes=["SE"])
 
 
 # Reportable results and their projections.
 
 def _rows(spark, data_dir, limit="RL", target=None, **scope):
-    from sitelab.plans.reporting import reportable_results
-    return reportable_results(SiteData(spark, data_dir), SITE, limit, target, **scope)
+    return reporting.reportable_results(SiteData(spark, data_dir), SITE, limit, target, **scope)
 
 
 def report_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's reportable results at the RL in ug/l."""
-    from sitelab.plans.reporting import report_results as project
-    return project(_rows(spark, data_dir, "RL", "ug/l"))
+    return reporting.report_results(_rows(spark, data_dir, "RL", "ug/l"))
 
 
 def results_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """VOC series of site 14's plume groundwater, 2004-2023, in ug/l."""
-    from sitelab.plans.reporting import results_trend as trend
     rows = _rows(spark, data_dir, "RL", "ug/l", location_groups=["LG-PLUME"], analyte_groups=["VOC"],
                  matrix_codes=["WG"], sample_types=["N"], start="2004-01-01", end="2023-12-31")
-    return trend(rows, "ug/l", "# Q", detected_only=False)
+    return reporting.results_trend(rows, "ug/l", "# Q", detected_only=False)
 
 
 # Multipliers of the waste screening sets.
@@ -394,166 +374,137 @@ WASTE_LEVEL_SETS = {"AL-1X": 1.0, "AL-10X": 10.0, "AL-20X": 20.0}
 
 def waste_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metals and mercury in site 14's sludge and soil against scaled action levels."""
-    from sitelab.plans.reporting import waste_screening as screen
     rows = _rows(spark, data_dir, "RL", None, matrix_codes=["SL", "SO"], analyte_groups=["METALS", "MERCURY"])
-    return screen(rows, WASTE_LEVEL_SETS, "< # Q")
+    return reporting.waste_screening(rows, WASTE_LEVEL_SETS, "< # Q")
 
 
 def stats_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benzene and trichloroethene per groundwater sample of site 14, as delimited text."""
-    from sitelab.plans.reporting import stats_export as export
     names = ["Benzene", "Trichloroethene"]
     rows = _rows(spark, data_dir, "RL", "ug/l", chemical_names=names, sample_types=["N"], matrix_codes=["WG"],
                  start="2004-01-01")
-    return export(rows, names)
+    return reporting.stats_export(rows, names)
 
 
 def exchange_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled locations of task GWM-2015Q2 with a lat/long coordinate, as delimited text."""
-    from sitelab.plans.reporting import exchange_locations as export
-    from sitelab.sources.sinks import write_delimited
-    df = export(SiteData(spark, data_dir), SITE, "LAT LONG", task_codes=["GWM-2015Q2"], matrix_codes=["WG"])
-    return write_delimited(df, "exchange_locations")
+    df = reporting.exchange_locations(SiteData(spark, data_dir), SITE, "LAT LONG", task_codes=["GWM-2015Q2"],
+                                      matrix_codes=["WG"])
+    return sinks.write_delimited(df, "exchange_locations")
 
 
 def exchange_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled results of task GWM-2015Q2, as delimited text."""
-    from sitelab.plans.reporting import exchange_results as export
-    from sitelab.sources.sinks import write_delimited
     rows = _rows(spark, data_dir, "RL", "ug/l", task_codes=["GWM-2015Q2"], matrix_codes=["WG"], sample_types=["N"])
-    return write_delimited(export(rows, "# Q", False), "exchange_results")
+    return sinks.write_delimited(reporting.exchange_results(rows, "# Q", False), "exchange_results")
 
 
 def exchange_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather and air temperature of task GWM-2015Q2's samples, as delimited text."""
-    from sitelab.plans.reporting import exchange_weather as export
-    from sitelab.sources.sinks import write_delimited
-    df = export(SiteData(spark, data_dir), SITE, ["WEATHER", "AIR_TEMP"], task_codes=["GWM-2015Q2"],
+    df = reporting.exchange_weather(SiteData(spark, data_dir), SITE, ["WEATHER", "AIR_TEMP"], task_codes=["GWM-2015Q2"],
                 matrix_codes=["WG"])
-    return write_delimited(df, "exchange_weather")
+    return sinks.write_delimited(df, "exchange_weather")
 
 
 def discharge_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-radiochemistry results at site 14's outfalls in the second quarter of 2015."""
-    from sitelab.plans.reporting import discharge_monitoring as report
     rows = _rows(spark, data_dir, "MDL", None, loc_types=["OUTFALL"])
-    return report(rows, 2015, 2, rad=False)
+    return reporting.discharge_monitoring(rows, 2015, 2, rad=False)
 
 
 def action_level_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's results against their action levels in the result unit."""
-    from sitelab.plans.reporting import action_level_exceedance as screen
-    return screen(_rows(spark, data_dir, "RL", None))
+    return reporting.action_level_exceedance(_rows(spark, data_dir, "RL", None))
 
 
 def detected_analytes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's results of the analytes detected at least once."""
-    from sitelab.operators.lookups import MAX_BROADCAST_ROWS
-    from sitelab.plans.reporting import detected_analytes_only as detected
-    from sitelab.plans.reporting import reportable_results
     data = SiteData(spark, data_dir)
-    rows = reportable_results(data, SITE, "RL", "ug/l")
-    return detected(rows, data.row_bound("analyte_ref", MAX_BROADCAST_ROWS)).select(
+    rows = reporting.reportable_results(data, SITE, "RL", "ug/l")
+    return reporting.detected_analytes_only(rows, data.row_bound("analyte_ref", lookups.MAX_BROADCAST_ROWS)).select(
         "test_id", "cas_rn", "detect_flag", "report_value")
 
 
 def templated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """'< # Q' labels with the not-validated mark for site 14's results."""
-    from sitelab.plans.reporting import templated_labels as labels
-    return labels(_rows(spark, data_dir, "RL", None), "< # Q", True)
+    return reporting.templated_labels(_rows(spark, data_dir, "RL", None), "< # Q", True)
 
 
 # Quality control.
 
 def field_duplicate_rpd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary against field-duplicate results of site 14, limits 30% (water) and 50% (solids)."""
-    from sitelab.plans.quality import field_duplicate_rpd as rpd
-    return rpd(SiteData(spark, data_dir), SITE, 30.0, 50.0)
+    return quality.field_duplicate_rpd(SiteData(spark, data_dir), SITE, 30.0, 50.0)
 
 
 def blank_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's primary results in SDGs whose trip, equipment or field blanks detected the analyte."""
-    from sitelab.plans.quality import blank_contamination as blanks
-    return blanks(SiteData(spark, data_dir), SITE, ("TB", "EB", "FB"), 5.0)
+    return quality.blank_contamination(SiteData(spark, data_dir), SITE, ("TB", "EB", "FB"), 5.0)
 
 
 # Overviews.
 
 def site_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.plans.overview import site_data_summary as summary
-    return summary(SiteData(spark, data_dir))
+    return overview.site_data_summary(SiteData(spark, data_dir))
 
 
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.plans.overview import detection_summary as summary
-    return summary(SiteData(spark, data_dir))
+    return overview.detection_summary(SiteData(spark, data_dir))
 
 
 def edd_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.plans.overview import edd_load_reconciliation as reconcile
-    return reconcile(SiteData(spark, data_dir))
+    return overview.edd_load_reconciliation(SiteData(spark, data_dir))
 
 
 def result_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.plans.overview import result_change_log as log
-    return log(SiteData(spark, data_dir))
+    return overview.result_change_log(SiteData(spark, data_dir))
 
 
 def analyte_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.plans.overview import analyte_quantiles as quantiles
-    return quantiles(SiteData(spark, data_dir))
+    return overview.analyte_quantiles(SiteData(spark, data_dir))
 
 
 # Loads, sinks and the stream.
 
 def _out(spark):
-    from sitelab.session import fresh_path, output_root
-    return fresh_path(output_root(spark), "loads")
+    return session.fresh_path(session.output_root(spark), "loads")
 
 
 def load_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.sources.loaders import load_locations as load
-    return load(spark, data_dir, _out(spark))
+    return loaders.load_locations(spark, data_dir, _out(spark))
 
 
 def load_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.sources.loaders import load_coordinates as load
-    return load(spark, data_dir, _out(spark))
+    return loaders.load_coordinates(spark, data_dir, _out(spark))
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.sources.loaders import load_samples as load
-    return load(spark, data_dir, _out(spark))
+    return loaders.load_samples(spark, data_dir, _out(spark))
 
 
 def load_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.sources.loaders import load_tests as load
-    return load(spark, data_dir, _out(spark))
+    return loaders.load_tests(spark, data_dir, _out(spark))
 
 
 def load_field_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.sources.loaders import load_field_readings as load
-    return load(spark, data_dir, _out(spark))
+    return loaders.load_field_readings(spark, data_dir, _out(spark))
 
 
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    from sitelab.sources.loaders import ingest_results as ingest
-    return ingest(spark, data_dir, _out(spark))
+    return loaders.ingest_results(spark, data_dir, _out(spark))
 
 
 def current_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the result deliveries of ``data_dir`` into the current table."""
-    from sitelab.streaming.current_results import new_state_dir, run_current_results_stream
-    return run_current_results_stream(spark, data_dir, new_state_dir(spark), file_glob="lab_result.parquet")
+    state = result_stream.new_state_dir(spark)
+    return result_stream.run_current_results_stream(spark, data_dir, state, file_glob="lab_result.parquet")
 
 
 def facility_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site whose name contains 'rail yard'."""
-    from sitelab.sources.loaders import facility_by_name as by_name
-    return by_name(SiteData(spark, data_dir).table("site"), "%rail yard%")
+    return loaders.facility_by_name(SiteData(spark, data_dir).table("site"), "%rail yard%")
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish site 14's coordinate status (all areas) as table ``coord_status_site_14``."""
-    from sitelab.sources.sinks import publish_report as publish
-    return publish(locations.coord_status(SiteData(spark, data_dir), SITE, None), "coord_status_site_14")
+    return sinks.publish_report(locations.coord_status(SiteData(spark, data_dir), SITE, None), "coord_status_site_14")
