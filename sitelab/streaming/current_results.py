@@ -4,15 +4,20 @@ Deliveries are read with Structured Streaming from a folder of Parquet files.
 Each micro-batch is normalised, reduced to its newest row per key, and
 written to its own folder in an append-only change log; the folder name is
 the batch id, so a batch replayed after a restart overwrites its own output
-instead of adding rows.  The current table is the newest row per key over
-the change log, which does not depend on arrival order, batch sizes or
-restarts: a late row older than the stored one never wins, and repeats
-collapse.  Progress is kept in a checkpoint under ``spark.checkpoint.dir``.
+instead of adding rows.  Every few batches the log is compacted into a
+snapshot of the current rows.  The current table is the newest row per key
+over the latest snapshot and the batches after it, which does not depend on
+arrival order, batch sizes or restarts: a late row older than the stored one
+never wins, and repeats collapse.  The stream's progress is kept in its
+checkpoint folder on shared storage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitelab.operators.current import current_results
 from sitelab.sources.schemas import SCHEMAS
@@ -25,6 +30,10 @@ STREAM_COLUMNS = [
 ]
 
 
+# A change batch: result rows plus the id of the batch that delivered them.
+CHANGE_SCHEMA = StructType([*SCHEMAS["lab_result"].fields, StructField("batch_id", LongType(), True)])
+
+
 def delivery_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Result deliveries as a stream, in file order, with the declared schema."""
@@ -36,42 +45,93 @@ def delivery_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.pa
     )
 
 
-def land_batch(changes_dir: str):
-    """A ``foreachBatch`` function writing a batch's newest rows per key to its own folder."""
+def _paths(state_dir: str) -> tuple[str, str, str]:
+    root = state_dir.rstrip("/")
+    return f"{root}/changes", f"{root}/snapshots", f"{root}/snapshot_index"
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
+    """The highest batch id a finished snapshot covers, from the small snapshot index."""
+    _, _, index = _paths(state_dir)
+    try:
+        row = spark.read.schema("upto bigint").parquet(index).agg(F.max("upto")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
+def _rows_upto(spark: SparkSession, state_dir: str, upto: int | None) -> DataFrame:
+    """Current rows over the latest snapshot and the change batches after it (through ``upto``)."""
+    changes, snapshots, _ = _paths(state_dir)
+    snap = _latest_snapshot(spark, state_dir)
+    if snap is not None and upto is not None:
+        snap = min(snap, upto)
+    log = spark.read.schema(CHANGE_SCHEMA).parquet(changes)
+    if snap is not None:
+        log = log.where(F.col("batch_id") > snap)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    rows = log.drop("batch_id")
+    if snap is not None:
+        rows = spark.read.schema(SCHEMAS["lab_result"]).parquet(f"{snapshots}/upto={snap}").unionByName(rows)
+    return current_results(rows)
+
+
+def compact(spark: SparkSession, state_dir: str, upto: int) -> None:
+    """Write the current rows through batch ``upto`` as a snapshot and record it.
+
+    Later reads start from the snapshot and only read the batches after it,
+    so reading the current table does not slow down as the log grows.  A
+    replayed batch rewrites the same snapshot; the index is written last, so
+    a snapshot is used only once it is complete.
+    """
+    _, snapshots, index = _paths(state_dir)
+    _rows_upto(spark, state_dir, upto).write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(index)
+
+
+def land_batch(state_dir: str, compact_every: int | None = None):
+    """A ``foreachBatch`` function writing a batch's newest rows per key to its own folder.
+
+    The folder is named after the batch id, so a batch replayed after a
+    restart overwrites its own output instead of adding rows.  With
+    ``compact_every``, every that many batches the log is compacted.
+    """
+    changes, _, _ = _paths(state_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         newest = current_results(normalise(batch, "lab_result"))
-        newest.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+        newest.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, state_dir, batch_id)
 
     return write
 
 
 def run_current_results_stream(spark: SparkSession, source_dir: str, state_dir: str,
                                file_glob: str = "*.parquet", max_files_per_trigger: int = 1,
-                               checkpoint_dir: str | None = None) -> DataFrame:
+                               checkpoint_dir: str | None = None, compact_every: int | None = 10) -> DataFrame:
     """Consume every available delivery and return the current result table.
 
-    ``state_dir`` holds the change log; the stream's checkpoint defaults to a
-    folder under the session's checkpoint directory named after it, so a
-    rerun with the same ``state_dir`` resumes where it stopped.
+    ``state_dir`` holds the change log, its snapshots and, unless
+    ``checkpoint_dir`` is given, the stream's checkpoint, so a rerun with the
+    same ``state_dir`` resumes where it stopped.
     """
-    changes = f"{state_dir.rstrip('/')}/changes"
     checkpoint = checkpoint_dir or f"{state_dir.rstrip('/')}/_stream_checkpoint"
     query = (
         delivery_stream(spark, source_dir, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(land_batch(changes))
+        .writeStream.foreachBatch(land_batch(state_dir, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return current_table(spark, changes)
+    return current_table(spark, state_dir)
 
 
-def current_table(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The newest row per key over the change log."""
-    log = spark.read.schema(SCHEMAS["lab_result"]).parquet(changes_dir)
-    return current_results(log).select(*STREAM_COLUMNS)
+def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest row per key: the latest snapshot merged with the batches after it."""
+    return _rows_upto(spark, state_dir, None).select(*STREAM_COLUMNS)
 
 
 def new_state_dir(spark: SparkSession, name: str = "current_results_stream") -> str:
