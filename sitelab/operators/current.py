@@ -12,6 +12,12 @@ join current results to their tests on (site, test) reuse the same
 partitioning instead of shuffling the largest table a second time.  A test
 has a few dozen analytes, so no partition holds a hot group even when one
 site or analyte holds a third of all rows.
+
+The window orders only by ``load_date`` and ``ebatch``: rows still tied are
+exact repeats, so any of them is the answer.  Keeping other columns out of
+the ordering lets Spark prune every column a report does not use through the
+window, so a report reading three qualifier columns does not read the long
+comments and texts of the largest table.
 """
 
 from __future__ import annotations
@@ -23,9 +29,13 @@ RESULT_KEY = ("facility_id", "test_id", "cas_rn")
 
 
 def latest_per_key(df: DataFrame, key: tuple[str, ...] = RESULT_KEY,
-                   order: tuple[str, ...] = ("load_date", "ebatch")) -> DataFrame:
-    """Keep the newest row per key; remaining columns break ties deterministically."""
-    tie_breakers = [c for c in df.columns if c not in key and c not in order]
+                   order: tuple[str, ...] = ("load_date", "ebatch"),
+                   tie_breakers: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the newest row per key, newest by ``order`` (descending).
+
+    ``tie_breakers`` (ascending) decide between rows that tie on ``order``;
+    none are needed when such rows are exact repeats.
+    """
     if key[:2] == ("facility_id", "test_id"):
         df = df.repartition("facility_id", "test_id")
     w = Window.partitionBy(*key).orderBy(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sitelab.functions.codes import code_set, contains_any
 from sitelab.functions.numbers import PLAIN_MINUS
 from sitelab.operators.current import current_results
-from sitelab.session import checkpoint_root
+from sitelab.session import checkpoint_root, fresh_path
 from sitelab.sources.tables import SiteData
 
 FINDING_COLUMNS = ["check_id", "check_name", "subfacility", "value_type", "value_name", "error_msg"]
@@ -174,22 +174,73 @@ def check_qualifier_mismatch(current: DataFrame, facility_id: int | None = None)
                     F.lit(CHECK_NAME["09"])).distinct()
 
 
+def _emit(df: DataFrame, findings: list[tuple[Column, str, Column, str, Column, Column]]) -> DataFrame:
+    """Every finding of every row in one pass: ``findings`` holds, per check,
+    ``(condition, check_id, subfacility, value_type, value_name, error_msg)``;
+    each row yields one finding per condition it meets."""
+    entries = [
+        F.when(F.coalesce(cond, F.lit(False)), F.struct(
+            F.lit(cid).alias("check_id"), F.lit(CHECK_NAME[cid]).alias("check_name"),
+            sub.cast("string").alias("subfacility"), F.lit(vtype).alias("value_type"),
+            vname.alias("value_name"), msg.cast("string").alias("error_msg")))
+        for cond, cid, sub, vtype, vname, msg in findings
+    ]
+    found = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return df.select("facility_id", F.explode(found).alias("f")).select("facility_id", "f.*")
+
+
+def _sample_findings(samples: DataFrame, locations: DataFrame) -> DataFrame:
+    """Checks 01, 02 and 08 in one pass over the samples joined to their locations."""
+    joined = _with_location(samples.select(
+        "facility_id", "sys_loc_code", "sys_sample_code", "sample_source", "task_code", "sample_type_code",
+        "matrix_code", "start_depth", "end_depth"), locations)
+    sub, code = F.col("subfacility_code"), F.col("sys_sample_code")
+    start, end = F.col("start_depth"), F.col("end_depth")
+    return _emit(joined, [
+        ((F.col("sample_source") == "FIELD") & F.col("task_code").isNull(),
+         "01", sub, "sys_sample_code", code, F.lit("task code missing")),
+        (F.col("sample_type_code").isin(FIELD_TYPES) & ~F.col("sample_source").eqNullSafe("FIELD"),
+         "02", sub, "sys_sample_code", code, F.when(F.col("sample_source").isNull(), F.lit("sample source missing"))),
+        (F.col("matrix_code").isin("SO", "SE") & (start.isNull() | end.isNull())
+         & F.col("loc_type").isNotNull() & ~contains_any("loc_type", ["IDW", "QC"]),
+         "08", sub, "sys_sample_code", code,
+         F.when(start.isNull() & end.isNull(), F.lit("missing start and end depth"))
+         .when(start.isNull(), F.lit("missing start depth")).otherwise(F.lit("missing end depth"))),
+    ])
+
+
+def _location_findings(locations: DataFrame, coords: DataFrame, subfacility_codes=None) -> DataFrame:
+    """Checks 05, 06 and 07 in one pass over the ordinary locations."""
+    has_coord = coords.select("facility_id", "sys_loc_code").distinct().withColumn("_has_coord", F.lit(True))
+    loc = ordinary_locations(locations, subfacility_codes).join(has_coord, ["facility_id", "sys_loc_code"], "left")
+    sub, code = F.col("subfacility_code"), F.col("sys_loc_code")
+    well = F.col("loc_type") == "MONITORING WELL"
+    return _emit(loc, [
+        (F.col("_has_coord").isNull(), "05", sub, "sys_loc_code", code, F.lit("Missing Coord")),
+        (well & ~F.coalesce(F.array_contains("well_segments", "SCREENED INTERVAL"), F.lit(False)),
+         "06", sub, "sys_loc_code", code, F.lit("Missing 'Screened Interval' in well_segments")),
+        (well & ~F.coalesce(F.array_contains("elev_refs", "TOC"), F.lit(False)),
+         "07", sub, "sys_loc_code", code, F.lit("Missing TOC in elev_refs")),
+    ])
+
+
 def integrity_findings(data: SiteData, facility_id: int | None = None, subfacility_codes=None) -> DataFrame:
-    """The distinct union of the nine checks' findings, with ``facility_id`` first."""
+    """The distinct union of the nine checks' findings, with ``facility_id`` first.
+
+    Checks that read the same rows share one pass over them: samples joined
+    to locations (01, 02, 08), ordinary locations (05, 06, 07); checks 03, 04
+    and 09 read samples, tests and current results.
+    """
     samples = data.table("field_sample", facility_id)
     locations = data.table("sampling_location", facility_id)
     coords = data.table("location_coord", facility_id)
     tests = data.table("lab_test", facility_id)
     current = current_results(data.table("lab_result", facility_id))
     parts = [
-        check_task_code(samples, locations),
-        check_sample_source(samples, locations),
+        _sample_findings(samples, locations),
         check_sample_location(samples),
         check_lab_name(samples, tests, locations),
-        check_coordinates(locations, coords, subfacility_codes=subfacility_codes),
-        check_screen_interval(locations, subfacility_codes=subfacility_codes),
-        check_casing_elevation(locations, subfacility_codes=subfacility_codes),
-        check_sample_depth(samples, locations),
+        _location_findings(locations, coords, subfacility_codes),
         check_qualifier_mismatch(current),
     ]
     out = parts[0]
@@ -228,11 +279,13 @@ def integrity_report_all(data: SiteData, facility_id: int | None = None, subfaci
     """Findings plus pass rows for every site in the site table (or one site), sorted."""
     sites = data.table("site", facility_id).select("facility_id")
     # The report's rows and its pass rows both derive from the findings; writing
-    # them once to the shared checkpoint folder runs the nine checks a single
-    # time and cuts the long lineage of the check joins.
-    checkpoint_root(data.spark)
-    findings = (integrity_findings(data, facility_id, subfacility_codes)
-                .join(sites, "facility_id", "left_semi").checkpoint(eager=True))
+    # them once as a table in the shared checkpoint folder runs the nine checks
+    # a single time (a checkpoint of an unpersisted plan would run them twice)
+    # and cuts the long lineage of the check joins.
+    path = fresh_path(checkpoint_root(data.spark), "integrity_findings")
+    integrity_findings(data, facility_id, subfacility_codes).join(sites, "facility_id", "left_semi") \
+        .write.parquet(path)
+    findings = data.spark.read.parquet(path)
     rows = findings.unionByName(pass_rows(findings, sites))
     return rows.orderBy("facility_id", "check_id", "value_name")
 
