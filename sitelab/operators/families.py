@@ -4,10 +4,11 @@ Chains of any depth are resolved by pointer doubling: every round, a sample
 whose pointer has not reached a root jumps to its pointer's pointer, so a
 chain of length L resolves in about log2(L) rounds, each one equi-join.  A
 round that resolves nothing new leaves only samples in or leading into a
-cycle, which get NULL root and depth.  Each round's state is checkpointed to
-the session's checkpoint directory to keep the plan short, and the join on
-the pointer (a parent with very many duplicates is a hot key) is left to
-adaptive execution's skew handling.
+cycle, which get NULL root and depth.  Each round's state is written once
+as a table in the session's checkpoint folder and read back, which keeps the
+plan one join long and survives lost executors; the join on the pointer (a
+parent with very many duplicates is a hot key) is left to adaptive
+execution's skew handling.
 """
 
 from __future__ import annotations
@@ -15,13 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelab.session import checkpoint_root
+from sitelab.session import checkpoint_root, fresh_path
 
 
 def resolve_families(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``sample_id, sys_sample_code, root_code, depth, orphan`` for every sample."""
     spark = samples.sparkSession
-    checkpoint_root(spark)
+    folder = fresh_path(checkpoint_root(spark), "sample_families")
+
+    def materialise(df: DataFrame, step: int) -> DataFrame:
+        path = f"{folder}/round={step}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     nodes = samples.select("facility_id", "sample_id", "sys_sample_code", "parent_sample_code")
     codes = nodes.select("facility_id", F.col("sys_sample_code").alias("_code")).distinct()
     # Does the parent exist?
@@ -35,9 +42,10 @@ def resolve_families(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("_parent_exists"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.coalesce(~F.col("_parent_exists"), F.lit(True)).alias("done"),
         (F.col("parent_sample_code").isNotNull() & F.col("_parent_exists").isNull()).alias("orphan"),
-    ).checkpoint()
+    )
+    state = materialise(state, 0)
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         if pending == 0:
             break
         target = state.select(
@@ -51,7 +59,8 @@ def resolve_families(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(moving, F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(moving, F.col("t_done")).otherwise(F.col("done")).alias("done"),
             F.when(moving, F.col("t_orphan")).otherwise(F.col("orphan")).alias("orphan"),
-        ).checkpoint()
+        )
+        state = materialise(state, step)
         still = state.where(~F.col("done")).count()
         if still == pending:
             break
