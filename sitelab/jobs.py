@@ -111,41 +111,49 @@ def _site_tables(spark, data_dir):
 
 
 def check_task_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 01 at site 14: field-source samples with no task code."""
     _, s, loc = _site_tables(spark, data_dir)
     return checks.check_task_code(s, loc).select(*checks.FINDING_COLUMNS).distinct()
 
 
 def check_sample_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 02 at site 14: field-type samples whose source is missing or not FIELD."""
     _, s, loc = _site_tables(spark, data_dir)
     return checks.check_sample_source(s, loc).select(*checks.FINDING_COLUMNS).distinct()
 
 
 def check_sample_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 03 at site 14: primary and field-duplicate samples naming no location."""
     _, s, _ = _site_tables(spark, data_dir)
     return checks.check_sample_location(s).select(*checks.FINDING_COLUMNS).distinct()
 
 
 def check_lab_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 04 at site 14: tests of field-type samples with no laboratory code."""
     data, s, loc = _site_tables(spark, data_dir)
     return checks.check_lab_name(s, data.table("lab_test", SITE), loc).select(*checks.FINDING_COLUMNS).distinct()
 
 
 def check_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 05 at site 14: ordinary locations (not IDW, waste or QC) with no coordinate row."""
     data, _, loc = _site_tables(spark, data_dir)
     return checks.check_coordinates(loc, data.table("location_coord", SITE)).select(*checks.FINDING_COLUMNS)
 
 
 def check_screen_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 06 at site 14: monitoring wells with no screened-interval segment."""
     _, _, loc = _site_tables(spark, data_dir)
     return checks.check_screen_interval(loc).select(*checks.FINDING_COLUMNS)
 
 
 def check_casing_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 07 at site 14: monitoring wells with no top-of-casing elevation reference."""
     _, _, loc = _site_tables(spark, data_dir)
     return checks.check_casing_elevation(loc).select(*checks.FINDING_COLUMNS)
 
 
 def check_sample_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 08 at site 14: soil and sediment samples missing a start or end depth."""
     _, s, loc = _site_tables(spark, data_dir)
     return checks.check_sample_depth(s, loc).select(*checks.FINDING_COLUMNS).distinct()
 
@@ -156,37 +164,46 @@ def _current(spark, data_dir):
 
 
 def check_qualifier_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity check 09 at site 14: counts of current results whose validator qualifier does not match the
+    interpreted one read as a pattern."""
     _, cur = _current(spark, data_dir)
     return checks.check_qualifier_mismatch(cur).select(*checks.FINDING_COLUMNS).distinct()
 
 
 def check_soil_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests of site 14's soil samples whose fraction is not N."""
     data, s, _ = _site_tables(spark, data_dir)
     return checks.check_soil_fraction(s, data.table("lab_test", SITE))
 
 
 def check_solid_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current results of site 14's soil and sediment samples reported in a per-litre unit."""
     data, cur = _current(spark, data_dir)
     return checks.check_solid_units(data.table("field_sample", SITE), data.table("lab_test", SITE), cur)
 
 
 def check_detect_qualifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected current results of site 14 carrying a U (not detected) in a qualifier."""
     return checks.check_detect_qualifier(_current(spark, data_dir)[1])
 
 
 def check_validated_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current results of site 14 with no validated yes/no flag."""
     return checks.check_validated_flag(_current(spark, data_dir)[1])
 
 
 def check_detect_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected current results of site 14 missing their reported text or number."""
     return checks.check_detect_value(_current(spark, data_dir)[1])
 
 
 def check_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current results of site 14 whose text is not a plain decimal number ('<5', 'ND', ...)."""
     return checks.check_result_text(_current(spark, data_dir)[1])
 
 
 def check_e_marker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current results of site 14 with an E in the result text or the lab qualifier."""
     return checks.check_e_marker(_current(spark, data_dir)[1])
 
 
@@ -445,22 +462,27 @@ def blank_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 # Overviews.
 
 def site_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: locations, samples, tests, current results and the sampling date span."""
     return overview.site_data_summary(SiteData(spark, data_dir))
 
 
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detects and non-detects per site and analyte over current results, with the largest detect."""
     return overview.detection_summary(SiteData(spark, data_dir))
 
 
 def edd_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's declared rows against the rows received, with current and late rows."""
     return overview.edd_load_reconciliation(SiteData(spark, data_dir))
 
 
 def result_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered result version that a later delivery replaced, beside its replacement."""
     return overview.result_change_log(SiteData(spark, data_dir))
 
 
 def analyte_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 95th percentiles of detected values per site and analyte."""
     return overview.analyte_quantiles(SiteData(spark, data_dir))
 
 
@@ -471,26 +493,32 @@ def _out(spark):
 
 
 def load_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the location table normalised and partitioned by site; return the written table."""
     return loaders.load_locations(spark, data_dir, _out(spark))
 
 
 def load_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered coordinate row normalised and partitioned by site."""
     return loaders.load_coordinates(spark, data_dir, _out(spark))
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sample table normalised and partitioned by site."""
     return loaders.load_samples(spark, data_dir, _out(spark))
 
 
 def load_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the test table and the de-duplicated test-batch table; return the tests."""
     return loaders.load_tests(spark, data_dir, _out(spark))
 
 
 def load_field_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load location and sample readings with normalised codes and markers; return the location readings."""
     return loaders.load_field_readings(spark, data_dir, _out(spark))
 
 
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered results into the current result table, the latest delivery winning."""
     return loaders.ingest_results(spark, data_dir, _out(spark))
 
 
