@@ -434,6 +434,11 @@ def action_level_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.action_level_exceedance(_rows(spark, data_dir, "RL", None))
 
 
+def exceedance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and analyte at site 14: exceedances of the action level and the latest result."""
+    return reporting.exceedance_summary(_rows(spark, data_dir, "RL", None))
+
+
 def detected_analytes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site 14's results of the analytes detected at least once."""
     data = SiteData(spark, data_dir)

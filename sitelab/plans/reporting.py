@@ -202,6 +202,34 @@ def action_level_exceedance(rows: DataFrame, factors: Iterable[tuple] = GENERIC_
     return flagged.select("test_id", "cas_rn", "report_value", "report_unit", "level", "ratio", "exceeds")
 
 
+def exceedance_summary(rows: DataFrame, factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
+    """Per site, location and analyte: results, detects, exceedances of the action level, the largest
+    ratio to it among detects, and the latest result (by sample date, then test).
+
+    Every aggregate is computed map-side first (counts, maxima, ``max_by``),
+    so a busy location's rows are never gathered into one task.  ``status``
+    is ``EXCEEDS`` when any detect exceeds, ``BELOW`` when there are detects
+    but none exceeds, ``NOT DETECTED`` otherwise.
+    """
+    factor = unit_factor(F.col("action_level_unit"), F.col("report_unit"), F.col("cas_rn"), factors)
+    flagged = _level_flags(rows, F.col("action_level") * factor)
+    detect = F.col("detect_flag") == "Y"
+    latest = F.struct("sample_date", "test_id")
+    out = flagged.groupBy("facility_id", "sys_loc_code", "cas_rn").agg(
+        F.max("chemical_name").alias("chemical_name"),
+        F.count(F.lit(1)).alias("results"),
+        F.count(F.when(detect, F.lit(1))).alias("detects"),
+        F.count(F.when(F.col("exceeds") == "Y", F.lit(1))).alias("exceedances"),
+        F.max(F.when(detect, F.col("ratio"))).alias("max_ratio"),
+        F.max("sample_date").alias("last_sample_date"),
+        F.max_by("report_value", latest).alias("last_value"),
+        F.max_by("report_unit", latest).alias("last_unit"),
+    )
+    status = (F.when(F.col("exceedances") > 0, F.lit("EXCEEDS")).when(F.col("detects") > 0, F.lit("BELOW"))
+              .otherwise(F.lit("NOT DETECTED")))
+    return out.withColumn("status", status)
+
+
 def column_stem(name: str) -> str:
     """A column name from an analyte name: lower case, non-letters as ``_``."""
     return re.sub(r"[^a-z]", "_", name.strip().lower())
