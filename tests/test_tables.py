@@ -20,6 +20,7 @@ T0 = dt.datetime(2020, 1, 1)
 
 
 def _result(test_id, cas, ebatch, day, val=None, text="1.0"):
+    # A lab result row made up for the test.
     return {"facility_id": 1, "test_id": test_id, "cas_rn": cas, "ebatch": ebatch, "load_date": T0 + dt.timedelta(days=day),
             "validator_qualifiers": val, "result_text": text, "result_type_code": "TRG", "result_unit": "ug/l"}
 
@@ -51,6 +52,7 @@ def test_merging_deliveries_is_order_free_and_idempotent(spark, make_tables):
 
 
 def test_sample_families_follow_chains_orphans_and_cycles(spark):
+    # Sample codes and parent links made up for the test.
     rows = [(1, 1, "P", None), (1, 2, "D1", "p "), (1, 3, "D2", "D1"), (1, 4, "D3", "D2"),  # chain of three steps
             (1, 5, "O1", "GONE"), (1, 6, "O2", "O1"),                                     # stops at a missing parent
             (1, 7, "C1", "C2"), (1, 8, "C2", "C1"), (1, 9, "C3", "C1"),                  # cycle, and a sample into it
@@ -94,6 +96,7 @@ def test_facility_by_name(spark):
 
 
 def _coord(loc, x, y, ident="Secondary", kind="SP"):
+    # A coordinate row made up for the test.
     return {"facility_id": 1, "sys_loc_code": loc, "coord_type_code": kind, "identifier": ident,
             "x_coord": x, "y_coord": y}
 
@@ -117,6 +120,7 @@ def test_duplicate_coords_match_cut_x_and_number_groups(spark, make_tables):
 
 
 def test_loads_do_not_depend_on_code_case(spark, make_tables, tmp_path):
+    # A location made up for the test, with raw-looking codes.
     rows = [{"facility_id": 1, "sys_loc_code": "mw-1 ", "loc_name": "Ünïcode well", "subfacility_code": "ou-1",
              "loc_type": "Monitoring Well ", "loc_groups": ["lg-a ", "LG-B", "lg-a "], "well_segments": None,
              "elev_refs": []}]
