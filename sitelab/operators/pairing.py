@@ -17,9 +17,15 @@ STAT_THRESHOLD = 1.96
 
 
 def family_code() -> Column:
+    """The sample family: the parent's code for duplicates, else the sample's own code."""
     return F.coalesce(F.col("parent_sample_code"), F.col("sys_sample_code"))
 
 
+def display_code() -> Column:
+    """The name a report shows for a sample: its sample name, else its code."""
+    return F.coalesce(F.col("sample_name"), F.col("sys_sample_code"))
+
+
 def pair_primary_duplicate(rows: DataFrame, keys: list[str], value: str = "result_numeric",
                            extra: dict[str, Column] | None = None) -> DataFrame:
     """Per ``keys``: the primary's value and TPU and the lab duplicate's TPU.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelab.functions.codes import code_set, in_codes_or_not_null
@@ -148,3 +148,22 @@ def depth_filter(samples: DataFrame, min_depth: float | None = None, max_depth:
     if max_depth is not None:
         out = out.where(F.col("end_depth") <= F.lit(float(max_depth)))
     return out
+
+
+def fraction_key(col: str = "fraction") -> Column:
+    """The fraction a scope matches on: ``D`` (dissolved) stays ``D``; anything
+    else, NULL included, counts as total (``T``)."""
+    return F.when(F.col(col) == "D", F.lit("D")).otherwise(F.lit("T"))
+
+
+def match_analyte_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """Keep ``rows`` whose method, analyte and fraction key appear in ``scope``.
+
+    ``scope`` holds ``analytic_method``, ``cas_rn`` and ``fraction`` (``T`` or
+    ``D``; NULL is read as ``T``); ``rows`` hold ``analytic_method``,
+    ``cas_rn`` and ``fraction``.  A semi join, so a scope row listed twice
+    does not repeat result rows.
+    """
+    keyed = scope.select("analytic_method", "cas_rn", fraction_key("fraction").alias("_fraction_key")).distinct()
+    return rows.withColumn("_fraction_key", fraction_key("fraction")).join(
+        keyed, ["analytic_method", "cas_rn", "_fraction_key"], "left_semi").drop("_fraction_key")

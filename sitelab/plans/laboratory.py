@@ -17,7 +17,7 @@ from sitelab.operators.lookups import reference_lookup
 from sitelab.operators.pairing import family_code, pair_primary_duplicate, uncertainty_columns
 from sitelab.operators.results import LIMIT_COLUMNS, limit_type_code, substituted_value
 from sitelab.operators.results import precision_columns
-from sitelab.operators.scopes import compound_group_table, restrict_samples, task_list_or_all
+from sitelab.operators.scopes import compound_group_table, match_analyte_scope, restrict_samples, task_list_or_all
 from sitelab.sources.tables import SiteData
 
 # Sample types that take part in radiochemistry duplicate validation.
@@ -112,14 +112,20 @@ def qualifier_summary(data: SiteData, facility_id: int, compound_groups: Mapping
 
 def rad_results(data: SiteData, facility_id: int | None, analyte_groups=None, cas_rns=None,
                 year: int | None = None, sample_types: list[str] | None = None,
-                require_analysis_batch: bool = True) -> DataFrame:
-    """Current radiochemistry results joined to their tests and samples."""
+                require_analysis_batch: bool = True, method_scope: DataFrame | None = None) -> DataFrame:
+    """Current radiochemistry results joined to their tests and samples.
+
+    ``method_scope`` (``analytic_method, cas_rn, fraction`` rows) further keeps
+    only results whose method, analyte and fraction it lists, a fraction
+    other than ``D`` counting as total (``match_analyte_scope``).
+    """
     samples = data.table("field_sample", facility_id)
     if year is not None:
         samples = samples.where(year_range("sample_date", year))
     if sample_types is not None:
         samples = samples.where(F.col("sample_type_code").isin(sample_types))
-    tests = data.table("lab_test", facility_id).select("facility_id", "test_id", "sample_id")
+    tests = data.table("lab_test", facility_id).select(
+        "facility_id", "test_id", "sample_id", "analytic_method", "fraction")
     if require_analysis_batch:
         batches = data.table("test_batch_link", facility_id).where(F.col("test_batch_type") == "ANALYSIS")
         tests = tests.join(batches.select("facility_id", "test_id"), ["facility_id", "test_id"], "left_semi")
@@ -133,21 +139,24 @@ def rad_results(data: SiteData, facility_id: int | None, analyte_groups=None, ca
             cond = cond | F.col("cas_rn").isin(cas)
         analytes = analytes.where(cond)
     results = current_results(data.table("lab_result", facility_id))
-    return (
+    joined = (
         results.join(tests, ["facility_id", "test_id"])
         .join(samples.drop("ebatch"), ["facility_id", "sample_id"])
         .join(reference_lookup(data, "analyte_ref", analytes.select("cas_rn", "chemical_name")), "cas_rn")
     )
+    return joined if method_scope is None else match_analyte_scope(joined, method_scope)
 
 
 def rad_duplicate_validation(data: SiteData, facility_id: int, year: int, analyte_groups=("RAD",), cas_rns=None,
-                             limit_type: str = "RL", location_codes=None) -> DataFrame:
+                             limit_type: str = "RL", location_codes=None,
+                             method_scope: DataFrame | None = None) -> DataFrame:
     """Radiochemistry primaries paired with lab-duplicate uncertainties, flagged at 1.96.
 
     Detects report ``result_numeric`` rounded to the significant figures of
     their text; non-detects the chosen limit (RL falls back to the text).
     """
-    rows = rad_results(data, facility_id, analyte_groups, cas_rns, year, RAD_SAMPLE_TYPES)
+    rows = rad_results(data, facility_id, analyte_groups, cas_rns, year, RAD_SAMPLE_TYPES,
+                       method_scope=method_scope)
     locs = code_set(location_codes)
     if locs is not None:
         rows = rows.where(F.col("sys_loc_code").isin(locs))

@@ -102,3 +102,15 @@ def test_rad_duplicate_validation_for_another_year(spark, duck, odd_dir):
                                                   "TIMESTAMP '2016-01-01' AND s.sample_date < TIMESTAMP '2017-01-01'")
     assert sql != SQL["rad_duplicate_validation"]
     _same(df, duck, sql)
+
+
+def test_rad_duplicate_validation_with_a_method_and_fraction_scope(spark, duck, odd_dir):
+    data = SiteData(spark, odd_dir)
+    scope = data.table("analyte_ref").where("analyte_group = 'RAD'").selectExpr(
+        "analytic_method", "cas_rn", "CAST(NULL AS STRING) AS fraction")
+    df = laboratory.rad_duplicate_validation(data, 14, 2015, method_scope=scope)
+    sql = _variant("rad_duplicate_validation", "WHERE upper(rtrim(a.analyte_group)) = 'RAD'",
+                   "WHERE upper(rtrim(a.analyte_group)) = 'RAD'"
+                   " AND upper(rtrim(lt.analytic_method)) = upper(rtrim(a.analytic_method))"
+                   " AND coalesce(upper(rtrim(lt.fraction)), 'T') <> 'D'")
+    _same(df, duck, sql)

@@ -134,3 +134,24 @@ def test_loads_do_not_depend_on_code_case(spark, make_tables, tmp_path):
         spark.conf.unset("sitelab.output.dir")
     assert got == [(1, "MW-1", "Ünïcode well", "OU-1", "MONITORING WELL", ["LG-A", "LG-B", "LG-A"], None, [])]
     assert upper[0]["loc_groups"] == got[0][5]
+
+
+def test_analyte_scope_matches_fraction_with_anything_but_dissolved_as_total(spark):
+    from sitelab.operators.scopes import match_analyte_scope
+
+    rows = spark.createDataFrame(
+        [(1, "R900", "RN-1", "T"), (2, "R900", "RN-1", "D"), (3, "R900", "RN-1", None), (4, "R900", "RN-1", "N"),
+         (5, "R903", "RN-1", "T"), (6, "R900", "RN-2", "D")],
+        "test_id int, analytic_method string, cas_rn string, fraction string")
+    scope = spark.createDataFrame([("R900", "RN-1", None), ("R900", "RN-1", "T"), ("R900", "RN-2", "D")],
+                                  "analytic_method string, cas_rn string, fraction string")
+    assert sorted(r.test_id for r in match_analyte_scope(rows, scope).collect()) == [1, 3, 4, 6]
+
+
+def test_sample_display_code_prefers_the_name(spark):
+    from sitelab.operators.pairing import display_code, family_code
+
+    df = spark.createDataFrame([("S-1", None, "Well one"), ("S-1-FD", "S-1", None)],
+                               "sys_sample_code string, parent_sample_code string, sample_name string")
+    got = [(r[0], r[1]) for r in df.select(display_code(), family_code()).collect()]
+    assert got == [("Well one", "S-1"), ("S-1-FD", "S-1")]
