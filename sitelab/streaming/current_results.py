@@ -35,7 +35,7 @@ CHANGE_SCHEMA = StructType([*SCHEMAS["lab_result"].fields, StructField("batch_id
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int = 64) -> DataFrame:
     """Result deliveries as a stream, in file order, with the declared schema."""
     return (
         spark.readStream.schema(SCHEMAS["lab_result"])
@@ -109,7 +109,7 @@ def land_batch(state_dir: str, compact_every: int | None = None):
 
 
 def run_current_results_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                               file_glob: str = "*.parquet", max_files_per_trigger: int = 1,
+                               file_glob: str = "*.parquet", max_files_per_trigger: int = 64,
                                checkpoint_dir: str | None = None, compact_every: int | None = 10) -> DataFrame:
     """Consume every available delivery and return the current result table.
 

@@ -122,11 +122,11 @@ def test_stream_is_order_free_and_survives_a_restart(spark, odd_dir, tmp_path):
     for i, (lo, hi) in enumerate([(2028, 2100), (2019, 2028), (2012, 2019)]):
         deliver(i, lo, hi)
     # One file per batch, compacting every second batch.
-    run_current_results_stream(spark, str(source / "*"), state, compact_every=2)
+    run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1, compact_every=2)
     # The restart resumes with the one new delivery; a third run finds nothing new.
     deliver(3, 1900, 2012)
-    streamed = run_current_results_stream(spark, str(source / "*"), state, compact_every=2)
-    again = run_current_results_stream(spark, str(source / "*"), state, compact_every=2)
+    streamed = run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1, compact_every=2)
+    again = run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1, compact_every=2)
     assert sorted(r.upto for r in spark.read.parquet(f"{state}/snapshot_index").collect()) == [1, 3]
     batch = current_results(normalise(raw, "lab_result")).select(*STREAM_COLUMNS)
     expected = collections.Counter(map(tuple, batch.collect()))
