@@ -92,7 +92,7 @@ class SiteData:
         self.data_dir = data_dir
         self.normalised = normalised
         self._tables: dict[tuple[str, int | None], DataFrame] = {}
-        self._row_bounds: dict[str, int] = {}
+        self._row_bounds: dict[tuple[str, int], int] = {}
 
     def table(self, name: str, facility_id: int | None = None) -> DataFrame:
         key = (name, None if facility_id is None else int(facility_id))
@@ -109,6 +109,7 @@ class SiteData:
         Any filter or projection of the table holds at most this many rows,
         which is what a broadcast decision needs.
         """
-        if name not in self._row_bounds:
-            self._row_bounds[name] = self.raw(name).limit(max_rows + 1).count()
-        return self._row_bounds[name]
+        key = (name, max_rows)
+        if key not in self._row_bounds:
+            self._row_bounds[key] = self.raw(name).limit(max_rows + 1).count()
+        return self._row_bounds[key]

@@ -155,3 +155,20 @@ def test_sample_display_code_prefers_the_name(spark):
                                "sys_sample_code string, parent_sample_code string, sample_name string")
     got = [(r[0], r[1]) for r in df.select(display_code(), family_code()).collect()]
     assert got == [("Well one", "S-1"), ("S-1-FD", "S-1")]
+
+
+def test_lookup_broadcast_only_under_its_row_bound(spark, data_root, capsys):
+    from sitelab.operators.lookups import reference_lookup
+
+    data = SiteData(spark, str(data_root / "sf0.001"))
+    assert data.row_bound("analyte_ref", 10) == 11          # counted only up to the limit
+    assert data.row_bound("analyte_ref", 1000) < 1000       # a larger limit counts again
+    big = reference_lookup(data, "analyte_ref", data.table("analyte_ref"), max_rows=10)
+    small = reference_lookup(data, "analyte_ref", data.table("analyte_ref"), max_rows=1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for lookup, hinted in ((big, False), (small, True)):
+            data.table("lab_result").join(lookup, "cas_rn").explain()
+            assert ("BroadcastHashJoin" in capsys.readouterr().out) == hinted
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
