@@ -4,8 +4,8 @@ The package reads a laboratory database's tables (sites, areas, sampling
 locations, coordinates, field samples, lab tests, results, field readings and
 delivery loads), normalises their codes once, and builds data-integrity checks,
 delivery summaries, validation reports, screening tables and exports on top of
-them with Spark's DataFrame API.  Every report is a lazy DataFrame; nothing is
-collected to the Spark driver.
+them with Spark's DataFrame API.  Every report returns a DataFrame and no
+report rows are collected to the Spark driver.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
