@@ -172,3 +172,13 @@ def test_lookup_broadcast_only_under_its_row_bound(spark, data_root, capsys):
             assert ("BroadcastHashJoin" in capsys.readouterr().out) == hinted
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_delimited_export_round_trips_exactly(spark, tmp_path):
+    from sitelab.sources.sinks import write_delimited
+
+    # Texts made up for the test: trailing blanks, empty text, NULL, quotes, separators and a line break.
+    rows = [("a ", "", None, ' x,"y" ', dt.datetime(2015, 1, 2, 3, 4, 5, 6)), (" b", "q", "z", "line\nbreak", None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, t timestamp_ntz")
+    back = write_delimited(df, "round_trip", root=str(tmp_path))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
