@@ -9,7 +9,7 @@ import decimal
 import duckdb
 import pytest
 
-from sitelab.plans import checks, field, laboratory
+from sitelab.plans import checks, field, laboratory, reporting
 from sitelab.sources.schemas import SCHEMAS
 from sitelab.sources.tables import SiteData
 from sitelab.sql import reference_sql
@@ -114,3 +114,34 @@ def test_rad_duplicate_validation_with_a_method_and_fraction_scope(spark, duck,
                    " AND upper(rtrim(lt.analytic_method)) = upper(rtrim(a.analytic_method))"
                    " AND coalesce(upper(rtrim(lt.fraction)), 'T') <> 'D'")
     _same(df, duck, sql)
+
+
+def test_results_trend_with_detected_analytes_only(spark, duck, odd_dir):
+    data = SiteData(spark, odd_dir)
+    rows = reporting.reportable_results(data, 14, "RL", "ug/l", location_groups=["LG-PLUME"],
+                                        analyte_groups=["VOC"], matrix_codes=["WG"], sample_types=["N"],
+                                        start="2004-01-01", end="2023-12-31")
+    df = reporting.results_trend(rows, "ug/l", "# Q", detected_only=True, analyte_bound=100)
+    where = ("WHERE list_contains(loc_groups, 'LG-PLUME') AND analyte_group = 'VOC' AND matrix_code = 'WG'\n"
+             "  AND sample_type_code = 'N'\n"
+             "  AND sample_date >= TIMESTAMP '2004-01-01 00:00:00' AND sample_date <= TIMESTAMP '2024-01-01 00:00:00'")
+    sql = _variant("results_trend", where, where + "\n  AND cas_rn IN (SELECT cas_rn FROM ugl " + where +
+                   " AND detect_flag = 'Y')")
+    _same(df, duck, sql)
+    assert 0 < df.count()
+
+
+def test_discharge_monitoring_of_radiochemistry_results(spark, duck, odd_dir):
+    rows = reporting.reportable_results(SiteData(spark, odd_dir), 14, "MDL", None, loc_types=["OUTFALL"])
+    df = reporting.discharge_monitoring(rows, 2015, 2, rad=True)
+    sql = _variant("discharge_monitoring", "result_error_delta IS NULL", "result_error_delta IS NOT NULL")
+    _same(df, duck, sql)
+
+
+def test_exchange_results_with_the_not_validated_mark(spark, duck, odd_dir):
+    rows = reporting.reportable_results(SiteData(spark, odd_dir), 14, "RL", "ug/l", task_codes=["GWM-2015Q2"],
+                                        matrix_codes=["WG"], sample_types=["N"])
+    df = reporting.exchange_results(rows, "# Q", show_val=True)
+    sql = _variant("exchange_results", "|| ' ' || reporting_qualifier AS label",
+                   "|| ' ' || reporting_qualifier || CASE WHEN validated_yn = 'N' THEN '[nv]' ELSE '' END AS label")
+    _same(df, duck, sql)
