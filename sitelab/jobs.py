@@ -464,6 +464,19 @@ def blank_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.blank_contamination(SiteData(spark, data_dir), SITE, ("TB", "EB", "FB"), 5.0)
 
 
+# Holding times in days of the standard methods (volatiles 14, semivolatiles 7 to extraction, metals six
+# months, mercury 28, anions and organic carbon 28, radiochemistry six months).
+HOLDING_DAYS = {
+    "M8260": 14, "M8270": 7, "M6010": 180, "M7470": 28, "M300": 28, "M9060": 28,
+    "R900": 180, "R903": 180, "RISO-U": 180,
+}
+
+
+def holding_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site 14's tests analysed later after sampling than their method's holding time."""
+    return quality.holding_time_check(SiteData(spark, data_dir), SITE, HOLDING_DAYS)
+
+
 # Overviews.
 
 def site_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
