@@ -32,6 +32,11 @@ def _as_date(value: str | dt.date | dt.datetime | None) -> dt.date | None:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal built from text, so no time zone takes part."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def window_bounds(start, end) -> tuple[dt.datetime, dt.datetime] | None:
     """Start at midnight, end at midnight of the day after ``end``; NULL bound gives None."""
     s, e = _as_date(start), _as_date(end)
@@ -50,7 +55,7 @@ def in_window(col: str | Column, start, end) -> Column:
         return F.lit(False)
     lo, hi = bounds
     c = _c(col)
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c <= F.lit(hi).cast("timestamp_ntz"))
+    return (c >= ntz_literal(lo)) & (c <= ntz_literal(hi))
 
 
 def year_range(col: str | Column, year: int, quarter: int | None = None) -> Column:
@@ -62,7 +67,7 @@ def year_range(col: str | Column, year: int, quarter: int | None = None) -> Colu
         lo = dt.datetime(year, first, 1)
         hi = dt.datetime(year + 1, 1, 1) if quarter == 4 else dt.datetime(year, first + 3, 1)
     c = _c(col)
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= ntz_literal(lo)) & (c < ntz_literal(hi))
 
 
 # Seconds per duration unit understood by the sample end time.

@@ -182,3 +182,19 @@ def test_delimited_export_round_trips_exactly(spark, tmp_path):
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, t timestamp_ntz")
     back = write_delimited(df, "round_trip", root=str(tmp_path))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_date_windows_do_not_depend_on_the_session_time_zone(spark):
+    from sitelab.functions.dates import year_range
+
+    times = [dt.datetime(2014, 12, 31, 23, 59), dt.datetime(2015, 1, 1), dt.datetime(2015, 2, 1),
+             dt.datetime(2015, 2, 1, 0, 1), dt.datetime(2015, 12, 31, 23, 59, 59), dt.datetime(2016, 1, 1)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "sample_id int, sample_date timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert sorted(r.sample_id for r in date_window(df, "2015-01-01", "2015-01-31").collect()) == [1, 2]
+            assert sorted(r.sample_id for r in df.where(year_range("sample_date", 2015)).collect()) == [1, 2, 3, 4]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
