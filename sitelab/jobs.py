@@ -542,8 +542,10 @@ def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the result deliveries of ``data_dir`` into the current table."""
+    # The glob matches the result table whether it is one Parquet file or a folder of part files.
+    source = f"{data_dir.rstrip('/')}/lab_result.parquet*"
     state = result_stream.new_state_dir(spark)
-    return result_stream.run_current_results_stream(spark, data_dir, state, file_glob="lab_result.parquet")
+    return result_stream.run_current_results_stream(spark, source, state, file_glob="*.parquet")
 
 
 def facility_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
