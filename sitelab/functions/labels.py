@@ -27,7 +27,8 @@ def reporting_qualifier(with_lab_j: bool = True) -> Column:
         F.when(F.col("detect_flag") == "N", F.lit("U")),
     ]
     if with_lab_j:
-        parts.append(F.when((F.col("validated_yn") == "N") & F.contains(F.col("lab_qualifiers"), F.lit("J")), F.lit("J")))
+        lab_j = (F.col("validated_yn") == "N") & F.contains(F.col("lab_qualifiers"), F.lit("J"))
+        parts.append(F.when(lab_j, F.lit("J")))
     parts.append(F.lit(""))
     return F.coalesce(*parts)
 

@@ -310,7 +310,8 @@ def integrity_summary(report_all: DataFrame) -> DataFrame:
 
 def check_soil_fraction(samples: DataFrame, tests: DataFrame, facility_id: int | None = None) -> DataFrame:
     """Tests of soil samples whose fraction is not N (NULL included)."""
-    s = _site(samples, facility_id).where(F.col("matrix_code") == "SO").select("facility_id", "sample_id", "sys_sample_code")
+    s = _site(samples, facility_id).where(F.col("matrix_code") == "SO").select(
+        "facility_id", "sample_id", "sys_sample_code")
     t = _site(tests, facility_id).where(~F.col("fraction").eqNullSafe("N"))
     return s.join(t, ["facility_id", "sample_id"]).select(
         "sys_sample_code", "test_id", "analytic_method", "fraction", F.lit("soil fraction not N").alias("error_msg"))

@@ -105,7 +105,8 @@ def qualifier_summary(data: SiteData, facility_id: int, compound_groups: Mapping
         F.col("matrix_code").alias("matrix"),
         "compound_group", "analytic_method", "fraction", "chemical_name",
         F.concat(value, F.lit(" "), lab_letter).alias("lab_result"),
-        F.concat(value, F.lit(" "), F.coalesce(F.col("interpreted_qualifiers"), F.lit("")), nv).alias("validated_result"),
+        F.concat(value, F.lit(" "), F.coalesce(F.col("interpreted_qualifiers"), F.lit("")), nv)
+        .alias("validated_result"),
         "approval_a", "result_unit",
     )
 

@@ -256,7 +256,7 @@ def stats_table(rows: DataFrame, chemical_names: list[str]) -> DataFrame:
     keys = ["facility_id", "sys_sample_code", "sys_loc_code", "sample_date"]
     out = rows.where(name.isin([c.strip().lower() for c in chemical_names])).groupBy(*keys).agg(*aggs)
     return out.select("sys_loc_code", "sys_sample_code", "sample_date",
-                      *[c for chem in chemical_names for c in (f"{column_stem(chem)}_value", f"{column_stem(chem)}_detect")])
+                      *[f"{column_stem(chem)}_{part}" for chem in chemical_names for part in ("value", "detect")])
 
 
 def stats_export(rows: DataFrame, chemical_names: list[str], root: str | None = None) -> DataFrame:

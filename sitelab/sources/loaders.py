@@ -113,7 +113,8 @@ def raise_on_many(df: DataFrame, what: str) -> DataFrame:
 
     n = F.count(F.lit(1)).over(Window.partitionBy())
     message = F.concat(F.lit(f"{what} matches "), F.col("_n").cast("string"), F.lit(" rows; expected one"))
-    checked = df.withColumn("_n", n).withColumn("_ok", F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.lit(True)))
+    ok = F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.lit(True))
+    checked = df.withColumn("_n", n).withColumn("_ok", ok)
     return checked.where(F.col("_ok")).drop("_n", "_ok")
 
 
