@@ -4,6 +4,7 @@ rr AS (
     SELECT r.facility_id, upper(rtrim(s.sys_loc_code)) AS sys_loc_code,
            upper(rtrim(s.sys_sample_code)) AS sys_sample_code, upper(rtrim(s.sample_type_code)) AS sample_type_code,
            s.sample_date, upper(rtrim(s.matrix_code)) AS matrix_code, upper(rtrim(s.task_code)) AS task_code,
+           s.start_depth, s.end_depth,
            r.test_id, upper(rtrim(t.analytic_method)) AS analytic_method, upper(rtrim(t.fraction)) AS fraction,
            r.cas_rn, a.chemical_name, upper(rtrim(a.analyte_group)) AS analyte_group, r.detect_flag,
            r.result_numeric, r.result_unit, r.result_error_delta, r.validated_yn, a.action_level, a.action_level_unit,

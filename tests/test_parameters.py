@@ -145,3 +145,19 @@ def test_exchange_results_with_the_not_validated_mark(spark, duck, odd_dir):
     sql = _variant("exchange_results", "|| ' ' || reporting_qualifier AS label",
                    "|| ' ' || reporting_qualifier || CASE WHEN validated_yn = 'N' THEN '[nv]' ELSE '' END AS label")
     _same(df, duck, sql)
+
+
+def test_report_results_within_depth_bounds_at_named_locations(spark, duck, odd_dir):
+    locs = [r[0] for r in duck.sql("SELECT DISTINCT upper(rtrim(sys_loc_code)) FROM field_sample WHERE facility_id = 14 "
+                                   "AND upper(rtrim(matrix_code)) = 'SO' AND sys_loc_code IS NOT NULL "
+                                   "ORDER BY 1 LIMIT 60").fetchall()]
+    rows = reporting.reportable_results(SiteData(spark, odd_dir), 14, "RL", "ug/l", matrix_codes=["so"],
+                                        location_codes=locs + ["NO-SUCH-LOCATION"], min_depth=0.5, max_depth=10.0)
+    df = reporting.report_results(rows)
+    listed = ", ".join(f"'{s}'" for s in locs + ["NO-SUCH-LOCATION"])
+    sql = SQL["report_results"].rstrip() + (
+        "\nWHERE matrix_code = 'SO' AND start_depth >= 0.5 AND end_depth <= 10.0"
+        f"\n  AND sys_loc_code IN (SELECT upper(rtrim(sys_loc_code)) FROM sampling_location"
+        f" WHERE facility_id = 14 AND upper(rtrim(sys_loc_code)) IN ({listed}))")
+    _same(df, duck, sql)
+    assert df.count() > 0
