@@ -154,3 +154,21 @@ def test_reports_on_loaded_tables_equal_reports_on_delivered_tables(spark, odd_d
     reporting.reportable_results(loaded, 14, "RL", None, matrix_codes=["WG"]).explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(facility_id" in plan and "EqualTo(matrix_code,WG)" in plan
+
+
+def test_coordinate_reports_are_sorted_and_groups_are_numbered_without_gaps(spark, data_root):
+    from sitelab.plans.locations import duplicate_coords
+
+    data = SiteData(spark, str(data_root / "sf0.1"))
+    status = coord_status(data, 14, None).collect()
+    keys = [("" if r.subfacility_code is None else r.subfacility_code, r.sys_loc_code) for r in status]
+    assert keys == sorted(keys)
+    groups = duplicate_coords(data, 14).collect()
+    assert groups, "the larger tables hold shared coordinates"
+    order = [(r.x_coord, r.sys_loc_code) for r in groups]
+    assert order == sorted(order)
+    ids = sorted({r.dup_id for r in groups})
+    assert ids == list(range(1, len(ids) + 1))
+    by_x = {}
+    for r in groups:
+        assert by_x.setdefault(r.x_coord, r.dup_id) == r.dup_id
