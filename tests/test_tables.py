@@ -198,3 +198,21 @@ def test_date_windows_do_not_depend_on_the_session_time_zone(spark):
             assert sorted(r.sample_id for r in df.where(year_range("sample_date", 2015)).collect()) == [1, 2, 3, 4]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_distributed_dense_rank_equals_a_brute_force_ranking(spark):
+    import random
+
+    from sitelab.operators.coordinates import dense_rank_keys
+
+    rnd = random.Random(7)
+    # Keys made up for the test: one large site, two small ones, text keys of varied length.
+    keys = {(site, f"{rnd.randint(0, 10**6):d}.{rnd.randint(0, 99):02d}")
+            for site, n in ((14, 3000), (3, 40), (8, 1)) for _ in range(n)}
+    df = spark.createDataFrame(sorted(keys), "facility_id int, x_coord string")
+    got = {(r.facility_id, r.x_coord): r.dup_id for r in dense_rank_keys(df, ["facility_id"], ["x_coord"]).collect()}
+    expected = {}
+    for site in {s for s, _ in keys}:
+        for rank, x in enumerate(sorted(x for s, x in keys if s == site), start=1):
+            expected[(site, x)] = rank
+    assert got == expected
