@@ -216,3 +216,28 @@ def test_distributed_dense_rank_equals_a_brute_force_ranking(spark):
         for rank, x in enumerate(sorted(x for s, x in keys if s == site), start=1):
             expected[(site, x)] = rank
     assert got == expected
+
+
+def test_family_resolution_of_long_chains_equals_a_brute_force_walk(spark):
+    # Sample codes made up for the test: a chain of 70 levels, a 5-cycle with a tail, orphans.
+    parents = {f"C{i}": (f"C{i - 1}" if i else None) for i in range(70)}
+    parents.update({f"Y{i}": f"Y{(i + 1) % 5}" for i in range(5)})
+    parents.update({"T0": "Y0", "T1": "T0", "O0": "MISSING", "O1": "O0", "P": None})
+    rows = [(1, i, code, parent) for i, (code, parent) in enumerate(sorted(parents.items()))]
+    df = spark.createDataFrame(rows, "facility_id int, sample_id bigint, sys_sample_code string, parent_sample_code string")
+
+    def walk(code):
+        seen, depth = {code}, 0
+        while True:
+            parent = parents[code]
+            if parent is None:
+                return code, depth, "N"
+            if parent not in parents:
+                return code, depth, "Y"
+            if parent in seen:
+                return None, None, "N"
+            seen.add(parent)
+            code, depth = parent, depth + 1
+
+    got = {r.sys_sample_code: (r.root_code, r.depth, r.orphan) for r in resolve_families(df).collect()}
+    assert got == {code: walk(code) for code in parents}
