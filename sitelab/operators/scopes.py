@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sitelab.functions.codes import code_set, in_codes_or_not_null
 from sitelab.functions.dates import in_window
+from sitelab.operators.lookups import small_lookup
 
 
 def subfacility_scope(site_area: DataFrame, facility_id: int, codes: Iterable[str] | str | None) -> DataFrame:
@@ -84,14 +85,16 @@ def compound_group_scope(tests: DataFrame, facility_id: int, mapping: Mapping[st
                          groups: Iterable[str] | str | None = None) -> DataFrame:
     """One row per method tested at the site and each compound group it maps to.
 
-    The mapping is a parameter and stays small, so it is broadcast.
+    The mapping is a parameter whose (method, group) pairs bound the table's
+    rows, so it is broadcast under that bound.
     """
     groups = code_set(groups)
     table = compound_group_table(tests.sparkSession, mapping)
     if groups is not None:
         table = table.where(F.col("compound_group").isin(groups) if groups else F.lit(False))
     methods = tests.where(F.col("facility_id") == facility_id).select("facility_id", "analytic_method").distinct()
-    return methods.join(F.broadcast(table), "analytic_method").select(
+    pairs = sum(len(list(g)) for g in mapping.values())
+    return methods.join(small_lookup(table, bound=pairs), "analytic_method").select(
         "facility_id", "compound_group", "analytic_method")
 
 

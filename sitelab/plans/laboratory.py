@@ -13,7 +13,7 @@ from sitelab.functions.dates import us_date, year_range
 from sitelab.functions.labels import reporting_qualifier
 from sitelab.functions.numbers import group_thousands
 from sitelab.operators.current import current_results
-from sitelab.operators.lookups import reference_lookup
+from sitelab.operators.lookups import reference_lookup, small_lookup
 from sitelab.operators.pairing import family_code, pair_primary_duplicate, uncertainty_columns
 from sitelab.operators.results import LIMIT_COLUMNS, limit_type_code, substituted_value
 from sitelab.operators.results import precision_columns
@@ -88,7 +88,8 @@ def qualifier_summary(data: SiteData, facility_id: int, compound_groups: Mapping
         "analytic_method", "fraction")
     results = current_results(data.table("lab_result", facility_id)).where(F.col("result_type_code") == "TRG")
     analytes = reference_lookup(data, "analyte_ref", data.table("analyte_ref").select("cas_rn", "chemical_name"))
-    groups = F.broadcast(compound_group_table(data.spark, compound_groups))
+    pairs = sum(len(list(g)) for g in compound_groups.values())
+    groups = small_lookup(compound_group_table(data.spark, compound_groups), bound=pairs)
     joined = results.join(scoped, ["facility_id", "test_id"]).join(analytes, "cas_rn").join(groups, "analytic_method")
 
     limit = F.col(LIMIT_COLUMNS[code]) if code in ("RL", "MDL") else F.lit(None).cast("string")
