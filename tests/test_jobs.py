@@ -172,3 +172,12 @@ def test_coordinate_reports_are_sorted_and_groups_are_numbered_without_gaps(spar
     by_x = {}
     for r in groups:
         assert by_x.setdefault(r.x_coord, r.dup_id) == r.dup_id
+
+
+def test_reports_read_only_the_result_columns_they_use(spark, small_dir, capsys):
+    for name in ("check_qualifier_mismatch", "report_results", "pair_primary_duplicate"):
+        getattr(jobs, name)(spark, small_dir).explain()
+        plan = capsys.readouterr().out
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "lab_result" in line]
+        assert scans, name
+        assert all("result_comment" not in line for line in scans), name
