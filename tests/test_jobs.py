@@ -181,3 +181,20 @@ def test_reports_read_only_the_result_columns_they_use(spark, small_dir, capsys)
         scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "lab_result" in line]
         assert scans, name
         assert all("result_comment" not in line for line in scans), name
+
+
+def test_result_table_is_filtered_at_the_scan_and_shuffled_once(spark, small_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        jobs.report_results(spark, small_dir).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = capsys.readouterr().out.splitlines()
+    scan = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "lab_result" in line]
+    assert len(scan) == 1 and "EqualTo(facility_id,14)" in lines[scan[0]]
+    # Walking up from the scan, the first exchange partitions on (site, test) and no other
+    # exchange sits between the result scan and the join with the tests.
+    above = [line for line in lines[:scan[0]] if "Exchange" in line]
+    assert "hashpartitioning(facility_id" in above[-1] and "test_id" in above[-1]
