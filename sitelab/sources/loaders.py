@@ -1,7 +1,9 @@
 """Load jobs: read delivered tables with declared schemas, normalise codes and
 write the database's tables partitioned by site.
 
-Each load overwrites its target folder, so a rerun replaces the table; code
+Each load writes a new version of its table under the given output folder
+(pass a fresh folder per run, as the standing jobs do); nothing written
+earlier is removed, so readers switch to the new version as a whole.  Code
 normalisation makes the output independent of the case and trailing blanks
 of delivered codes.
 """
@@ -61,11 +63,16 @@ def load_field_readings(spark: SparkSession, data_dir: str, out_root: str) -> Da
 def load_database(spark: SparkSession, data_dir: str, out_root: str) -> str:
     """Load every table of ``data_dir`` normalised, and return the folder to read them from.
 
-    Site tables are partitioned by ``facility_id``; reference tables without a
-    site column are written whole.  ``SiteData(spark, folder, normalised=True)``
+    Each run writes a new, complete folder under ``out_root`` and returns it,
+    so a reader sees one consistent load and nothing earlier is removed.  Site
+    tables are partitioned by ``facility_id``; reference tables without a site
+    column are written whole.  ``SiteData(spark, folder, normalised=True)``
     then runs every report on the loaded tables.  Result deliveries are loaded
     as delivered (all versions), since reports pick the current rows themselves.
     """
+    from sitelab.session import fresh_path
+
+    root = fresh_path(out_root.rstrip("/"), "database")
     for name in SCHEMAS:
         df = normalise(read_raw(spark, data_dir, name), name)
         if name == "location_reading":
@@ -73,8 +80,8 @@ def load_database(spark: SparkSession, data_dir: str, out_root: str) -> str:
         if name == "test_batch_link":
             df = df.distinct()
         partition_by = ("facility_id",) if "facility_id" in df.columns else ()
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(_target(out_root, name))
-    return f"{out_root.rstrip('/')}/tables"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(_target(root, name))
+    return f"{root}/tables"
 
 
 def merge_results(deliveries: DataFrame, current: DataFrame | None = None) -> DataFrame:

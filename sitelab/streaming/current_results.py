@@ -2,9 +2,9 @@
 
 Deliveries are read with Structured Streaming from a folder of Parquet files.
 Each micro-batch is normalised, reduced to its newest row per key, and
-written to its own folder in an append-only change log; the folder name is
-the batch id, so a batch replayed after a restart overwrites its own output
-instead of adding rows.  Every few batches the log is compacted into a
+written to its own folder in an append-only change log, named by the batch
+id and a fresh attempt id; a batch replayed after a restart adds a second
+copy of the same newest rows, which the newest-row merge reads as one.  Every few batches the log is compacted into a
 snapshot of the current rows.  The current table is the newest row per key
 over the latest snapshot and the batches after it, which does not depend on
 arrival order, batch sizes or restarts: a late row older than the stored one
@@ -14,10 +14,12 @@ checkpoint folder on shared storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sitelab.operators.current import current_results
 from sitelab.sources.schemas import SCHEMAS
@@ -30,8 +32,10 @@ STREAM_COLUMNS = [
 ]
 
 
-# A change batch: result rows plus the id of the batch that delivered them.
-CHANGE_SCHEMA = StructType([*SCHEMAS["lab_result"].fields, StructField("batch_id", LongType(), True)])
+# A change batch: result rows plus the batch that delivered them and the attempt that wrote it.
+CHANGE_SCHEMA = StructType([*SCHEMAS["lab_result"].fields, StructField("batch_id", LongType(), True),
+                            StructField("attempt", StringType(), True)])
+SNAPSHOT_INDEX = "upto bigint, path string"
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -50,30 +54,31 @@ def _paths(state_dir: str) -> tuple[str, str, str]:
     return f"{root}/changes", f"{root}/snapshots", f"{root}/snapshot_index"
 
 
-def _latest_snapshot(spark: SparkSession, state_dir: str) -> int | None:
-    """The highest batch id a finished snapshot covers, from the small snapshot index."""
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
+    """The highest batch id a finished snapshot covers and that snapshot's folder."""
     _, _, index = _paths(state_dir)
     try:
-        row = spark.read.schema("upto bigint").parquet(index).agg(F.max("upto")).first()
+        row = spark.read.schema(SNAPSHOT_INDEX).parquet(index).agg(
+            F.max("upto").alias("upto"), F.max_by("path", "upto").alias("path")).first()
     except AnalysisException:
         return None
-    return None if row is None else row[0]
+    return None if row is None or row["upto"] is None else (row["upto"], row["path"])
 
 
 def _rows_upto(spark: SparkSession, state_dir: str, upto: int | None) -> DataFrame:
     """Current rows over the latest snapshot and the change batches after it (through ``upto``)."""
-    changes, snapshots, _ = _paths(state_dir)
+    changes, _, _ = _paths(state_dir)
     snap = _latest_snapshot(spark, state_dir)
-    if snap is not None and upto is not None:
-        snap = min(snap, upto)
+    if snap is not None and upto is not None and snap[0] > upto:
+        snap = None
     log = spark.read.schema(CHANGE_SCHEMA).parquet(changes)
     if snap is not None:
-        log = log.where(F.col("batch_id") > snap)
+        log = log.where(F.col("batch_id") > snap[0])
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
-    rows = log.drop("batch_id")
+    rows = log.drop("batch_id", "attempt")
     if snap is not None:
-        rows = spark.read.schema(SCHEMAS["lab_result"]).parquet(f"{snapshots}/upto={snap}").unionByName(rows)
+        rows = spark.read.schema(SCHEMAS["lab_result"]).parquet(snap[1]).unionByName(rows)
     return current_results(rows)
 
 
@@ -81,27 +86,28 @@ def compact(spark: SparkSession, state_dir: str, upto: int) -> None:
     """Write the current rows through batch ``upto`` as a snapshot and record it.
 
     Later reads start from the snapshot and only read the batches after it,
-    so reading the current table does not slow down as the log grows.  A
-    replayed batch rewrites the same snapshot; the index is written last, so
-    a snapshot is used only once it is complete.
+    so reading the current table does not slow down as the log grows.  Each
+    attempt writes its own folder; the index row is written last, so a
+    snapshot is used only once it is complete.
     """
     _, snapshots, index = _paths(state_dir)
-    _rows_upto(spark, state_dir, upto).write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(index)
+    path = fresh_path(snapshots, f"upto={upto}")
+    _rows_upto(spark, state_dir, upto).write.parquet(path)
+    spark.createDataFrame([(upto, path)], SNAPSHOT_INDEX).write.mode("append").parquet(index)
 
 
 def land_batch(state_dir: str, compact_every: int | None = None):
     """A ``foreachBatch`` function writing a batch's newest rows per key to its own folder.
 
-    The folder is named after the batch id, so a batch replayed after a
-    restart overwrites its own output instead of adding rows.  With
+    The folder is named after the batch id and a fresh attempt id, so a
+    replayed batch never touches an earlier attempt's files.  With
     ``compact_every``, every that many batches the log is compacted.
     """
     changes, _, _ = _paths(state_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         newest = current_results(normalise(batch, "lab_result"))
-        newest.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        newest.write.parquet(f"{changes}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, state_dir, batch_id)
 
