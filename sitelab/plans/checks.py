@@ -324,7 +324,7 @@ def check_solid_units(samples: DataFrame, tests: DataFrame, current: DataFrame,
         "facility_id", "sample_id", "sys_sample_code")
     t = _site(tests, facility_id).select("facility_id", "test_id", "sample_id")
     r = _site(current, facility_id).where(F.lower(F.trim(F.col("result_unit"))).endswith(F.lit("/l")))
-    return r.join(t, ["facility_id", "test_id"]).join(s, ["facility_id", "sample_id"]).select(
+    return r.join(t.join(s, ["facility_id", "sample_id"]), ["facility_id", "test_id"]).select(
         "sys_sample_code", "test_id", "cas_rn", "result_unit")
 
 

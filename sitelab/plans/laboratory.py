@@ -141,10 +141,10 @@ def rad_results(data: SiteData, facility_id: int | None, analyte_groups=None, ca
             cond = cond | F.col("cas_rn").isin(cas)
         analytes = analytes.where(cond)
     results = current_results(data.table("lab_result", facility_id))
+    scoped_tests = tests.join(samples.drop("ebatch"), ["facility_id", "sample_id"])
     joined = (
-        results.join(tests, ["facility_id", "test_id"])
-        .join(samples.drop("ebatch"), ["facility_id", "sample_id"])
-        .join(reference_lookup(data, "analyte_ref", analytes.select("cas_rn", "chemical_name")), "cas_rn")
+        results.join(reference_lookup(data, "analyte_ref", analytes.select("cas_rn", "chemical_name")), "cas_rn")
+        .join(scoped_tests, ["facility_id", "test_id"])
     )
     return joined if method_scope is None else match_analyte_scope(joined, method_scope)
 
@@ -189,7 +189,7 @@ def pair_primary_duplicate_all(data: SiteData) -> DataFrame:
     tests = data.table("lab_test").select("facility_id", "test_id", "sample_id")
     samples = data.table("field_sample").select(
         "facility_id", "sample_id", "sample_type_code", "sample_date", family_code().alias("family"))
-    rows = results.join(tests, ["facility_id", "test_id"]).join(samples, ["facility_id", "sample_id"])
+    rows = results.join(tests.join(samples, ["facility_id", "sample_id"]), ["facility_id", "test_id"])
     return pair_primary_duplicate(rows, ["facility_id", "family", "sample_date", "cas_rn"]).select(
         "facility_id", "family", "sample_date", "cas_rn", "primary_value", "primary_tpu", "dup_tpu")
 

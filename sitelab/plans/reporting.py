@@ -115,12 +115,12 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
     tests = data.table("lab_test", facility_id).select(
         "facility_id", "test_id", "sample_id", "analytic_method", "fraction")
     results = current_results(data.table("lab_result", facility_id)).where(F.col("result_type_code") == "TRG")
-    joined = (
-        results.join(analytes, "cas_rn")
-        .join(tests, ["facility_id", "test_id"])
-        .join(samples.select("facility_id", "sample_id", "sys_loc_code", "sys_sample_code", "sample_type_code",
-                             "sample_date", "matrix_code", "task_code"), ["facility_id", "sample_id"])
-    )
+    # Tests meet their (scoped) samples first; the results then join that on (site, test), the
+    # partitioning they already have, so the largest table is not shuffled a second time.
+    scoped_tests = tests.join(samples.select(
+        "facility_id", "sample_id", "sys_loc_code", "sys_sample_code", "sample_type_code", "sample_date",
+        "matrix_code", "task_code"), ["facility_id", "sample_id"])
+    joined = results.join(analytes, "cas_rn").join(scoped_tests, ["facility_id", "test_id"])
     raw = report_raw_value(limit_type)
     if target_unit is None:
         value, unit = raw, F.col("result_unit")
