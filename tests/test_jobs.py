@@ -198,3 +198,24 @@ def test_result_table_is_filtered_at_the_scan_and_shuffled_once(spark, small_dir
     # exchange sits between the result scan and the join with the tests.
     above = [line for line in lines[:scan[0]] if "Exchange" in line]
     assert "hashpartitioning(facility_id" in above[-1] and "test_id" in above[-1]
+
+
+def test_code_case_and_file_layout_do_not_change_reports(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from sitelab.plans import reporting
+    from sitelab.sources.schemas import CODE_COLUMNS, SCHEMAS
+    from sitelab.sources.tables import read_raw
+
+    folder = tmp_path / "recased"
+    for name in SCHEMAS:
+        df = read_raw(spark, odd_dir, name)
+        for col in CODE_COLUMNS.get(name, ()):
+            # Lower-case every code and add a trailing blank: the same codes, delivered differently.
+            df = df.withColumn(col, F.concat(F.lower(F.col(col)), F.lit(" ")))
+        df.repartition(7).write.parquet(str(folder / f"{name}.parquet"))
+    before, after = SiteData(spark, odd_dir), SiteData(spark, str(folder))
+    for report in (lambda d: checks.integrity_report(d, 14),
+                   lambda d: reporting.report_results(reporting.reportable_results(d, 14, "RL", "ug/l"))):
+        assert collections.Counter(map(tuple, report(after).collect())) == \
+            collections.Counter(map(tuple, report(before).collect()))
