@@ -281,6 +281,7 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without their repeated passages; characters cut in half go too."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    text = F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", "")
+    whole = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("n_removed") == 0, whole).otherwise(F.regexp_replace(whole, "\uFFFD", ""))
     rows = remove_repeats(docs, keep=others).withColumn("text", text)
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
