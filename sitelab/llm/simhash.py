@@ -27,7 +27,7 @@ def simhashes(texts: list[str], shingle: int) -> np.ndarray:
     if it is set in over half of the shingles' hashes.
     """
     hashed, sizes = [], []
-    digest = xxhash.xxh64_intdigest
+    digest = xxhash.xxh64_digest
     for text in texts:
         words = text.encode().lower().split()
         if not words:
@@ -42,14 +42,28 @@ def simhashes(texts: list[str], shingle: int) -> np.ndarray:
     out = np.zeros(len(texts), np.uint64)
     full = np.flatnonzero(sizes)
     if len(full):
-        bits = np.unpackbits(np.array(hashed, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts = np.array(sizes)
-        firsts = (np.cumsum(counts) - counts)[full]
-        ones = np.add.reduceat(bits, firsts, axis=0, dtype=np.int32)
-        out[full] = np.packbits(ones * 2 > counts[full, None], axis=1, bitorder="little").view("<u8").ravel()
+        ones = bit_counts(np.frombuffer(b"".join(hashed), ">u8").astype(np.uint64), np.array(sizes)[full])
+        out[full] = np.packbits(ones * 2 > np.array(sizes)[full, None], axis=1, bitorder="little").view("<u8").ravel()
     return out
 
 
+def bit_counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set in consecutive groups of hashes of the given ``sizes``.
+
+    The eight bytes of a number count one bit each, over at most 255 hashes.
+    """
+    blocks = (sizes + 254) // 255
+    group = np.cumsum(blocks) - blocks
+    nth = np.arange(blocks.sum()) - np.repeat(group, blocks)
+    starts = np.repeat(np.cumsum(sizes) - sizes, blocks) + 255 * nth
+    counts = np.empty((len(sizes), 8, 8), np.int32)
+    for bit in range(8):
+        lanes = np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(0x0101010101010101), starts)
+        counts[:, :, bit] = np.add.reduceat(lanes.astype("<u8").view(np.uint8).reshape(-1, 8), group, axis=0,
+                                            dtype=np.int32)
+    return counts.reshape(-1, 64)
+
+
 def gray_rank(values: np.ndarray) -> np.ndarray:
     """The place of each value in Gray order, in which neighbours differ in one bit."""
     for shift in (1, 2, 4, 8, 16, 32):
