@@ -33,10 +33,10 @@ def reporting_qualifier(with_lab_j: bool = True) -> Column:
     return F.coalesce(*parts)
 
 
-def template_label(template: str, value: str | Column, qualifier: str | Column,
+def template_label(template: str | None, value: str | Column, qualifier: str | Column,
                    detect_flag: str | Column, validated_yn: str | Column | None = None,
                    show_val: bool = False) -> Column:
-    """Fill a label template for each row.
+    """Fill a label template for each row; without a template, ``# Q``.
 
     ``#`` becomes the value as plain decimal text (NULL value gives a NULL
     label), ``Q`` the qualifier, and ``<`` is kept only for non-detects; for
@@ -44,6 +44,7 @@ def template_label(template: str, value: str | Column, qualifier: str | Column,
     character stays.  With ``show_val`` the text ``[nv]`` is appended to
     unvalidated results.
     """
+    template = "# Q" if template is None else template
     non_detect = _c(detect_flag) == "N"
     pieces: list[Column] = []
     i = 0

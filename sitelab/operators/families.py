@@ -31,10 +31,12 @@ def resolve_families(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     nodes = samples.select("facility_id", "sample_id", "sys_sample_code", "parent_sample_code")
     codes = nodes.select("facility_id", F.col("sys_sample_code").alias("_code")).distinct()
-    # Does the parent exist?
-    with_parent = nodes.join(
+    # Does the parent exist?  Samples without one stay out of the join, where they would share one key.
+    with_parent = nodes.where("parent_sample_code is not null").join(
         codes.withColumnRenamed("_code", "parent_sample_code").withColumn("_parent_exists", F.lit(True)),
         ["facility_id", "parent_sample_code"], "left")
+    with_parent = with_parent.unionByName(
+        nodes.where("parent_sample_code is null").withColumn("_parent_exists", F.lit(None).cast("boolean")))
     # State: ptr (code the sample points at), dist (steps to ptr), done (ptr is the root), orphan.
     state = with_parent.select(
         "facility_id", "sample_id", "sys_sample_code",
@@ -65,6 +67,9 @@ def resolve_families(samples: DataFrame, max_rounds: int = 64) -> DataFrame:
         if still == pending:
             break
         pending = still
+    else:
+        if pending:
+            raise RuntimeError(f"{pending} samples are not resolved after {max_rounds} rounds")
     return state.select(
         "sample_id", "sys_sample_code",
         F.when(F.col("done"), F.col("ptr")).alias("root_code"),

@@ -15,7 +15,7 @@ from sitelab.functions.numbers import group_thousands
 from sitelab.operators.current import current_results
 from sitelab.operators.lookups import reference_lookup, small_lookup
 from sitelab.operators.pairing import family_code, pair_primary_duplicate, uncertainty_columns
-from sitelab.operators.results import LIMIT_COLUMNS, limit_type_code, substituted_value
+from sitelab.operators.results import LIMIT_COLUMNS, substituted_value
 from sitelab.operators.results import precision_columns
 from sitelab.operators.scopes import compound_group_table, match_analyte_scope, restrict_samples, task_list_or_all
 from sitelab.sources.tables import SiteData
@@ -74,15 +74,16 @@ def methods_summary(data: SiteData, facility_id: int, task_codes=None, sdgs=None
 
 
 def qualifier_summary(data: SiteData, facility_id: int, compound_groups: Mapping[str, Iterable[str]],
-                      limit_type: str = "RL", task_codes=None, sdgs=None, sample_types=None) -> DataFrame:
+                      limit_type: str | None = "RL", task_codes=None, sdgs=None, sample_types=None) -> DataFrame:
     """Lab-reported and validated labels of target results, by compound group.
 
     The value is the chosen limit (RL or MDL) for a non-detect, the result
-    text (else that limit) for a detect, with thousands separators.  Another
-    limit type, a NULL value or a NULL detect flag leaves both labels NULL.
+    text (else that limit) for a detect, with thousands separators.  Any other
+    limit type, NULL included, names no limit: non-detects then have NULL
+    labels and detects keep their text.  A NULL detect flag gives NULL labels.
     A method in two compound groups gives two rows.
     """
-    code = limit_type_code(limit_type)
+    code = (limit_type or "").strip().upper()
     scoped = _scoped_sample_tests(data, facility_id, task_codes, sdgs, sample_types).select(
         "facility_id", "test_id", "sys_sample_code", "lab_sample_id", "sample_date", "matrix_code",
         "analytic_method", "fraction")
@@ -140,10 +141,13 @@ def rad_results(data: SiteData, facility_id: int | None, analyte_groups=None, ca
         if cas:
             cond = cond | F.col("cas_rn").isin(cas)
         analytes = analytes.where(cond)
-    results = current_results(data.table("lab_result", facility_id))
+    analytes = reference_lookup(data, "analyte_ref", analytes.select("cas_rn", "chemical_name"))
+    # The analyte is part of a result's key, so other analytes can go before the latest load is picked.
+    delivered = data.table("lab_result", facility_id).join(analytes.select("cas_rn"), "cas_rn", "left_semi")
+    results = current_results(delivered)
     scoped_tests = tests.join(samples.drop("ebatch"), ["facility_id", "sample_id"])
     joined = (
-        results.join(reference_lookup(data, "analyte_ref", analytes.select("cas_rn", "chemical_name")), "cas_rn")
+        results.join(analytes, "cas_rn")
         .join(scoped_tests, ["facility_id", "test_id"])
     )
     return joined if method_scope is None else match_analyte_scope(joined, method_scope)

@@ -64,8 +64,8 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
     Every list is a set of codes; ``None`` leaves that column unrestricted
     (NULL values included).  Samples without a location stay unless a
     location restriction is given.  ``start`` alone keeps samples from that
-    day on; ``start`` and ``end`` form an inclusive window through midnight
-    after ``end``.
+    day on, ``end`` alone those through midnight after it, and both form an
+    inclusive window.
     """
     samples = data.table("field_sample", facility_id)
     for col, codes in (("sample_type_code", sample_types), ("matrix_code", matrix_codes),
@@ -77,6 +77,8 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
         samples = samples.where(in_window("sample_date", start, end))
     elif start is not None:
         samples = samples.where(F.col("sample_date") >= F.lit(str(start)[:10]).cast("timestamp_ntz"))
+    elif end is not None:
+        samples = samples.where(in_window("sample_date", "1000-01-01", end))
     samples = depth_filter(samples, min_depth, max_depth)
 
     locations = data.table("sampling_location", facility_id).select(
@@ -114,7 +116,9 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
 
     tests = data.table("lab_test", facility_id).select(
         "facility_id", "test_id", "sample_id", "analytic_method", "fraction")
-    results = current_results(data.table("lab_result", facility_id)).where(F.col("result_type_code") == "TRG")
+    # The analyte is part of a result's key, so other analytes can go before the latest load is picked.
+    delivered = data.table("lab_result", facility_id).join(analytes.select("cas_rn"), "cas_rn", "left_semi")
+    results = current_results(delivered).where(F.col("result_type_code") == "TRG")
     # Tests meet their (scoped) samples first; the results then join that on (site, test), the
     # partitioning they already have, so the largest table is not shuffled a second time.
     scoped_tests = tests.join(samples.select(
@@ -235,6 +239,17 @@ def column_stem(name: str) -> str:
     return re.sub(r"[^a-z]", "_", name.strip().lower())
 
 
+def column_stems(names: list[str]) -> list[str]:
+    """A column name per analyte; names that differ only in digits or signs get ``_2``, ``_3``, ... from the second on."""
+    stems: list[str] = []
+    for name in names:
+        stem, number = column_stem(name), 1
+        while (f"{stem}_{number}" if number > 1 else stem) in stems:
+            number += 1
+        stems.append(f"{stem}_{number}" if number > 1 else stem)
+    return stems
+
+
 def stats_table(rows: DataFrame, chemical_names: list[str]) -> DataFrame:
     """One row per sample: ``<analyte>_value`` and ``<analyte>_detect`` per chosen analyte.
 
@@ -244,8 +259,9 @@ def stats_table(rows: DataFrame, chemical_names: list[str]) -> DataFrame:
     """
     name = F.lower(F.trim(F.col("chemical_name")))
     aggs = []
-    for chem in chemical_names:
-        key, stem = chem.strip().lower(), column_stem(chem)
+    stems = column_stems(chemical_names)
+    for chem, stem in zip(chemical_names, stems):
+        key = chem.strip().lower()
         is_a = name == key
         is_det = is_a & (F.col("detect_flag") == "Y")
         has_det = F.count(F.when(is_det, F.lit(1))) > 0
@@ -256,7 +272,7 @@ def stats_table(rows: DataFrame, chemical_names: list[str]) -> DataFrame:
     keys = ["facility_id", "sys_sample_code", "sys_loc_code", "sample_date"]
     out = rows.where(name.isin([c.strip().lower() for c in chemical_names])).groupBy(*keys).agg(*aggs)
     return out.select("sys_loc_code", "sys_sample_code", "sample_date",
-                      *[f"{column_stem(chem)}_{part}" for chem in chemical_names for part in ("value", "detect")])
+                      *[f"{stem}_{part}" for stem in stems for part in ("value", "detect")])
 
 
 def stats_export(rows: DataFrame, chemical_names: list[str], root: str | None = None) -> DataFrame:
@@ -282,7 +298,7 @@ def exchange_locations(data: SiteData, facility_id: int, coord_type: str, *, tas
     locations = data.table("sampling_location", facility_id).join(
         samples.select("facility_id", "sys_loc_code"), ["facility_id", "sys_loc_code"], "left_semi")
     placed = attach_coordinates(locations, data.table("location_coord", facility_id), coord_type,
-                                order=("identifier", "coord_type_code", "x_coord"))
+                                order=("identifier", "coord_type_code", "x_coord", "y_coord"))
     return placed.select("sys_loc_code", "loc_name", "loc_type", "x_coord", "y_coord")
 
 
