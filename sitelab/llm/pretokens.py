@@ -104,16 +104,23 @@ def split_words(texts: list[str]) -> Pretokens:
 
 
 class Memo:
-    """Results per distinct pre-token, kept by a worker across batches up to a number of entries."""
+    """Results per distinct pre-token, kept by a worker across batches.
 
-    def __init__(self, compute: Callable[[list[bytes]], list], entries: int = 400_000):
-        self.compute, self.entries, self.known = compute, entries, {}
+    Up to ``entries`` results are held in two generations; when the younger is
+    full the older goes, so pre-tokens that keep coming back are never lost.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list], entries: int = 1_000_000):
+        self.compute, self.entries = compute, entries
+        self.known, self.older = {}, {}
 
     def of(self, values: list[bytes]) -> list:
-        known = self.known
-        if missing := [v for v in values if v not in known]:
-            if len(known) + len(missing) > self.entries:
-                known.clear()
-                missing = values
-            known.update(zip(missing, self.compute(missing)))
+        """The results of distinct ``values``."""
+        if 2 * (len(self.known) + len(values)) > self.entries:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = [v for v in values if v not in known]
+        unseen = [v for v in missing if v not in older]
+        known.update((v, older[v]) for v in missing if v in older)
+        known.update(zip(unseen, self.compute(unseen)))
         return list(map(known.__getitem__, values))

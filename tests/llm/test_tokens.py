@@ -11,6 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from sitelab.llm import byte_bpe, token_counts, token_files
+from sitelab.llm.pretokens import Memo
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,6 +50,16 @@ def test_perfect_hash_has_one_slot_per_key():
     assert table.find(b"none") == -1 == byte_bpe.PerfectHash([]).find(b"")
 
 
+def test_memo_keeps_what_comes_back():
+    asked = []
+    memo = Memo(lambda values: asked.extend(values) or [v * 2 for v in values], entries=12)
+    for i in range(20):
+        batch = [b"the", b"of", b"%d" % i]
+        assert memo.of(batch) == [v * 2 for v in batch]
+    assert asked.count(b"the") == asked.count(b"of") == 1 and len(asked) == 22
+    assert len(memo.known) + len(memo.older) <= 12
+
+
 def test_token_files_hold_the_stream_in_order(spark, corpus, noise, tokenizer, tmp_path):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
