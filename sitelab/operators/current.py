@@ -22,12 +22,19 @@ comments and texts of the largest table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT_KEY = ("facility_id", "test_id", "cas_rn")
 
 
+def recency(key: tuple[str, ...] = RESULT_KEY, order: tuple[str, ...] = ("load_date", "ebatch"),
+            tie_breakers: tuple[str, ...] = ()) -> Column:
+    """The number of a row among those of its key, 1 for the newest by ``order`` (descending)."""
+    return F.row_number().over(Window.partitionBy(*key).orderBy(
+        *[F.col(c).desc_nulls_last() for c in order], *[F.col(c).asc_nulls_first() for c in tie_breakers]))
+
+
 def latest_per_key(df: DataFrame, key: tuple[str, ...] = RESULT_KEY,
                    order: tuple[str, ...] = ("load_date", "ebatch"),
                    tie_breakers: tuple[str, ...] = ()) -> DataFrame:
@@ -38,11 +45,7 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...] = RESULT_KEY,
     """
     if key[:2] == ("facility_id", "test_id"):
         df = df.repartition("facility_id", "test_id")
-    w = Window.partitionBy(*key).orderBy(
-        *[F.col(c).desc_nulls_last() for c in order],
-        *[F.col(c).asc_nulls_first() for c in tie_breakers],
-    )
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.withColumn("_rn", recency(key, order, tie_breakers)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_results(results: DataFrame) -> DataFrame:
@@ -51,15 +54,16 @@ def current_results(results: DataFrame) -> DataFrame:
 
 
 def result_versions(results: DataFrame) -> DataFrame:
-    """Every distinct delivered version of a result with the version that replaced it.
+    """Every delivered version of a result with the version that replaced it.
 
-    Exact repeats are one version.  Versions of a key are ordered by
-    ``load_date`` then ``ebatch`` (remaining columns break ties); ``lead``
-    pairs each with the next one.
+    A load holds one version of a result, however often it repeats the row, so
+    key, load and the validator's qualifiers are all that is read.  Versions of
+    a key are ordered by ``load_date`` then ``ebatch``; ``lead`` pairs each with
+    the next one.  Rows are shuffled once, on (site, test).
     """
-    versions = results.distinct()
-    rest = [c for c in results.columns if c not in RESULT_KEY and c not in ("load_date", "ebatch")]
-    w = Window.partitionBy(*RESULT_KEY).orderBy("load_date", "ebatch", *rest)
+    versions = (results.select(*RESULT_KEY, "load_date", "ebatch", "validator_qualifiers")
+                .repartition("facility_id", "test_id").distinct())
+    w = Window.partitionBy(*RESULT_KEY).orderBy("load_date", "ebatch", "validator_qualifiers")
     return (
         versions
         .withColumn("new_ebatch", F.lead("ebatch").over(w))

@@ -188,11 +188,18 @@ def rad_duplicate_validation(data: SiteData, facility_id: int, year: int, analyt
 
 
 def pair_primary_duplicate_all(data: SiteData) -> DataFrame:
-    """Primary value and TPU with the lab duplicate's TPU for every site."""
+    """Primary value and TPU with the lab duplicate's TPU for every site.
+
+    Only samples of families that have a lab duplicate of the same time meet
+    their results; the others could not give a pair.
+    """
     results = current_results(data.table("lab_result"))
     tests = data.table("lab_test").select("facility_id", "test_id", "sample_id")
     samples = data.table("field_sample").select(
         "facility_id", "sample_id", "sample_type_code", "sample_date", family_code().alias("family"))
+    moment = ["facility_id", "family", "sample_date"]
+    replicates = samples.where(F.col("sample_type_code") == "LR").select(*moment)
+    samples = samples.where(F.col("sample_type_code").isin("N", "LR")).join(replicates, moment, "left_semi")
     rows = results.join(tests.join(samples, ["facility_id", "sample_id"]), ["facility_id", "test_id"])
     return pair_primary_duplicate(rows, ["facility_id", "family", "sample_date", "cas_rn"]).select(
         "facility_id", "family", "sample_date", "cas_rn", "primary_value", "primary_tpu", "dup_tpu")
