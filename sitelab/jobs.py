@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitelab import session
 from sitelab.functions import dates, labels, numbers
 from sitelab.operators import coordinates, current, families, lookups, readings, results, scopes
-from sitelab.plans import checks, field, laboratory, locations, overview, quality, reporting
+from sitelab.plans import checks, field, laboratory, locations, monitoring, overview, quality, reporting
 from sitelab.sources import loaders, sinks
 from sitelab.sources.tables import SiteData
 from sitelab.streaming import current_results as result_stream
@@ -477,6 +477,24 @@ def holding_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.holding_time_check(SiteData(spark, data_dir), SITE, HOLDING_DAYS)
 
 
+# Monitoring reviews.
+
+def groundwater_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groundwater elevation of every well on every day it was gauged."""
+    return monitoring.groundwater_elevation(SiteData(spark, data_dir))
+
+
+def trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising and falling concentrations in the groundwater wells of every site."""
+    return monitoring.concentration_trends(reporting.reportable_results(
+        SiteData(spark, data_dir), None, "RL", None, sample_types=["N"], matrix_codes=["WG"]))
+
+
+def lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnaround of every laboratory and SDG against the agreed 30 days."""
+    return monitoring.lab_turnaround(SiteData(spark, data_dir), 30)
+
+
 # Overviews.
 
 def site_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,9 @@ SCHEMAS: dict[str, StructType] = {
         ("facility_id", I), ("sys_loc_code", S), ("param_code", S), ("param_desc", S),
         ("measurement_date", T), ("param_value", S), ("param_unit", S), ("measurement_method", S),
     ),
+    "vertical_elevation": _schema(
+        ("facility_id", I), ("sys_loc_code", S), ("elev_reference_type_code", S), ("elevation", D), ("survey_date", T),
+    ),
     "sample_reading": _schema(
         ("facility_id", I), ("sample_id", L), ("param_code", S), ("param_value", S),
     ),
@@ -92,6 +95,7 @@ CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     ),
     "test_batch_link": ("test_batch_type",),
     "location_reading": ("sys_loc_code", "param_code"),
+    "vertical_elevation": ("sys_loc_code", "elev_reference_type_code"),
     "sample_reading": ("param_code",),
     "analyte_ref": ("cas_rn", "analyte_group", "analytic_method"),
 }
