@@ -16,6 +16,8 @@ markers) have their own columns and are not part of the report.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,18 +79,12 @@ def ordinary_locations(locations: DataFrame, subfacility_codes=None) -> DataFram
 
 def check_task_code(samples: DataFrame, locations: DataFrame, facility_id: int | None = None) -> DataFrame:
     """01: field-source samples with no task code (only samples that join a location)."""
-    s = _site(samples, facility_id).where((F.col("sample_source") == "FIELD") & F.col("task_code").isNull())
-    return _finding(_with_location(s, locations), "01", F.col("subfacility_code"), "sys_sample_code",
-                    F.col("sys_sample_code"), F.lit("task code missing"))
+    return _sample_findings(_site(samples, facility_id), locations, ["01"])
 
 
 def check_sample_source(samples: DataFrame, locations: DataFrame, facility_id: int | None = None) -> DataFrame:
     """02: field-type samples whose source is missing (message) or another word (NULL message)."""
-    s = _site(samples, facility_id).where(
-        F.col("sample_type_code").isin(FIELD_TYPES) & ~F.col("sample_source").eqNullSafe("FIELD"))
-    msg = F.when(F.col("sample_source").isNull(), F.lit("sample source missing"))
-    return _finding(_with_location(s, locations), "02", F.col("subfacility_code"), "sys_sample_code",
-                    F.col("sys_sample_code"), msg)
+    return _sample_findings(_site(samples, facility_id), locations, ["02"])
 
 
 def check_sample_location(samples: DataFrame, facility_id: int | None = None) -> DataFrame:
@@ -113,30 +109,17 @@ def check_lab_name(samples: DataFrame, tests: DataFrame, locations: DataFrame,
 def check_coordinates(locations: DataFrame, coords: DataFrame, facility_id: int | None = None,
                       subfacility_codes=None) -> DataFrame:
     """05: ordinary locations with no coordinate row."""
-    loc = ordinary_locations(_site(locations, facility_id), subfacility_codes)
-    missing = loc.join(coords.select("facility_id", "sys_loc_code"), ["facility_id", "sys_loc_code"], "left_anti")
-    return _finding(missing, "05", F.col("subfacility_code"), "sys_loc_code", F.col("sys_loc_code"),
-                    F.lit("Missing Coord"))
-
-
-def _wells_lacking(locations: DataFrame, list_col: str, element: str, facility_id, subfacility_codes) -> DataFrame:
-    loc = ordinary_locations(_site(locations, facility_id), subfacility_codes)
-    has = F.coalesce(F.array_contains(F.col(list_col), F.lit(element)), F.lit(False))
-    return loc.where((F.col("loc_type") == "MONITORING WELL") & ~has)
+    return _location_findings(_site(locations, facility_id), coords, subfacility_codes, ["05"])
 
 
 def check_screen_interval(locations: DataFrame, facility_id: int | None = None, subfacility_codes=None) -> DataFrame:
     """06: monitoring wells with no screened-interval segment."""
-    wells = _wells_lacking(locations, "well_segments", "SCREENED INTERVAL", facility_id, subfacility_codes)
-    return _finding(wells, "06", F.col("subfacility_code"), "sys_loc_code", F.col("sys_loc_code"),
-                    F.lit("Missing 'Screened Interval' in well_segments"))
+    return _location_findings(_site(locations, facility_id), None, subfacility_codes, ["06"])
 
 
 def check_casing_elevation(locations: DataFrame, facility_id: int | None = None, subfacility_codes=None) -> DataFrame:
     """07: monitoring wells with no top-of-casing (TOC) elevation reference."""
-    wells = _wells_lacking(locations, "elev_refs", "TOC", facility_id, subfacility_codes)
-    return _finding(wells, "07", F.col("subfacility_code"), "sys_loc_code", F.col("sys_loc_code"),
-                    F.lit("Missing TOC in elev_refs"))
+    return _location_findings(_site(locations, facility_id), None, subfacility_codes, ["07"])
 
 
 def check_sample_depth(samples: DataFrame, locations: DataFrame, facility_id: int | None = None) -> DataFrame:
@@ -144,16 +127,7 @@ def check_sample_depth(samples: DataFrame, locations: DataFrame, facility_id: in
 
     Samples at IDW and QC locations are skipped; waste locations stay.
     """
-    s = _site(samples, facility_id).where(
-        F.col("matrix_code").isin("SO", "SE") & (F.col("start_depth").isNull() | F.col("end_depth").isNull()))
-    joined = _with_location(s, locations).where(
-        F.col("loc_type").isNotNull() & ~contains_any("loc_type", ["IDW", "QC"]))
-    msg = (
-        F.when(F.col("start_depth").isNull() & F.col("end_depth").isNull(), F.lit("missing start and end depth"))
-        .when(F.col("start_depth").isNull(), F.lit("missing start depth"))
-        .otherwise(F.lit("missing end depth"))
-    )
-    return _finding(joined, "08", F.col("subfacility_code"), "sys_sample_code", F.col("sys_sample_code"), msg)
+    return _sample_findings(_site(samples, facility_id), locations, ["08"])
 
 
 def check_qualifier_mismatch(current: DataFrame, facility_id: int | None = None) -> DataFrame:
@@ -189,39 +163,50 @@ def _emit(df: DataFrame, findings: list[tuple[Column, str, Column, str, Column,
     return df.select("facility_id", F.explode(found).alias("f")).select("facility_id", "f.*")
 
 
-def _sample_findings(samples: DataFrame, locations: DataFrame) -> DataFrame:
-    """Checks 01, 02 and 08 in one pass over the samples joined to their locations."""
-    joined = _with_location(samples.select(
+def _sample_rules() -> dict[str, tuple[Column, Column]]:
+    """What is wrong with a sample in checks 01, 02 and 08, and the message."""
+    no_start, no_end = F.col("start_depth").isNull(), F.col("end_depth").isNull()
+    return {
+        "01": ((F.col("sample_source") == "FIELD") & F.col("task_code").isNull(), F.lit("task code missing")),
+        "02": (F.col("sample_type_code").isin(FIELD_TYPES) & ~F.col("sample_source").eqNullSafe("FIELD"),
+               F.when(F.col("sample_source").isNull(), F.lit("sample source missing"))),
+        "08": (F.col("matrix_code").isin("SO", "SE") & (no_start | no_end),
+               F.when(no_start & no_end, F.lit("missing start and end depth"))
+               .when(no_start, F.lit("missing start depth")).otherwise(F.lit("missing end depth"))),
+    }
+
+
+def _sample_findings(samples: DataFrame, locations: DataFrame, ids: Iterable[str] = ("01", "02", "08")) -> DataFrame:
+    """The chosen sample checks in one pass; only samples with a fault meet their locations."""
+    rules = {cid: rule for cid, rule in _sample_rules().items() if cid in ids}
+    faulty = F.lit(False)
+    for condition, _ in rules.values():
+        faulty = faulty | F.coalesce(condition, F.lit(False))
+    joined = _with_location(samples.where(faulty).select(
         "facility_id", "sys_loc_code", "sys_sample_code", "sample_source", "task_code", "sample_type_code",
         "matrix_code", "start_depth", "end_depth"), locations)
-    sub, code = F.col("subfacility_code"), F.col("sys_sample_code")
-    start, end = F.col("start_depth"), F.col("end_depth")
+    has_depth = F.col("loc_type").isNotNull() & ~contains_any("loc_type", ["IDW", "QC"])
     return _emit(joined, [
-        ((F.col("sample_source") == "FIELD") & F.col("task_code").isNull(),
-         "01", sub, "sys_sample_code", code, F.lit("task code missing")),
-        (F.col("sample_type_code").isin(FIELD_TYPES) & ~F.col("sample_source").eqNullSafe("FIELD"),
-         "02", sub, "sys_sample_code", code, F.when(F.col("sample_source").isNull(), F.lit("sample source missing"))),
-        (F.col("matrix_code").isin("SO", "SE") & (start.isNull() | end.isNull())
-         & F.col("loc_type").isNotNull() & ~contains_any("loc_type", ["IDW", "QC"]),
-         "08", sub, "sys_sample_code", code,
-         F.when(start.isNull() & end.isNull(), F.lit("missing start and end depth"))
-         .when(start.isNull(), F.lit("missing start depth")).otherwise(F.lit("missing end depth"))),
-    ])
+        (condition & has_depth if cid == "08" else condition, cid, F.col("subfacility_code"), "sys_sample_code",
+         F.col("sys_sample_code"), message) for cid, (condition, message) in rules.items()])
 
 
-def _location_findings(locations: DataFrame, coords: DataFrame, subfacility_codes=None) -> DataFrame:
-    """Checks 05, 06 and 07 in one pass over the ordinary locations."""
-    has_coord = coords.select("facility_id", "sys_loc_code").distinct().withColumn("_has_coord", F.lit(True))
-    loc = ordinary_locations(locations, subfacility_codes).join(has_coord, ["facility_id", "sys_loc_code"], "left")
-    sub, code = F.col("subfacility_code"), F.col("sys_loc_code")
+def _location_findings(locations: DataFrame, coords: DataFrame | None, subfacility_codes=None,
+                       ids: Iterable[str] = ("05", "06", "07")) -> DataFrame:
+    """The chosen checks of ordinary locations in one pass; ``coords`` is only needed for check 05."""
     well = F.col("loc_type") == "MONITORING WELL"
-    return _emit(loc, [
-        (F.col("_has_coord").isNull(), "05", sub, "sys_loc_code", code, F.lit("Missing Coord")),
-        (well & ~F.coalesce(F.array_contains("well_segments", "SCREENED INTERVAL"), F.lit(False)),
-         "06", sub, "sys_loc_code", code, F.lit("Missing 'Screened Interval' in well_segments")),
-        (well & ~F.coalesce(F.array_contains("elev_refs", "TOC"), F.lit(False)),
-         "07", sub, "sys_loc_code", code, F.lit("Missing TOC in elev_refs")),
-    ])
+    rules = {
+        "06": (well & ~F.coalesce(F.array_contains("well_segments", "SCREENED INTERVAL"), F.lit(False)),
+               "Missing 'Screened Interval' in well_segments"),
+        "07": (well & ~F.coalesce(F.array_contains("elev_refs", "TOC"), F.lit(False)), "Missing TOC in elev_refs"),
+    }
+    loc = ordinary_locations(locations, subfacility_codes)
+    if "05" in ids:
+        has_coord = coords.select("facility_id", "sys_loc_code").distinct().withColumn("_has_coord", F.lit(True))
+        loc = loc.join(has_coord, ["facility_id", "sys_loc_code"], "left")
+        rules["05"] = (F.col("_has_coord").isNull(), "Missing Coord")
+    return _emit(loc, [(condition, cid, F.col("subfacility_code"), "sys_loc_code", F.col("sys_loc_code"), F.lit(message))
+                       for cid, (condition, message) in rules.items() if cid in ids])
 
 
 def integrity_findings(data: SiteData, facility_id: int | None = None, subfacility_codes=None) -> DataFrame:
@@ -276,8 +261,11 @@ def pass_rows(findings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def integrity_report_all(data: SiteData, facility_id: int | None = None, subfacility_codes=None) -> DataFrame:
-    """Findings plus pass rows for every site in the site table (or one site), sorted."""
-    sites = data.table("site", facility_id).select("facility_id")
+    """Findings plus pass rows for every site in the site table, or for the one site named, sorted."""
+    if facility_id is None:
+        sites = data.table("site").select("facility_id")
+    else:
+        sites = data.spark.range(1).select(F.lit(int(facility_id)).alias("facility_id"))
     # The report's rows and its pass rows both derive from the findings; writing
     # them once as a table in the shared checkpoint folder runs the nine checks
     # a single time (a checkpoint of an unpersisted plan would run them twice)

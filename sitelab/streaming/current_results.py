@@ -4,8 +4,8 @@ Deliveries are read with Structured Streaming from a folder of Parquet files.
 Each micro-batch is normalised, reduced to its newest row per key, and
 written to its own folder in an append-only change log, named by the batch
 id and a fresh attempt id; a batch replayed after a restart adds a second
-copy of the same newest rows, which the newest-row merge reads as one.  Every few batches the log is compacted into a
-snapshot of the current rows.  The current table is the newest row per key
+copy of the same newest rows, which the newest-row merge reads as one.  When the log has grown to the size of its last
+snapshot, it is compacted into a new one.  The current table is the newest row per key
 over the latest snapshot and the batches after it, which does not depend on
 arrival order, batch sizes or restarts: a late row older than the stored one
 never wins, and repeats collapse.  The stream's progress is kept in its
@@ -96,19 +96,33 @@ def compact(spark: SparkSession, state_dir: str, upto: int) -> None:
     spark.createDataFrame([(upto, path)], SNAPSHOT_INDEX).write.mode("append").parquet(index)
 
 
+def _outgrown(spark: SparkSession, state_dir: str) -> bool:
+    """Whether the log since the latest snapshot holds at least as many rows as the snapshot.
+
+    Compacting only then keeps the rows written by all snapshots together in
+    proportion to the rows delivered.
+    """
+    snap = _latest_snapshot(spark, state_dir)
+    if snap is None:
+        return True
+    log = spark.read.schema(CHANGE_SCHEMA).parquet(_paths(state_dir)[0]).where(F.col("batch_id") > snap[0])
+    return log.count() >= spark.read.schema(SCHEMAS["lab_result"]).parquet(snap[1]).count()
+
+
 def land_batch(state_dir: str, compact_every: int | None = None):
     """A ``foreachBatch`` function writing a batch's newest rows per key to its own folder.
 
     The folder is named after the batch id and a fresh attempt id, so a
     replayed batch never touches an earlier attempt's files.  With
-    ``compact_every``, every that many batches the log is compacted.
+    ``compact_every``, every that many batches the log is compacted if it has
+    outgrown its snapshot.
     """
     changes, _, _ = _paths(state_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         newest = current_results(normalise(batch, "lab_result"))
         newest.write.parquet(f"{changes}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
+        if compact_every and (batch_id + 1) % compact_every == 0 and _outgrown(batch.sparkSession, state_dir):
             compact(batch.sparkSession, state_dir, batch_id)
 
     return write
