@@ -30,6 +30,14 @@ def character_classes() -> np.ndarray:
     return classes
 
 
+def binary_values(column: pa.BinaryArray) -> list[bytes]:
+    """The values of a binary column without nulls, cut from its buffer (many times faster than ``to_pylist``)."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1].tolist() if len(column) else []
+    data = data.to_pybytes() if data else b""
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+
 class Pretokens:
     """The pre-tokens of a slice: distinct values, their codes in order, and each text's range of codes."""
 
@@ -45,7 +53,7 @@ class Pretokens:
         offsets = np.append(offsets, len(data)).astype(np.int32)
         values = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         encoded = values.dictionary_encode()
-        self.distinct: list[bytes] = encoded.dictionary.to_pylist()
+        self.distinct: list[bytes] = binary_values(encoded.dictionary)
         self.codes: np.ndarray = encoded.indices.to_numpy(zero_copy_only=False)
         self.bounds: np.ndarray = np.searchsorted(at, first)
 
