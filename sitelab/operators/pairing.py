@@ -28,7 +28,7 @@ def display_code() -> Column:
 
 def pair_primary_duplicate(rows: DataFrame, keys: list[str], value: str = "result_numeric",
                            extra: dict[str, Column] | None = None) -> DataFrame:
-    """Per ``keys``: the primary's value and TPU and the lab duplicate's TPU.
+    """Per ``keys``: value and TPU of the primary and of its lab duplicate.
 
     ``rows`` hold ``sample_type_code``, ``result_error_delta`` and ``value``.
     TPUs are compared as text.  Groups without a duplicate TPU are dropped.
@@ -38,6 +38,7 @@ def pair_primary_duplicate(rows: DataFrame, keys: list[str], value: str = "resul
     aggs = [
         F.max(F.when(is_n, F.col(value))).alias("primary_value"),
         F.max(F.when(is_n, F.col("result_error_delta"))).alias("primary_tpu"),
+        F.max(F.when(is_lr, F.col(value))).alias("dup_value"),
         F.max(F.when(is_lr, F.col("result_error_delta"))).alias("dup_tpu"),
     ]
     for name, expr in (extra or {}).items():
@@ -46,17 +47,22 @@ def pair_primary_duplicate(rows: DataFrame, keys: list[str], value: str = "resul
 
 
 def uncertainty_columns(pairs: DataFrame, value: str = "primary_value", tpu_p: str = "primary_tpu",
-                        tpu_d: str = "dup_tpu", threshold: float = STAT_THRESHOLD) -> DataFrame:
+                        tpu_d: str = "dup_tpu", threshold: float = STAT_THRESHOLD,
+                        numerator: str = "primary") -> DataFrame:
     """Add ``sum_sq``, ``root`` and ``stat`` (2 decimals, half up) and ``flag``.
 
     ``stat`` divides the primary value by the unrounded root of the summed
     squared uncertainties; a NULL input or a zero root leaves it NULL and the
-    flag ``--``.
+    flag ``--``.  With ``numerator="difference"`` it divides the primary value
+    less the duplicate's (``dup_value``) and so measures their agreement.
     """
+    if numerator not in ("primary", "difference"):
+        raise ValueError(f"unknown numerator {numerator!r}; expected primary or difference")
+    top = F.col(value) - F.col("dup_value") if numerator == "difference" else F.col(value)
     p, d = text_to_number(tpu_p), text_to_number(tpu_d)
     sum_sq = p * p + d * d
     root = F.sqrt(sum_sq)
-    stat = F.try_divide(F.col(value), F.when(root != 0, root))
+    stat = F.try_divide(top, F.when(root != 0, root))
     return (
         pairs.withColumn("sum_sq", sum_sq)
         .withColumn("_stat", stat)

@@ -52,6 +52,15 @@ def substituted_value(limit_type: str | None = "RL") -> Column:
     return F.when(flag == "Y", F.col("result_numeric")).when(flag == "N", limit)
 
 
+def value_text(limit_type: str | None = "RL") -> Column:
+    """The text that a reported number comes from: a detect's result text, a non-detect's limit, else (RL, MDL) its text."""
+    code = limit_type_code(limit_type)
+    limit = F.col(LIMIT_COLUMNS[code])
+    if code != "PQL":
+        limit = F.coalesce(limit, F.col("result_text"))
+    return F.when(F.col("detect_flag") == "Y", F.col("result_text")).otherwise(limit)
+
+
 def unit_key(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.trim(c))
@@ -90,22 +99,6 @@ def unit_factor(from_unit: str | Column, to_unit: str | Column, cas_rn: str | Co
     return expr
 
 
-def with_report_value(df: DataFrame, limit_type: str | None = "RL", target_unit: str | None = None,
-                      factors: Iterable[tuple] = GENERIC_FACTORS, value_col: str = "raw_value") -> DataFrame:
-    """Add ``raw_value``, ``report_value`` and ``report_unit`` to normalised results.
-
-    A NULL target keeps each result's own unit (factor 1).
-    """
-    out = df.withColumn(value_col, substituted_value(limit_type))
-    if target_unit is None:
-        return out.withColumn("report_value", F.col(value_col)).withColumn("report_unit", F.col("result_unit"))
-    factor = unit_factor(F.col("result_unit"), F.lit(target_unit), F.col("cas_rn"), factors)
-    return (
-        out.withColumn("report_value", F.col(value_col) * factor)
-        .withColumn("report_unit", F.lit(target_unit))
-    )
-
-
 def precision_columns(df: DataFrame, value: str = "result_numeric", text: str = "result_text") -> DataFrame:
     """Add ``figures`` (significant figures of the text) and ``rounded``.
 

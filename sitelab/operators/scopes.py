@@ -39,21 +39,25 @@ def subfacility_scope(site_area: DataFrame, facility_id: int, codes: Iterable[st
     return listed.unionByName(fallback).select(*cols)
 
 
+def in_groups_or_codes(groups: list[str] | None, location_codes: list[str] | None) -> Column:
+    """Whether a location belongs to one of ``groups`` or is one of ``location_codes`` (normalised codes)."""
+    cond = F.lit(False)
+    if groups:
+        cond = cond | F.coalesce(
+            F.arrays_overlap(F.col("loc_groups"), F.array(*[F.lit(g) for g in groups])), F.lit(False))
+    if location_codes:
+        cond = cond | F.col("sys_loc_code").isin(location_codes)
+    return cond
+
+
 def location_scope(locations: DataFrame, facility_id: int, groups: Iterable[str] | str | None = None,
                    location_codes: Iterable[str] | str | None = None) -> DataFrame:
     """Distinct ``(facility_id, sys_loc_code)`` of a site's locations in the named groups
     plus the named locations that exist there; both ``None`` means every location."""
     groups, location_codes = code_set(groups), code_set(location_codes)
     site = locations.where(F.col("facility_id") == facility_id)
-    if groups is None and location_codes is None:
-        cond = F.lit(True)
-    else:
-        cond = F.lit(False)
-        if groups:
-            cond = cond | F.coalesce(
-                F.arrays_overlap(F.col("loc_groups"), F.array(*[F.lit(g) for g in groups])), F.lit(False))
-        if location_codes:
-            cond = cond | F.col("sys_loc_code").isin(location_codes)
+    everywhere = groups is None and location_codes is None
+    cond = F.lit(True) if everywhere else in_groups_or_codes(groups, location_codes)
     return site.where(cond).select("facility_id", "sys_loc_code").distinct()
 
 

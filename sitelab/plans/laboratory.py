@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from sitelab.functions.codes import code_set
 from sitelab.functions.dates import us_date, year_range
 from sitelab.functions.labels import reporting_qualifier
-from sitelab.functions.numbers import group_thousands
+from sitelab.functions.numbers import group_thousands, round_to_figures, significant_figures
 from sitelab.operators.current import current_results
 from sitelab.operators.lookups import reference_lookup, small_lookup
 from sitelab.operators.pairing import family_code, pair_primary_duplicate, uncertainty_columns
-from sitelab.operators.results import LIMIT_COLUMNS, substituted_value
-from sitelab.operators.results import precision_columns
+from sitelab.operators.results import (
+    GENERIC_FACTORS,
+    LIMIT_COLUMNS,
+    precision_columns,
+    substituted_value,
+    unit_factor,
+    value_text,
+)
 from sitelab.operators.scopes import compound_group_table, match_analyte_scope, restrict_samples, task_list_or_all
 from sitelab.sources.tables import SiteData
 
@@ -154,12 +160,17 @@ def rad_results(data: SiteData, facility_id: int | None, analyte_groups=None, ca
 
 
 def rad_duplicate_validation(data: SiteData, facility_id: int, year: int, analyte_groups=("RAD",), cas_rns=None,
-                             limit_type: str = "RL", location_codes=None,
-                             method_scope: DataFrame | None = None) -> DataFrame:
+                             limit_type: str | None = "RL", location_codes=None,
+                             method_scope: DataFrame | None = None, target_unit: str | None = None,
+                             factors: Iterable[tuple] = GENERIC_FACTORS,
+                             numerator: str = "primary") -> DataFrame:
     """Radiochemistry primaries paired with lab-duplicate uncertainties, flagged at 1.96.
 
     Detects report ``result_numeric`` rounded to the significant figures of
     their text; non-detects the chosen limit (RL falls back to the text).
+    With a ``target_unit`` every value is converted and then rounded to the
+    significant figures of the text it came from; a unit without a factor
+    gives NULL.  ``numerator`` is that of ``uncertainty_columns``.
     """
     rows = rad_results(data, facility_id, analyte_groups, cas_rns, year, RAD_SAMPLE_TYPES,
                        method_scope=method_scope)
@@ -170,11 +181,18 @@ def rad_duplicate_validation(data: SiteData, facility_id: int, year: int, analyt
     detect_value = F.when(F.col("figures").isNotNull(), F.col("rounded")).otherwise(F.col("result_numeric"))
     rows = rows.withColumn("_value", F.when(F.col("detect_flag") == "Y", detect_value).otherwise(
         substituted_value(limit_type)))
+    if target_unit is not None:
+        factor = unit_factor(F.col("result_unit"), F.lit(target_unit), F.col("cas_rn"), factors)
+        rows = rows.withColumn("_value", factor * F.when(
+            F.col("detect_flag") == "Y", F.col("result_numeric")).otherwise(F.col("_value")))
+        figures = significant_figures(value_text(limit_type))
+        rows = rows.withColumn("_figures", figures).withColumn("_value", F.when(
+            F.col("_figures").isNotNull(), round_to_figures("_value", "_figures")).otherwise(F.col("_value")))
     qual = reporting_qualifier(with_lab_j=False)
     pairs = pair_primary_duplicate(
         rows.withColumn("family", family_code()), ["facility_id", "family", "sample_date", "chemical_name"],
         value="_value", extra={"primary_qual": qual})
-    flagged = uncertainty_columns(pairs)
+    flagged = uncertainty_columns(pairs, numerator=numerator)
     return flagged.select(
         F.col("family").alias("sample_id"), "sample_date", "chemical_name",
         F.col("primary_value").alias("primary_result"), "primary_qual",

@@ -23,7 +23,7 @@ from sitelab.operators.coordinates import attach_coordinates
 from sitelab.operators.current import current_results
 from sitelab.operators.lookups import reference_lookup, small_lookup
 from sitelab.operators.results import GENERIC_FACTORS, LIMIT_COLUMNS, limit_type_code, unit_factor
-from sitelab.operators.scopes import depth_filter
+from sitelab.operators.scopes import depth_filter, fraction_key, in_groups_or_codes
 from sitelab.sources.sinks import write_delimited
 from sitelab.sources.tables import SiteData
 
@@ -53,17 +53,15 @@ def _in(col: str, codes) -> Column | None:
     return F.col(col).isin(codes) if codes else F.lit(False)
 
 
-def reportable_results(data: SiteData, facility_id: int | None, limit_type: str | None = "RL",
-                       target_unit: str | None = None, *, sample_types=None, matrix_codes=None,
-                       task_codes=None, start=None, end=None, min_depth=None, max_depth=None,
-                       location_groups=None, location_codes=None, loc_types=None,
-                       analyte_groups=None, cas_rns=None, chemical_names=None,
-                       factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
-    """Current target (``TRG``) results with report value, unit and qualifier.
+def scoped_samples(data: SiteData, facility_id: int | None, *, sample_types=None, matrix_codes=None,
+                   task_codes=None, start=None, end=None, min_depth=None, max_depth=None, subfacility_codes=None,
+                   location_groups=None, location_codes=None, loc_types=None) -> DataFrame:
+    """The samples a report covers.
 
     Every list is a set of codes; ``None`` leaves that column unrestricted
     (NULL values included).  Samples without a location stay unless a
-    location restriction is given.  ``start`` alone keeps samples from that
+    location restriction is given: an area, a type, or the union of location
+    groups and single locations.  ``start`` alone keeps samples from that
     day on, ``end`` alone those through midnight after it, and both form an
     inclusive window.
     """
@@ -81,24 +79,28 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
         samples = samples.where(in_window("sample_date", "1000-01-01", end))
     samples = depth_filter(samples, min_depth, max_depth)
 
-    locations = data.table("sampling_location", facility_id).select(
-        "facility_id", "sys_loc_code", "loc_type", "loc_groups")
-    groups, locs, types = code_set(location_groups), code_set(location_codes), code_set(loc_types)
-    if groups is not None or locs is not None or types is not None:
-        cond = F.lit(True)
-        if groups is not None or locs is not None:
-            member = F.lit(False)
-            if groups:
-                member = member | F.coalesce(
-                    F.arrays_overlap("loc_groups", F.array(*[F.lit(g) for g in groups])), F.lit(False))
-            if locs:
-                member = member | F.col("sys_loc_code").isin(locs)
-            cond = cond & member
-        if types is not None:
-            cond = cond & (F.col("loc_type").isin(types) if types else F.lit(False))
-        samples = samples.join(locations.where(cond).select("facility_id", "sys_loc_code"),
-                               ["facility_id", "sys_loc_code"], "left_semi")
+    conditions = [c for c in (_in("subfacility_code", subfacility_codes), _in("loc_type", loc_types)) if c is not None]
+    groups, codes = code_set(location_groups), code_set(location_codes)
+    if groups is not None or codes is not None:
+        conditions.append(in_groups_or_codes(groups, codes))
+    if not conditions:
+        return samples
+    locations = data.table("sampling_location", facility_id)
+    for condition in conditions:
+        locations = locations.where(condition)
+    return samples.join(locations.select("facility_id", "sys_loc_code"), ["facility_id", "sys_loc_code"], "left_semi")
+
 
+def reportable_results(data: SiteData, facility_id: int | None, limit_type: str | None = "RL",
+                       target_unit: str | None = None, *, analyte_groups=None, cas_rns=None, chemical_names=None,
+                       fractions=None, sdgs=None, factors: Iterable[tuple] = GENERIC_FACTORS, **scope) -> DataFrame:
+    """Current target (``TRG``) results with report value, unit and qualifier.
+
+    ``scope`` holds the restrictions of ``scoped_samples``.  Among
+    ``fractions``, ``T`` stands for everything not dissolved (``D``), NULL
+    included.  Every list is a set of codes and ``None`` restricts nothing.
+    """
+    samples = scoped_samples(data, facility_id, **scope)
     analytes = data.table("analyte_ref")
     a_groups, a_cas = code_set(analyte_groups), code_set(cas_rns)
     names = None if chemical_names is None else sorted({n.strip().lower() for n in chemical_names})
@@ -114,8 +116,13 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
     analytes = reference_lookup(data, "analyte_ref", analytes.select(
         "cas_rn", "chemical_name", "analyte_group", "action_level", "action_level_unit"))
 
-    tests = data.table("lab_test", facility_id).select(
-        "facility_id", "test_id", "sample_id", "analytic_method", "fraction")
+    tests = data.table("lab_test", facility_id)
+    wanted, in_sdgs = code_set(fractions), _in("lab_sdg", sdgs)
+    if wanted is not None:
+        tests = tests.where(F.coalesce(F.col("fraction").isin(wanted), F.lit(False)) | fraction_key().isin(wanted))
+    if in_sdgs is not None:
+        tests = tests.where(in_sdgs)
+    tests = tests.select("facility_id", "test_id", "sample_id", "analytic_method", "fraction")
     # The analyte is part of a result's key, so other analytes can go before the latest load is picked.
     delivered = data.table("lab_result", facility_id).join(analytes.select("cas_rn"), "cas_rn", "left_semi")
     results = current_results(delivered).where(F.col("result_type_code") == "TRG")
@@ -143,7 +150,7 @@ def report_results(rows: DataFrame) -> DataFrame:
     return rows.select(*REPORT_RESULT_COLUMNS)
 
 
-def with_label(rows: DataFrame, template: str = "# Q", show_val: bool = False) -> DataFrame:
+def with_label(rows: DataFrame, template: str | None = "# Q", show_val: bool = False) -> DataFrame:
     return rows.withColumn("label", template_label(
         template, F.col("report_value"), F.col("reporting_qualifier"), F.col("detect_flag"),
         F.col("validated_yn"), show_val))
@@ -161,14 +168,15 @@ def detected_analytes_only(rows: DataFrame, analyte_bound: int | None = None) ->
     return rows.join(small_lookup(detected, bound=analyte_bound), "cas_rn", "left_semi")
 
 
-def results_trend(rows: DataFrame, target_unit: str | None, template: str = "# Q",
-                  detected_only: bool = False, analyte_bound: int | None = None) -> DataFrame:
+def results_trend(rows: DataFrame, target_unit: str | None, template: str | None = "# Q",
+                  detected_only: bool = False, analyte_bound: int | None = None,
+                  show_val: bool = False) -> DataFrame:
     """A chart-ready series: location, analyte, date, value, flag, label and action level."""
     if detected_only:
         rows = detected_analytes_only(rows, analyte_bound)
     level = F.when(F.lower(F.trim(F.col("action_level_unit"))) == F.lower(F.trim(F.lit(target_unit))),
                    F.col("action_level")) if target_unit is not None else F.lit(None).cast("double")
-    return with_label(rows, template).select(
+    return with_label(rows, template, show_val).select(
         "sys_loc_code", "chemical_name", "sample_date", "report_value", "report_unit", "detect_flag", "label",
         level.alias("action_level"))
 
@@ -182,21 +190,28 @@ def _level_flags(rows: DataFrame, level: Column) -> DataFrame:
     )
 
 
-def waste_screening(rows: DataFrame, level_sets: Mapping[str, float], template: str = "< # Q") -> DataFrame:
+def waste_screening(rows: DataFrame, level_sets: Mapping[str, float], template: str | None = "< # Q",
+                    show_val: bool = False, coords: DataFrame | None = None,
+                    coord_type: str | None = None) -> DataFrame:
     """Every result against every scaled set of action levels.
 
     A set's level is the analyte's action level times the set's multiplier,
     when the level's unit is the result's unit (case-blind).  The sets are
-    generated per row (``explode``), so the table is read once.
+    generated per row (``explode``), so the table is read once.  With a
+    ``coord_type``, ``x_coord`` and ``y_coord`` of the sample's location are
+    added from ``coords``.
     """
     sets = F.array(*[F.struct(F.lit(name).alias("level_set"), F.lit(float(m)).alias("mult"))
                      for name, m in level_sets.items()])
-    exploded = with_label(rows, template).withColumn("_set", F.explode(sets))
+    placed = [] if coord_type is None else ["x_coord", "y_coord"]
+    if placed:
+        rows = attach_coordinates(rows, coords, coord_type)
+    exploded = with_label(rows, template, show_val).withColumn("_set", F.explode(sets))
     same_unit = F.lower(F.trim(F.col("action_level_unit"))) == F.lower(F.trim(F.col("report_unit")))
     level = F.when(same_unit, F.col("action_level") * F.col("_set.mult"))
     flagged = _level_flags(exploded.withColumn("level_set", F.col("_set.level_set")), level)
     return flagged.select("sys_sample_code", "sys_loc_code", "chemical_name", "report_value", "report_unit",
-                          "level_set", "level", "ratio", "exceeds", "label")
+                          "level_set", "level", "ratio", "exceeds", "label", *placed)
 
 
 def action_level_exceedance(rows: DataFrame, factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
@@ -280,21 +295,19 @@ def stats_export(rows: DataFrame, chemical_names: list[str], root: str | None =
     return write_delimited(stats_table(rows, chemical_names), "stats_export", root)
 
 
-def exchange_results(rows: DataFrame, template: str = "# Q", show_val: bool = False) -> DataFrame:
+def exchange_results(rows: DataFrame, template: str | None = "# Q", show_val: bool = False) -> DataFrame:
     """Long labelled results for a water-quality data exchange."""
     return with_label(rows, template, show_val).select(
         "sys_loc_code", "sys_sample_code", "sample_date", "analytic_method", "fraction", "chemical_name", "cas_rn",
         "report_value", "report_unit", "detect_flag", "reporting_qualifier", "label")
 
 
-def exchange_locations(data: SiteData, facility_id: int, coord_type: str, *, task_codes=None,
-                       matrix_codes=None, sample_types=None) -> DataFrame:
-    """Distinct sampled locations of a scope with one coordinate of ``coord_type`` each."""
-    samples = data.table("field_sample", facility_id)
-    for col, codes in (("task_code", task_codes), ("matrix_code", matrix_codes), ("sample_type_code", sample_types)):
-        cond = _in(col, codes)
-        if cond is not None:
-            samples = samples.where(cond)
+def exchange_locations(data: SiteData, facility_id: int, coord_type: str, **scope) -> DataFrame:
+    """Distinct sampled locations with one coordinate of ``coord_type`` each.
+
+    ``scope`` holds the restrictions of ``scoped_samples``.
+    """
+    samples = scoped_samples(data, facility_id, **scope)
     locations = data.table("sampling_location", facility_id).join(
         samples.select("facility_id", "sys_loc_code"), ["facility_id", "sys_loc_code"], "left_semi")
     placed = attach_coordinates(locations, data.table("location_coord", facility_id), coord_type,
@@ -302,14 +315,9 @@ def exchange_locations(data: SiteData, facility_id: int, coord_type: str, *, tas
     return placed.select("sys_loc_code", "loc_name", "loc_type", "x_coord", "y_coord")
 
 
-def exchange_weather(data: SiteData, facility_id: int, param_codes, *, task_codes=None,
-                     matrix_codes=None) -> DataFrame:
-    """Chosen sample parameters of the samples in scope, repeats kept."""
-    samples = data.table("field_sample", facility_id)
-    for col, codes in (("task_code", task_codes), ("matrix_code", matrix_codes)):
-        cond = _in(col, codes)
-        if cond is not None:
-            samples = samples.where(cond)
+def exchange_weather(data: SiteData, facility_id: int, param_codes, **scope) -> DataFrame:
+    """Chosen sample parameters of the samples that ``scope`` (see ``scoped_samples``) covers, repeats kept."""
+    samples = scoped_samples(data, facility_id, **scope)
     params = code_set(param_codes)
     readings = data.table("sample_reading", facility_id).where(F.col("param_code").isin(params or []))
     return readings.join(samples.select("facility_id", "sample_id", "sys_sample_code", "sample_date"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,9 +34,14 @@ def output_root(spark: SparkSession) -> str:
     """The shared folder that written tables go under.
 
     ``sitelab.output.dir`` wins when set; otherwise the session's warehouse
-    folder, which a cluster points at shared storage.
+    folder, which a cluster points at shared storage.  Spark's default for
+    it, a folder where the driver was started, is refused outside local
+    mode: every executor would write to a disk of its own.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    unset = root.removeprefix("file:") == f"{os.getcwd()}/spark-warehouse"
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

@@ -23,28 +23,30 @@ def _target(out_root: str, name: str) -> str:
     return f"{out_root.rstrip('/')}/tables/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, out_root: str, markers: bool = False) -> DataFrame:
+def load_table(spark: SparkSession, data_dir: str, name: str, out_root: str, markers: bool = False,
+               view: str | None = None) -> DataFrame:
     """Read ``name`` as delivered, normalise it and write it partitioned by site.
 
     ``markers`` also rewrites the not-measured markers of ``param_value``.
+    A rerun with the same ``view`` replaces what readers of that view see.
     """
     df = normalise(read_raw(spark, data_dir, name), name)
     if markers:
         df = normalise_markers(df)
-    return write_table(df, _target(out_root, name))
+    return write_table(df, _target(out_root, name), view=view)
 
 
-def load_locations(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    return load_table(spark, data_dir, "sampling_location", out_root)
+def load_locations(spark: SparkSession, data_dir: str, out_root: str, view: str | None = None) -> DataFrame:
+    return load_table(spark, data_dir, "sampling_location", out_root, view=view)
 
 
-def load_coordinates(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+def load_coordinates(spark: SparkSession, data_dir: str, out_root: str, view: str | None = None) -> DataFrame:
     """Every delivered coordinate row, repeats kept, x and y text untouched."""
-    return load_table(spark, data_dir, "location_coord", out_root)
+    return load_table(spark, data_dir, "location_coord", out_root, view=view)
 
 
-def load_samples(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    return load_table(spark, data_dir, "field_sample", out_root)
+def load_samples(spark: SparkSession, data_dir: str, out_root: str, view: str | None = None) -> DataFrame:
+    return load_table(spark, data_dir, "field_sample", out_root, view=view)
 
 
 def load_tests(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
@@ -96,17 +98,20 @@ def merge_results(deliveries: DataFrame, current: DataFrame | None = None) -> Da
 
 
 def ingest_results(spark: SparkSession, data_dir: str, out_root: str,
-                   current: DataFrame | None = None) -> DataFrame:
+                   view: str | None = None) -> DataFrame:
     """Merge delivered results into the current table and write it partitioned by site.
 
-    The merged table goes to a new folder each run, so a stopped run leaves
-    the previous table intact and a rerun redoes the same merge.
+    The current table is the one that ``view`` shows, if it exists; the view
+    then shows the merged table.  Without a view the deliveries alone are
+    merged.  The merged table goes to a new folder each run, so a stopped run
+    leaves the previous table intact and a rerun redoes the same merge.
     """
     from sitelab.session import fresh_path
 
     deliveries = normalise(read_raw(spark, data_dir, "lab_result"), "lab_result")
-    merged = merge_results(deliveries, current)
-    return write_table(merged, fresh_path(out_root.rstrip("/"), "tables/current_result"))
+    current = spark.table(view) if view and spark.catalog.tableExists(view) else None
+    return write_table(merge_results(deliveries, current), fresh_path(out_root.rstrip("/"), "tables/current_result"),
+                       view=view)
 
 
 def raise_on_many(df: DataFrame, what: str) -> DataFrame:
