@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sitelab.llm.components import stored
 from sitelab.llm.suffixes import common_prefixes, suffix_array
-from sitelab.llm.texts import keyed, map_batches, table, text_slices, whole_groups
+from sitelab.llm.texts import keyed, map_batches, table, text_key, text_slices, whole_groups
 
 #: Bytes of the strings whose hashes lead a window.
 GRAM = 32
@@ -120,7 +120,7 @@ def _packed(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             others = {n: part.column(n) for n in part.schema.names if n != "text"}
             yield pa.RecordBatch.from_pydict(others | {"packed": pa.array(data, pa.binary())})
 
-    rows = docs.select(*keep, "doc_id", "text", F.hash("text").alias("text_key"))
+    rows = docs.select(*keep, "doc_id", "text", text_key().alias("text_key"))
     types = ", ".join(f"`{n}` {t}" for n, t in rows.dtypes if n != "text")
     return map_batches(rows, run, f"{types}, packed binary")
 
@@ -205,7 +205,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> Da
     unordered, overlapping), only for documents with any.
     """
     parts = map_batches(keyed(docs), _segment_rows(length),
-                        f"doc_id {dict(docs.dtypes)['doc_id']}, text_key int, start int, windows int, "
+                        f"doc_id {dict(docs.dtypes)['doc_id']}, text_key long, start int, windows int, "
                         "leader long, digest long, inner boolean")
     parts = stored(parts, "segments")
     place = F.struct("doc_id", "text_key", "start", "windows")

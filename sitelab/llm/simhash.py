@@ -7,11 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelab.llm.components import connected_components, stored
-from sitelab.llm.texts import map_batches, map_texts, table, whole_groups
+from sitelab.llm.texts import keyed, map_batches, map_texts, table, text_key, whole_groups
 
 SEED = 42
 #: Fingerprints searched at once in a task; a group that shares its leading bits is never cut.
@@ -199,6 +199,22 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     return map_batches(groups, search, "a long, b long").distinct()
 
 
+def fingerprinted(docs: DataFrame, shingle: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns of ``keep`` and the ``fingerprint`` of every document, stored."""
+    def work(texts: list[str], _: pa.RecordBatch) -> dict:
+        return {"fingerprint": simhashes(texts, shingle).view(np.int64)}
+
+    return stored(map_texts(docs, work, "fingerprint long", keep), "fingerprints")
+
+
+def rooted(marked: DataFrame, first: Column, distance: int) -> DataFrame:
+    """Every distinct ``fingerprint`` with the ``root`` of its group and the smallest ``first`` of its rows."""
+    distinct = marked.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    members = connected_components(near_links(distinct, distance))
+    return distinct.join(members, distinct.fingerprint == members.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """The group of near-duplicates of every document: ``doc_id``, ``fingerprint``, ``component_id``.
 
@@ -212,16 +228,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     another's duplicates.  Texts of fewer words than a shingle are one shingle.
     Repeated rows each get their row; other columns are ignored.
     """
-    def work(texts: list[str], _: pa.RecordBatch) -> dict:
-        return {"fingerprint": simhashes(texts, shingle).view(np.int64)}
-
-    marked = stored(map_texts(docs, work, "fingerprint long"), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    members = connected_components(near_links(distinct, distance))
-    rooted = distinct.join(members, distinct.fingerprint == members.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(firsts, "root").select("fingerprint", "component_id")
+    marked = fingerprinted(docs, shingle)
+    members = rooted(marked, F.col("doc_id"), distance)
+    firsts = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = members.join(firsts, "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return marked.join(groups, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
 
@@ -232,7 +242,14 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Documents without an id come last.  Texts that share an id, or have none,
+    are told apart by a hash of the text, which also decides between them.
+    """
+    marked = fingerprinted(keyed(docs), 3, ("text_key",))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    kept = (rooted(marked, first, 3).groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")))
+    return (docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & (text_key() == kept.kept_key), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Text bytes that a task holds at once; one longer text is a slice of its own.
@@ -95,5 +95,10 @@ def map_texts(docs: DataFrame, work: Callable[[list[str], pa.RecordBatch], dict]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and a hash of the text, so that rows repeating an id with other text stay apart."""
-    return docs.select("doc_id", "text", F.hash("text").alias("text_key"))
+    """``doc_id``, ``text`` and :func:`text_key`, so that rows repeating an id with other text stay apart."""
+    return docs.select("doc_id", "text", text_key().alias("text_key"))
+
+
+def text_key() -> Column:
+    """A hash of the text, of 64 bits: many texts may have no id, and none may pass for another."""
+    return F.xxhash64("text")

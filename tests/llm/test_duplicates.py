@@ -12,6 +12,7 @@ import xxhash
 from sitelab.llm import repeats, simhash
 from sitelab.llm.components import connected_components
 from sitelab.llm.suffixes import common_prefixes, suffix_array
+from sitelab.llm.texts import keyed
 
 
 def test_suffix_array_and_common_prefixes():
@@ -93,3 +94,21 @@ def test_near_duplicates_equal_brute_force(corpus, odd_rows):
     assert len(set(group)) < len(texts) - 12
     assert simhash.near_duplicates(odd_rows).count() == odd_rows.count()
     assert simhash.near_duplicates(odd_rows.where("false")).count() == 0
+
+
+def test_one_of_each_is_kept_whatever_the_ids(spark):
+    texts = ["one small text about rivers", "another text on mountains and snow", "a third that speaks of the sea"]
+    rows = [(None, t) for t in texts] + [(None, texts[0].upper()), (7, "first under a shared id"),
+                                         (7, "second text with the same id"), (8, "First under a shared ID"),
+                                         (9, texts[1]), (9, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 5
+    assert {(7, "first under a shared id"), (7, "second text with the same id"), (9, texts[1])} < {*kept}
+    assert (None, texts[2]) in kept
+    assert [t.lower() for i, t in kept if i is None and t != texts[2]] == [texts[0]]
+
+
+def test_texts_without_ids_stay_apart(spark):
+    texts = spark.range(300_000).selectExpr("cast(null as long) as doc_id", "cast(id as string) as text")
+    assert keyed(texts).select("text_key").distinct().count() == 300_000
