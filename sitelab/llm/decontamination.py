@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelab.llm.components import stored
-from sitelab.llm.texts import keyed, table
+from sitelab.llm.texts import keyed, table, text_key
 from sitelab.operators.lookups import small_lookup
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -62,8 +62,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     Documents that share a fingerprint with an item are compared with the
     items' windows word for word, so the result is exact.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` and ``items``: the ids, as
-    sorted strings, of the items with occurring windows.  Null and empty texts
+    Returns ``doc_id``, ``text_key`` (a hash of the text), ``n_words``,
+    ``n_hit`` and ``items``: the ids, as sorted strings, of the items with
+    occurring windows.  Null and empty texts
     have no words, on either side.  Rows equal in id and text count as one
     document; items without an id hit words but are not listed; other columns
     are ignored.
@@ -96,7 +97,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
                  .select(*key, "start", (F.col("start") + length).alias("end"), "item_id"))
         hits = found if hits is None else hits.union(found)
     if hits is None:
-        return shared.select("doc_id", "n_words", F.lit(0).cast(T.LongType()).alias("n_hit"),
+        return shared.select(*key, "n_words", F.lit(0).cast(T.LongType()).alias("n_hit"),
                              F.array().cast("array<string>").alias("items"))
     return _summed(shared, stored(hits, "benchmark_hits"), key)
 
@@ -114,7 +115,7 @@ def _summed(shared: DataFrame, hits: DataFrame, key: list[str]) -> DataFrame:
         part = part.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), value)
         out = out.join(part, F.col("doc_id").eqNullSafe(F.col("hit_id"))
                        & (F.col("text_key") == F.col("hit_key")), "left").drop("hit_id", "hit_key")
-    return out.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return out.select(*key, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                       F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
@@ -132,7 +133,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that do not repeat the benchmark."""
+    """The documents that do not repeat the benchmark, each judged by its own text whatever its id."""
     found = find_benchmark_passages(docs, table(spark, data_dir, "benchmark"))
-    bad = found.where(is_contaminated()).select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs.doc_id.eqNullSafe(bad.bad_id), "left_anti")
+    bad = found.where(is_contaminated()).select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
+    return docs.join(bad, docs.doc_id.eqNullSafe(bad.bad_id) & (text_key() == bad.bad_key), "left_anti")

@@ -81,6 +81,16 @@ def test_benchmark_passages_equal_brute_force(spark, corpus, odd_rows):
     assert decontamination.find_benchmark_passages(odd_rows, items.where("false")).count() == odd_rows.distinct().count()
 
 
+def test_clean_texts_stay_whatever_their_ids(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, passage), (None, "clean without an id"), (5, passage + " more"), (5, "clean under a reused id"),
+            (None, None), (6, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.keep_uncontaminated(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {*rows} - {rows[0], rows[2]} and len(kept) == 4
+
+
 def test_fingerprints_and_edits(spark, corpus, odd_rows):
     texts = [f"Line {i} one. Two {i * i}!\nThird {i}, and more words to follow it. " * 4 for i in range(50)]
     texts += [None, "", texts[3], "é" * 10]
