@@ -153,8 +153,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture"))
 
 
+def _lettered(texts: list[str], _: pa.RecordBatch) -> dict:
+    """Whether each text has letters."""
+    return {"lettered": pa.array([LETTER.search(t) is not None for t in texts], pa.bool_())}
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose language can be told; texts without any words of a language go."""
+    """The documents whose language can be told; texts without any words of a language go.
+
+    Without any label there is no language to learn: every text with letters stays.
+    """
     model = train_language_model(docs)
-    found = identify_languages(docs, model, keep=tuple(c for c in docs.columns if c != "doc_id"))
+    others = tuple(c for c in docs.columns if c != "doc_id")
+    if not model.languages:
+        return map_texts(docs, _lettered, "lettered boolean", others).where("lettered").select(docs.columns)
+    found = identify_languages(docs, model, keep=others)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)

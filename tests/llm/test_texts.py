@@ -28,6 +28,11 @@ def test_languages_and_mixtures(spark, corpus, odd_rows):
     assert {r.lang_pred for r in language.identify_languages(docs, untaught).collect()} == {"und"}
 
 
+def test_texts_with_letters_stay_without_any_label(spark, corpus):
+    docs = corpus([ENGLISH, None, "12 !?", "漢字", ""])
+    assert [r.doc_id for r in language.keep_identified(spark, docs, "").orderBy("doc_id").collect()] == [0, 3]
+
+
 def test_quality_on_held_out_texts(spark, corpus, odd_rows):
     words = (ENGLISH + GERMAN).split()
     good = [" ".join(words[(i * 7 + k * (i % 5 + 1)) % len(words)] for k in range(60)) + "." for i in range(120)]
