@@ -161,11 +161,14 @@ def _lettered(texts: list[str], _: pa.RecordBatch) -> dict:
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose language can be told; texts without any words of a language go.
 
-    Without any label there is no language to learn: every text with letters stays.
+    A null ``lang`` is filled with the language identified; given ones stay.
+    Without any label there is no language to learn: every text with letters
+    stays and ``lang`` remains null.
     """
     model = train_language_model(docs)
     others = tuple(c for c in docs.columns if c != "doc_id")
     if not model.languages:
         return map_texts(docs, _lettered, "lettered boolean", others).where("lettered").select(docs.columns)
     found = identify_languages(docs, model, keep=others)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = found.where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)

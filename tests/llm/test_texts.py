@@ -33,6 +33,13 @@ def test_texts_with_letters_stay_without_any_label(spark, corpus):
     assert [r.doc_id for r in language.keep_identified(spark, docs, "").orderBy("doc_id").collect()] == [0, 3]
 
 
+def test_missing_labels_are_filled(spark):
+    rows = [(1, ENGLISH * 5, "en"), (2, GERMAN * 5, "de"), (3, GERMAN, None), (4, ENGLISH, "de"), (5, "12", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.keep_identified(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.lang) for r in found] == [(1, "en"), (2, "de"), (3, "de"), (4, "de")]
+
+
 def test_quality_on_held_out_texts(spark, corpus, odd_rows):
     words = (ENGLISH + GERMAN).split()
     good = [" ".join(words[(i * 7 + k * (i % 5 + 1)) % len(words)] for k in range(60)) + "." for i in range(120)]
