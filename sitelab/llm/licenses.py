@@ -38,6 +38,29 @@ NOTICES = [
      ["redistribution and use in source and binary forms"]),
 ]
 
+#: The notice that the Free Software Foundation recommends: label, licence and version (the label lgpl has none).
+FOUNDATION_NOTICES = [
+    ("gpl-2.0", "gnu general public license", "version 2"),
+    ("gpl-3.0", "gnu general public license", "version 3"),
+    ("lgpl", "gnu lesser general public license", "version"),
+    ("agpl-3.0", "gnu affero general public license", "version 3"),
+]
+NOTICES += [(label, f"{name} as published by the free software foundation {version}", [name, f"foundation {version}"])
+            for label, name, number in FOUNDATION_NOTICES for version in (number, f"either {number}")]
+
+#: Titles with a version, which must stand word for word, and the label each gives.
+TITLES = {
+    "apache license version 2 0": "apache-2.0",
+    "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license version 3": "gpl-3.0",
+    "gnu lesser general public license version": "lgpl",
+    "gnu affero general public license version 3": "agpl-3.0",
+    "mozilla public license version 2 0": "mpl-2.0",
+    "cc by 4 0": "cc-by-4.0",
+    "cc by sa 4 0": "cc-by-sa-4.0",
+    "cc by nc 4 0": "cc-by-nc-4.0",
+}
+
 #: Words are runs of ASCII letters, digits and bytes of other scripts, in lower case.
 WORD_SIGNS = bytes(b if b > 127 or 48 <= b < 58 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32
                    for b in range(256))
@@ -60,8 +83,10 @@ class Template:
 
 
 def templates() -> list[Template]:
-    """The names, to be met word for word, and the notices, of which a few words may differ."""
+    """The names and titles, to be met word for word, and the notices, of which a few words may differ."""
     names = [Template(label, tuple(words_of(name)), (), 1.0, True) for name, label in NAMES.items()]
+    names += [Template(label, tuple(words_of(title)), (tuple(words_of(title)),), 1.0, False)
+              for title, label in TITLES.items()]
     return names + [Template(label, tuple(words_of(text)), tuple(tuple(words_of(p)) for p in phrases), 0.75, False)
                     for label, text, phrases in NOTICES]
 
@@ -69,8 +94,8 @@ def templates() -> list[Template]:
 class RareWordIndex:
     """Postings (template, position) of each template's rarest words.
 
-    A name is posted under its rarest word, which every place of it holds; a
-    notice under its three rarest, so that a changed word does not hide it.
+    A name or title is posted under its rarest word, which every place of it
+    holds; a notice under its three rarest, so that a changed word does not hide it.
     """
 
     def __init__(self, known: list[Template], rarity: dict[bytes, float]):
@@ -78,7 +103,7 @@ class RareWordIndex:
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, template in enumerate(known):
             order = sorted(range(len(template.words)), key=lambda i: (-rarity[template.words[i]], i))
-            for position in order[:1 if template.is_name else 3]:
+            for position in order[:1 if template.share == 1 else 3]:
                 self.postings[template.words[position]].append((number, position))
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:

@@ -67,6 +67,20 @@ def test_license_names_and_notices(corpus, odd_rows):
     assert licenses.scan_licenses(odd_rows.where("false")).count() == 0
 
 
+def test_foundation_notices_and_titles(corpus):
+    notice = "modify it under the terms of the GNU {} as published by the Free Software Foundation{} of the License, or"
+    texts = [notice.format("General Public License", ", either version 3"),
+             notice.format("General Public License", "; either version 2"),
+             notice.format("General Public License", "; version 2"),
+             notice.format("Lesser General Public License", "; either version 3"),
+             notice.format("Affero General Public License", ", either version 3"),
+             "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", "Apache License\nVersion 2.0, January 2004",
+             "GNU General Public License"]
+    found = licenses.scan_licenses(corpus(texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["gpl,gpl-3.0", "gpl,gpl-2.0", "gpl,gpl-2.0", "lgpl", "agpl-3.0",
+                                         "gpl,gpl-3.0", "apache,apache-2.0", "gpl"]
+
+
 def test_benchmark_passages_equal_brute_force(spark, corpus, odd_rows):
     long = " ".join(f"w{i}" for i in range(30))
     items = spark.createDataFrame([(1, long), (2, "Short item"), (3, None), (None, "no id here"), (10, long), (1, long)],
