@@ -11,6 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelab.llm.components import stored
 from sitelab.llm.language import fold
 from sitelab.llm.texts import map_texts, table
 
@@ -72,25 +73,29 @@ def train_quality_classifier(examples: DataFrame, per_label: int = 2000, sample_
                              dictionary_bytes: int = 110_000) -> CompressionClassifier:
     """Learn from a bounded sample of ``examples`` (``text``, ``quality`` 1 or 0).
 
-    At most ``per_label`` rows of each label are used, chosen by a hash of
-    their text so that every run takes the same ones, and of longer texts a
-    stretch of ``sample_chars`` characters.  Half of them fill the
-    dictionaries (a piece of each text, ``dictionary_bytes`` in all), the
-    other half calibrates the score.  Without examples every score is one half.
+    At most ``per_label`` different texts of each label are used, chosen by a
+    hash so that every run takes the same ones, and of longer texts a stretch
+    of ``sample_chars`` characters.  Half of them fill the dictionaries (a
+    piece of each text, ``dictionary_bytes`` in all), the other half
+    calibrates the score.  Without examples every score is one half.
     """
     chosen = examples.select("text", "quality").where("length(text) > 0 and quality in (0, 1)")
     rank = F.xxhash64("text")
     start = F.pmod(rank, F.greatest(F.length("text") - sample_chars, F.lit(1))).cast("int") + 1
     stretch = F.substr("text", start, F.lit(sample_chars)).alias("text")
     chosen = chosen.select(rank.alias("rank"), stretch, "quality")
-    rows = [r for label in (0, 1) for r in
-            chosen.where(F.col("quality") == label).orderBy("rank", "text").limit(per_label).collect()]
+    ranks = stored(chosen.select("quality", "rank").distinct(), "ranks")
+    first = [ranks.where(F.col("quality") == label).orderBy("rank").limit(per_label) for label in (0, 1)]
+    rows = (chosen.join(F.broadcast(first[0].union(first[1])), ["quality", "rank"])
+            .dropDuplicates(["quality", "rank"]).collect())
+    rows.sort(key=lambda r: r["rank"])
     texts = {label: [r.text for r in rows if r.quality == label] for label in (0, 1)}
 
     def dictionary(own: list[str]) -> bytes:
-        share = max(256, dictionary_bytes // max(1, len(own)))
-        starts = [(i * 7919) % max(1, len(t) - share) for i, t in enumerate(own)]  # from all parts of the texts
-        return b"\n".join(t[a:a + share].encode() for a, t in zip(starts, own))[:dictionary_bytes] or b"\0" * 8
+        share = max(1, dictionary_bytes // max(1, len(own)) - 1)
+        data = [t.encode() for t in own]
+        starts = [(i * 7919) % max(1, len(t) - share) for i, t in enumerate(data)]  # from all parts of the texts
+        return b"\n".join(t[a:a + share] for a, t in zip(starts, data)) or b"\0" * 8
 
     model = CompressionClassifier(*(dictionary(texts[label][::2]) for label in (1, 0)))
     held = [(t, label) for label in (0, 1) for t in texts[label][1::2] or texts[label]]

@@ -55,6 +55,14 @@ def test_quality_on_held_out_texts(spark, corpus, odd_rows):
     assert {r.score for r in quality.score_quality(odd_rows, untaught).collect()} == {0.5}
 
 
+def test_every_chosen_text_enters_the_dictionary(spark):
+    texts = [f"<{i}>" * 150 for i in range(20)]
+    examples = spark.createDataFrame([(t, q) for t in texts for q in (0, 1, 1, 1, 1)], "text string, quality int")
+    model = quality.train_quality_classifier(examples, per_label=20, dictionary_bytes=1000)
+    for data in (model.good, model.bad):
+        assert len(data) <= 1000 and sum(f"<{i}>".encode() in data for i in range(20)) == 10
+
+
 def test_license_names_and_notices(corpus, odd_rows):
     texts = ["Released under the MIT License. mit-license!", "Licensed under the Apache License, Version 2.0",
              "licensed beneath the GNU General Public License, version 3", "by cc", None, "CC BY 4.0, CC by"]
