@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 #: English contraction endings that stay with their apostrophe.
@@ -21,12 +23,18 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 @cache
 def character_classes() -> np.ndarray:
-    """The class of every Unicode code point: letter, number, white space or other."""
+    """The class of every Unicode code point, as the tokenizer libraries see it: letter, number, white space or other."""
     every = "".join(map(chr, [*range(0xD800), *([0] * 0x800), *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, every):
             classes[run.start():run.end()] = kind
+    # Unicode grows, and not every library knows its newest letters and numbers: ask a splitter about those.
+    new = [i for i in np.flatnonzero(classes < OTHER).tolist() if category(chr(i)) == "Cn"]
+    for kind, mate in ((LETTER, "a"), (NUMBER, "1")):
+        pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str("".join([mate + chr(i) + "\n" for i in new]))
+        begins = {start for _, (start, _) in pieces}
+        classes[[i for n, i in enumerate(new) if classes[i] == kind and 3 * n + 1 in begins]] = OTHER
     return classes
 
 

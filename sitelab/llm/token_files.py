@@ -55,7 +55,10 @@ class LibraryEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         special = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        parts = split_words([t if i not in special else "" for i, t in enumerate(texts)] if special else texts)
+        plain = list(texts)
+        for i in special:
+            plain[i] = ""
+        parts = split_words(plain)
         ids = parts.joined(self.memo.of(parts.distinct))
         for i, found in zip(special, self.whole([texts[i] for i in special])):
             ids[i] = found
@@ -71,8 +74,9 @@ def encoder(path: str) -> LibraryEncoder:
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
     """Encode every text, append ``end_id`` and write the ids as ORC files under ``path``.
 
-    Rows (``doc_id``, ``ids``) stand in ascending ``doc_id`` order within and
-    across the files, nulls first.  ORC stores the ids with integer run-length
+    Rows (``doc_id``, ``position``, ``ids``) stand in ascending ``doc_id``
+    order within and across the files, nulls first; ``position`` rises from
+    row to row over all files.  ORC stores the ids with integer run-length
     encoding, splits files by stripe for parallel reads, and prunes stripes
     and row groups by the range and the Bloom filter of ``doc_id``.
 
@@ -85,13 +89,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         return {"ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))}
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (map_texts(ordered, work, "ids array<int>").write
+    ordered = ordered.withColumn("position", F.monotonically_increasing_id())
+    (map_texts(ordered, work, "ids array<int>", ("position",)).write
      .option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "ZSTD").orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The rows of token files; filters on ``doc_id`` skip stripes that cannot hold a match."""
-    return spark.read.schema("doc_id long, ids array<int>").orc(path)
+    return spark.read.schema("doc_id long, position long, ids array<int>").orc(path)
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -99,8 +104,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids_crc32`` (over the ids as little-endian unsigned
-    32-bit integers).  Offsets come from one total per file, so no task sees
-    more than the short index rows of one file.
+    32-bit integers).  Documents that share an id, or have none, each start
+    at their own place.  Offsets come from one total per part of the stream
+    that a task wrote, so no task sees more than the short rows of one part.
     """
     def run(batches):
         for batch in batches:
@@ -108,20 +114,22 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
             data, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
             sums = [zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "file": batch.column(2),
+                "doc_id": batch.column(0), "position": batch.column(2),
                 "n_tokens": pa.array(np.diff(ends), pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
 
-    rows = read_token_files(spark, path).select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
-    rows = map_batches(rows, run, "doc_id long, file string, n_tokens long, ids_crc32 long")
+    rows = read_token_files(spark, path).select("doc_id", "ids", "position")
+    rows = map_batches(rows, run, "doc_id long, position long, n_tokens long, ids_crc32 long")
+    # The high bits of a position number the task that wrote the row.
+    rows = rows.withColumn("part", F.shiftright("position", 33))
     index_path = fresh_path(output_root(spark), "token_index")
     rows.write.parquet(index_path)
     rows = spark.read.parquet(index_path)
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("held"))  # one row per file
-             .select("file", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base")))
-    within = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("held"))  # one row per task that wrote
+             .select("part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base")))
+    within = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("base") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
-    return rows.join(files, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
+    return rows.join(parts, "part").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from sitelab.llm import byte_bpe, token_counts, token_files
-from sitelab.llm.pretokens import Memo
+from sitelab.llm.pretokens import Memo, split_words
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -80,3 +80,28 @@ def test_empty_tables(spark, corpus, tokenizer, tmp_path):
     assert byte_bpe.encode_texts(none, tokenizer("byte_bpe_multi_50k.tiktoken")).count() == 0
     token_files.write_token_files(none, tokenizer("byte_bpe_50k.json"), str(tmp_path / "ids"))
     assert token_files.token_index(spark, str(tmp_path / "ids")).count() == 0
+
+
+def test_every_character_is_split_as_by_the_libraries(tokenizer):
+    # Beside a letter, a digit and a contraction, in texts of many lines.
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["\n".join([f"a{c}1{c}'s" for c in map(chr, points[i:i + 5000])]) for i in range(0, len(points), 5000)]
+    ours = byte_bpe.ByteBPE.from_file(tokenizer("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ours.ranks, special_tokens={})
+    for i in range(0, len(texts), 40):
+        want = [np.array(ids, "<u4").tobytes() for ids in library.encode_ordinary_batch(texts[i:i + 40])]
+        assert ours.encode(texts[i:i + 40]) == want
+    splitter = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")).pre_tokenizer
+    for text in texts:
+        parts = split_words([text])
+        sizes = [len(parts.distinct[c].decode()) for c in parts.codes]
+        assert [b - a for _, (a, b) in splitter.pre_tokenize_str(text)] == sizes
+
+
+def test_documents_that_share_an_id_start_at_their_own_place(spark, corpus, tokenizer, tmp_path):
+    docs = corpus(["one", "two words", None, "three more words"]).selectExpr(
+        "if(doc_id = 2, null, 7L) as doc_id", "text")
+    token_files.write_token_files(docs.repartition(3), tokenizer("byte_bpe_50k.json"), str(tmp_path / "ids"))
+    index = sorted(token_files.token_index(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
+    assert index[0].doc_id is None and {r.doc_id for r in index[1:]} == {7}
+    assert [r.start for r in index] == [sum(r.n_tokens for r in index[:i]) for i in range(4)]
