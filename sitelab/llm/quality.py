@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelab.llm.components import stored
@@ -69,37 +69,45 @@ def calibrate(sizes: np.ndarray, good: np.ndarray, rounds: int = 30) -> tuple[fl
     return tuple(w.tolist())
 
 
-def train_quality_classifier(examples: DataFrame, per_label: int = 2000, sample_chars: int = 16_000,
+def train_quality_classifier(docs: DataFrame, labels: DataFrame, per_label: int = 2000,
                              dictionary_bytes: int = 110_000) -> CompressionClassifier:
-    """Learn from a bounded sample of ``examples`` (``text``, ``quality`` 1 or 0).
+    """Learn from a bounded sample of the texts in ``docs`` that ``labels`` (``doc_id``, ``quality`` 1 or 0) cover.
 
     At most ``per_label`` different texts of each label are used, chosen by a
-    hash so that every run takes the same ones, and of longer texts a stretch
-    of ``sample_chars`` characters.  Half of them fill the dictionaries (a
-    piece of each text, ``dictionary_bytes`` in all), the other half
-    calibrates the score.  Without examples every score is one half.
+    hash so that every run takes the same ones.  Every other one gives a piece
+    to its label's dictionary (``dictionary_bytes`` in all); the rest, as
+    whole texts, calibrate the score.  Without examples every score is one
+    half.
+
+    Only ids and hashes are dealt to meet the labels.  The texts of the sample
+    are then read through a broadcast of its ids, and only their pieces and
+    compressed sizes reach the driver.
     """
-    chosen = examples.select("text", "quality").where("length(text) > 0 and quality in (0, 1)")
-    rank = F.xxhash64("text")
-    start = F.pmod(rank, F.greatest(F.length("text") - sample_chars, F.lit(1))).cast("int") + 1
-    stretch = F.substr("text", start, F.lit(sample_chars)).alias("text")
-    chosen = chosen.select(rank.alias("rank"), stretch, "quality")
-    ranks = stored(chosen.select("quality", "rank").distinct(), "ranks")
-    first = [ranks.where(F.col("quality") == label).orderBy("rank").limit(per_label) for label in (0, 1)]
-    rows = (chosen.join(F.broadcast(first[0].union(first[1])), ["quality", "rank"])
-            .dropDuplicates(["quality", "rank"]).collect())
-    rows.sort(key=lambda r: r["rank"])
-    texts = {label: [r.text for r in rows if r.quality == label] for label in (0, 1)}
-
-    def dictionary(own: list[str]) -> bytes:
-        share = max(1, dictionary_bytes // max(1, len(own)) - 1)
-        data = [t.encode() for t in own]
-        starts = [(i * 7919) % max(1, len(t) - share) for i, t in enumerate(data)]  # from all parts of the texts
-        return b"\n".join(t[a:a + share] for a, t in zip(starts, data)) or b"\0" * 8
-
-    model = CompressionClassifier(*(dictionary(texts[label][::2]) for label in (1, 0)))
-    held = [(t, label) for label in (0, 1) for t in texts[label][1::2] or texts[label]]
-    model.weights = calibrate(model.sizes([t for t, _ in held]), np.array([label for _, label in held], float))
+    hashes = docs.where("length(text) > 0").select("doc_id", F.xxhash64("text").alias("rank"))
+    known = hashes.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    known = stored(known.groupBy("quality", "rank").agg(F.min("doc_id").alias("doc_id")), "labelled_hashes")
+    own = Window.partitionBy("quality")
+    chosen = [known.where(F.col("quality") == label).orderBy("rank").limit(per_label) for label in (0, 1)]
+    chosen = chosen[0].union(chosen[1])  # 2 * per_label rows at most
+    chosen = chosen.withColumn("nth", F.row_number().over(own.orderBy("rank"))).withColumn("of", F.count("*").over(own))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("rank")).join(F.broadcast(chosen), ["doc_id", "rank"])
+    texts = stored(texts.dropDuplicates(["quality", "rank"]), "labelled_texts")
+
+    def dictionary(label: int) -> bytes:
+        own = texts.where((F.col("quality") == label) & (F.col("nth") % 2 == 1))
+        share = max(1, dictionary_bytes // max(1, own.count()) - 1)
+        data = F.col("text").cast("binary")
+        start = F.pmod("rank", F.greatest(F.octet_length("text") - share, F.lit(1))).cast("int")  # from all parts of texts
+        pieces = own.select("rank", F.substring(data, start + 1, F.lit(share)).alias("piece")).collect()
+        return b"\n".join(bytes(r.piece) for r in sorted(pieces, key=lambda r: r["rank"])) or b"\0" * 8
+
+    model = CompressionClassifier(dictionary(1), dictionary(0))
+    held = texts.where("nth % 2 = 0 or of = 1")
+    sizes = map_texts(held, lambda part, _: {"sizes": pa.array(model.sizes(part).tolist(), pa.list_(pa.float64()))},
+                      "sizes array<double>", ("quality", "rank")).collect()
+    sizes.sort(key=lambda r: (r["quality"], r["rank"]))
+    if sizes:
+        model.weights = calibrate(np.array([r.sizes for r in sizes]), np.array([r.quality for r in sizes], float))
     return model
 
 
@@ -116,7 +124,7 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     """The quality of every document; one fold in four of the labels is held out of training."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     known = labels.where(fold("doc_id", 4) != 2).select("doc_id", "quality")
-    model = train_quality_classifier(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = train_quality_classifier(docs, known)
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     return (score_quality(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score",

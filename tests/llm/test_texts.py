@@ -44,21 +44,22 @@ def test_quality_on_held_out_texts(spark, corpus, odd_rows):
     words = (ENGLISH + GERMAN).split()
     good = [" ".join(words[(i * 7 + k * (i % 5 + 1)) % len(words)] for k in range(60)) + "." for i in range(120)]
     bad = [t.upper().replace(" ", "!! ") for t in good]
-    examples = spark.createDataFrame([(t, 1) for t in good[:80]] + [(t, 0) for t in bad[:80]],
-                                     "text string, quality int")
-    model = quality.train_quality_classifier(examples)
+    examples = corpus([*good[:80], *bad[:80], None, ""])
+    labels = spark.createDataFrame([(i, int(i < 80)) for i in range(162)] + [(1, None), (2, 7)], "doc_id long, quality int")
+    model = quality.train_quality_classifier(examples, labels)
     found = quality.score_quality(corpus(good[80:] + bad[80:]), model).orderBy("doc_id").collect()
     right = sum((r.score > 0.5) == (i < 40) for i, r in enumerate(found))
     assert right >= 76
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd_rows, model).collect())
-    untaught = quality.train_quality_classifier(examples.where("false"))
+    untaught = quality.train_quality_classifier(examples, labels.where("false"))
     assert {r.score for r in quality.score_quality(odd_rows, untaught).collect()} == {0.5}
 
 
-def test_every_chosen_text_enters_the_dictionary(spark):
+def test_every_chosen_text_enters_the_dictionary(spark, corpus):
     texts = [f"<{i}>" * 150 for i in range(20)]
-    examples = spark.createDataFrame([(t, q) for t in texts for q in (0, 1, 1, 1, 1)], "text string, quality int")
-    model = quality.train_quality_classifier(examples, per_label=20, dictionary_bytes=1000)
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(100)], "doc_id long, quality int")
+    examples = corpus([t for t in texts for _ in range(5)])
+    model = quality.train_quality_classifier(examples, labels, per_label=20, dictionary_bytes=1000)
     for data in (model.good, model.bad):
         assert len(data) <= 1000 and sum(f"<{i}>".encode() in data for i in range(20)) == 10
 
