@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelab.llm.components import stored
-from sitelab.llm.pretokens import Memo, split_words
+from sitelab.llm.pretokens import SPACE, Memo, Pretokens, character_classes, code_points, split_words, word_starts
 from sitelab.llm.texts import keyed, map_batches, table, text_slices
 from sitelab.llm.token_counts import PieceCounter
-from sitelab.llm.token_files import LibraryEncoder
+from sitelab.llm.token_files import byte_alphabet
 
 #: Pairs of ids in one table at most; more pairs make more tables, each with its own pass over the documents.
 TABLE_PAIRS = 1 << 24
 #: Pairs held at once while a task expands groups or merges its counts.
 HELD_PAIRS = 1 << 21
+#: Stretches of text whose ids a worker remembers, and those that it encodes as one text.
+KNOWN, BLOCK = 1_000_000, 1000
 #: Counts per row of a dense vector on its way to the sum.
 CHUNK = 1 << 16
 #: Vectors added by one task of the first level of the sum.
@@ -74,7 +78,7 @@ class PerfectTable:
 
 
 class PieceEncoder(PieceCounter):
-    """The ids of a SentencePiece model, found once per distinct pre-token."""
+    """The ids of a SentencePiece model, found once per distinct stretch of text."""
 
     def __init__(self, model_file: str):
         super().__init__(model_file)
@@ -82,91 +86,122 @@ class PieceEncoder(PieceCounter):
         self.bytes_of = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("▁", " ").encode()
                          for i, n in enumerate(names)]
         self.blank = names.index("▁")
-        self.memo = Memo(self.ids)
 
-    def ids(self, pretokens: list[bytes]) -> list[bytes | None]:
-        """Ids as little-endian unsigned 32-bit integers; ``None`` where they don't stand for the pre-token's bytes."""
-        texts = [p.decode() for p in pretokens]
+    def ids(self, stretches: list[bytes]) -> list[bytes | None]:
+        """Ids as little-endian unsigned 32-bit integers; ``None`` where they don't stand for the stretch's bytes."""
+        texts = [p.decode() for p in stretches]
         bare = [t[0] not in " ▁" for t in texts]  # see PieceCounter for the signs put before a pre-token
         found = self.model.encode(["\n" + t if b else t[1:] for t, b in zip(texts, bare)], num_threads=1)
         found = [ids[2:] if b else ids or [self.blank] for ids, b in zip(found, bare)]
-        return [np.array(ids, "<u4").tobytes() if b"".join(map(self.bytes_of.__getitem__, ids)) == p else None
-                for ids, p in zip(found, pretokens)]
-
-
-class Aligner:
-    """Encodes texts with both tokenizers and cuts their tokens into groups that cover the same bytes."""
-
-    def __init__(self, tokenizer_file: str, model_file: str):
-        self.first, self.second = LibraryEncoder(tokenizer_file), PieceEncoder(model_file)
-        count = self.first.library.get_vocab_size()
-        self.sizes_a = np.array([len(self.first.library.id_to_token(i)) for i in range(count)])  # one sign per byte
-        self.sizes_b = np.array([len(b) for b in self.second.bytes_of])
-        ends = ((b",", b"|"), (b",", b";"))  # within and at the end of a group's ids, of either tokenizer
-        self.words = [b"%d%s" % (i, end) for size, pair in zip((count, len(self.sizes_b)), ends)
-                      for i in range(size) for end in pair]
-
-    def groups(self, texts: list[str]) -> Groups:
-        """The groups of every text; a text whose tokens don't stand for exactly its bytes has none."""
-        texts = [" " + t if t else "" for t in texts]
-        parts = self.second.split(texts)
-        found = self.second.memo.of(parts.distinct)
-        broken = parts.totals(np.array([f is None for f in found], np.int64)) > 0
-        second = parts.joined([f or b"" for f in found])
-        parts = split_words(texts)
-        first = parts.joined(self.first.memo.of(parts.distinct))
-        return Groups(self, *([b"" if b else ids for ids, b in zip(side, broken)] for side in (first, second)))
+        return [array("I", ids).tobytes() if b"".join(map(self.bytes_of.__getitem__, ids)) == p else None
+                for ids, p in zip(found, stretches)]
 
 
 class Groups:
-    """The groups of a slice of texts: ids of both tokenizers in a row, and the group and text of each."""
+    """Tokens of stretches of text, cut into groups that cover the same bytes: the group of each id of both tokenizers."""
 
-    def __init__(self, aligner: Aligner, first: list[bytes], second: list[bytes]):
-        self.aligner = aligner
-        self.n_a, self.n_b = (np.array([len(ids) // 4 for ids in side], np.int64) for side in (first, second))
+    def __init__(self, first: list[bytes], second: list[bytes], sizes: tuple[np.ndarray, np.ndarray]):
+        """``sizes``: the bytes that each id of either tokenizer stands for."""
+        self.n_a, self.n_b = (np.array(list(map(len, side)), np.int64) // 4 for side in (first, second))
         self.a, self.b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in (first, second))
-        ends_a, ends_b = np.cumsum(aligner.sizes_a[self.a]), np.cumsum(aligner.sizes_b[self.b])
+        ends_a, ends_b = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
         ends = ends_a[np.isin(ends_a, ends_b, assume_unique=True, kind="sort")]
         self.group_a, self.group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
-        last = np.cumsum(self.n_a)[self.n_a > 0] - 1  # the last token of every text that has any
-        self.text = np.flatnonzero(self.n_a)[np.searchsorted(ends_a[last], ends)]
+        last = np.cumsum(self.n_a)[self.n_a > 0] - 1  # the last token of every stretch that has any
+        self.stretch = np.flatnonzero(self.n_a)[np.searchsorted(ends_a[last], ends)]
         self.links = np.bincount(self.group_a, minlength=len(ends)) * np.bincount(self.group_b, minlength=len(ends))
 
-    def per_text(self, values: np.ndarray | None = None) -> np.ndarray:
-        """Per text the number of its groups, or the sum of ``values`` over them."""
-        out = np.zeros(len(self.n_a), np.int64)
-        np.add.at(out, self.text, 1 if values is None else values)
-        return out
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per stretch the sum of ``values``, given per group."""
+        return np.bincount(self.stretch, values, len(self.n_a)).astype(np.int64)
 
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Text, pair of ids (as one integer) and number of links; a pair may come again for another group."""
+    def pairs(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Stretch, pair of ids (``a * width + b``) and number of links; a pair may come again for another group."""
         key_a, times_a = np.unique(self.group_a << 20 | self.a, return_counts=True)
         key_b, times_b = np.unique(self.group_b << 20 | self.b, return_counts=True)
-        group, mates = key_a >> 20, np.bincount(key_b >> 20, minlength=len(self.text))
-        first_mate, width = np.cumsum(mates) - mates, len(self.aligner.sizes_b)
-        so_far = np.cumsum(mates[group])
-        start = 0
-        while start < len(key_a):  # long groups of many ids have many pairs
-            base = so_far[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(so_far, base + HELD_PAIRS, "right")))
+        group, mates = key_a >> 20, np.bincount(key_b >> 20, minlength=len(self.stretch))
+        first_mate = np.cumsum(mates) - mates
+        for start, stop in cuts(mates[group]):  # long groups of many ids have many pairs
             own = group[start:stop]
             row = np.repeat(np.arange(stop - start), mates[own])
-            mate = first_mate[own][row] + np.arange(len(row)) - (so_far[start:stop] - mates[own] - base)[row]
+            mate = first_mate[own][row] + np.arange(len(row)) - (np.cumsum(mates[own]) - mates[own])[row]
             ids = (key_a[start:stop][row] & 0xFFFFF) * width + (key_b[mate] & 0xFFFFF)
-            yield self.text[own][row], ids, times_a[start:stop][row] * times_b[mate]
-            start = stop
+            yield self.stretch[own][row], ids, times_a[start:stop][row] * times_b[mate]
 
-    def digests(self) -> list[str]:
-        """Per text a digest of its groups, written as ``a1,a2|b1;a3|b2,b3``; nothing for texts without tokens."""
+    def written(self, words: list[bytes], count_a: int) -> list[bytes]:
+        """Every stretch's groups as ``a1,a2|b1;a3|b2,b3;``, from the signs that stand for each id."""
         ends = [np.append(g[1:] != g[:-1], True)[:len(g)] for g in (self.group_a, self.group_b)]
-        words = np.empty(len(self.a) + len(self.b), np.int64)
-        words[np.arange(len(self.a)) + np.searchsorted(self.group_b, self.group_a)] = 2 * self.a + ends[0]
-        words[np.arange(len(self.b)) + np.searchsorted(self.group_a, self.group_b, "right")] = (
-            2 * (len(self.aligner.sizes_a) + self.b) + ends[1])
-        words, bounds = words.tolist(), np.cumsum(np.append(0, self.n_a + self.n_b)).tolist()
-        word = self.aligner.words.__getitem__
-        return [sha256(b"".join(map(word, words[a:b]))[:-1]).hexdigest() if b > a else ""
-                for a, b in zip(bounds, bounds[1:])]
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        order[np.arange(len(self.a)) + np.searchsorted(self.group_b, self.group_a)] = 2 * self.a + ends[0]
+        order[np.arange(len(self.b)) + np.searchsorted(self.group_a, self.group_b, "right")] = (
+            2 * (count_a + self.b) + ends[1])
+        signs, bounds = list(map(words.__getitem__, order.tolist())), np.cumsum(np.append(0, self.n_a + self.n_b)).tolist()
+        return [b"".join(signs[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+
+class Aligner:
+    """Two tokenizers, and the stretches of text that both encode by themselves.
+
+    A stretch ends where both tokenizers start a new pre-token, mostly with a
+    word, so each distinct stretch of a slice of texts is aligned only once.
+    """
+
+    def __init__(self, tokenizer_file: str, model_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.first, self.second = Tokenizer.from_file(tokenizer_file), PieceEncoder(model_file)
+        self.merge, self.alphabet = self.first.model.tokenize, byte_alphabet()
+        count = self.first.get_vocab_size()
+        # A byte-level vocabulary writes one sign per byte.
+        self.sizes = (np.array([len(self.first.id_to_token(i)) for i in range(count)]),
+                      np.array([len(b) for b in self.second.bytes_of]))
+        self.width = len(self.sizes[1])
+        ends = ((b",", b"|"), (b",", b";"))  # within and at the end of a group's ids, of either tokenizer
+        self.words = [b"%d%s" % (i, end) for size, pair in zip(self.sizes, ends) for i in range(len(size)) for end in pair]
+        self.memo = Memo(self._encode, KNOWN)
+
+    def _encode(self, stretches: list[bytes]) -> list[tuple[bytes, bytes] | None]:
+        """The ids of both tokenizers; ``None`` for stretches that one of them changes."""
+        texts = [s.decode() for s in stretches]
+        parts = split_words(texts)
+        first = parts.joined([array("I", [t.id for t in self.merge(p.decode("latin-1").translate(self.alphabet))]).tobytes()
+                              for p in parts.distinct])
+        return [b if b is None else (a, b) for a, b in zip(first, self._pieces(stretches, texts))]
+
+    def _pieces(self, stretches: list[bytes], texts: list[str]) -> list[bytes | None]:
+        """The ids of the second tokenizer.
+
+        It is many times faster on one text of many stretches, which line feeds
+        keep apart unless U+2581 changes them.
+        """
+        found: list[bytes | None] = []
+        for start in range(0, len(texts), BLOCK):
+            own, line = stretches[start:start + BLOCK], "\n".join(texts[start:start + BLOCK])
+            ids = self.second.model.encode("\n" + line, num_threads=1)[2:]
+            if b"".join(map(self.second.bytes_of.__getitem__, ids)) != line.encode():
+                found += self.second.ids(own)
+                continue
+            ids = np.array(ids, "<u4")
+            stops = np.cumsum([len(s) + 1 for s in own]) - 1  # each but the last is followed by a line feed
+            last = (np.searchsorted(np.cumsum(self.sizes[1][ids]), stops) + 1).tolist()
+            data = ids.tobytes()
+            found += [data[4 * a:4 * b] for a, b in zip([0, *(i + 1 for i in last)], last)]
+        return found
+
+    def align(self, texts: list[str]) -> tuple[Pretokens, np.ndarray, Groups]:
+        """The stretches of every text, whether both tokenizers give it back byte by byte, and the stretches' groups."""
+        texts = [" " + t if t else "" for t in texts]
+        points, first = code_points(texts)
+        starts = word_starts(points, first) & self.second.starts(points, first)
+        # White space is split by what follows it, so a word stays with the white space before it.
+        spaces = character_classes()[points] == SPACE
+        starts[1:] &= ~spaces[:-1] | spaces[1:]
+        starts[first[:-1][np.diff(first) > 0]] = True
+        parts = Pretokens(texts, points, starts, first)
+        found = self.memo.of(parts.distinct)
+        whole = parts.totals(np.array([f is None for f in found], np.int64)) == 0
+        return parts, whole, Groups(*([f[i] if f else b"" for f in found] for i in (0, 1)), self.sizes)
 
 
 @cache
@@ -175,6 +210,12 @@ def aligner(tokenizer_file: str, model_file: str) -> Aligner:
     return Aligner(tokenizer_file, model_file)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting beats the hash table of ``np.unique`` on long arrays."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and the sum of the values of each."""
     distinct, place = np.unique(keys, return_inverse=True)
@@ -188,11 +229,22 @@ def linked_pairs(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.zeros(0, np.int64), np.zeros(0, np.int64))
         for part in text_slices(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            own = np.zeros(0, np.int64)
-            for text, pair, _ in aligner(*files).groups(texts).pairs():
-                own = np.union1d(own, text << 40 | pair)
-            held = summed(np.append(held[0], own & (1 << 40) - 1), np.append(held[1], np.ones(len(own), np.int64)))
+            own = aligner(*files)
+            parts, whole, groups = own.align([t or "" for t in part.column("text").to_pylist()])
+            text = np.repeat(np.arange(part.num_rows), np.diff(parts.bounds))
+            # Which texts hold a stretch: runs of the different (stretch, text) in order.
+            places = distinct((parts.codes.astype(np.int64) << 32 | text)[whole[text]])
+            runs = np.searchsorted(places >> 32, np.arange(len(parts.distinct) + 1))
+            found: list[np.ndarray] = []
+            for stretch, pair, _ in groups.pairs(own.width):
+                for a, b in cuts(np.diff(runs)[stretch]):
+                    times = np.diff(runs)[stretch[a:b]]
+                    row = np.repeat(np.arange(b - a), times)
+                    place = runs[stretch[a:b]][row] + np.arange(len(row)) - (np.cumsum(times) - times)[row]
+                    found.append(distinct((places[place] & 0xFFFFFFFF) << 40 | pair[a:b][row]))
+            found = distinct(np.concatenate(found)) if len(found) > 1 else np.concatenate([*found, places[:0]])
+            found &= (1 << 40) - 1
+            held = summed(np.append(held[0], found), np.append(held[1], np.ones(len(found), np.int64)))
             if len(held[0]) > HELD_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(h) for h in held], ["pair", "documents"])
                 held = (held[0][:0], held[1][:0])
@@ -201,6 +253,16 @@ def linked_pairs(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
     return map_batches(docs.select("text"), run, "pair long, documents long")
 
 
+def cuts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose ``sizes`` add up to about ``HELD_PAIRS``."""
+    so_far, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        base = so_far[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(so_far, base + HELD_PAIRS, "right")))
+        yield start, stop
+        start = stop
+
+
 def count_vector(counts: DataFrame, hashed: PerfectTable) -> np.ndarray:
     """The documents of every pair in ``hashed``, by slot: each task's dense vector, added up in a tree."""
     shared = counts.sparkSession.sparkContext.broadcast(hashed)
@@ -277,21 +339,25 @@ def align_tokenizers(docs: DataFrame, tokenizer_file: str, model_file: str) -> D
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashed, vector = counted[number].value
             for part in text_slices(batches):
-                found = aligner(*files).groups([t or "" for t in part.column("text").to_pylist()])
-                leads, total = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows, np.int64)
-                for text, pair, links in found.pairs():
+                own = aligner(*files)
+                parts, whole, groups = own.align([t or "" for t in part.column("text").to_pylist()])
+                leads, total = np.zeros(len(parts.distinct), np.int64), np.zeros(len(parts.distinct), np.int64)
+                for stretch, pair, links in groups.pairs(own.width):
                     slots = hashed.find(pair)
                     held = slots >= 0
-                    text, links, count = text[held], links[held], vector[slots[held]]
-                    np.add.at(total, text, links * count)
-                    np.add.at(leads, text, links * (count == shared_best.value[pair[held] // width]))
+                    stretch, links, count = stretch[held], links[held], vector[slots[held]]
+                    np.add.at(total, stretch, links * count)
+                    np.add.at(leads, stretch, links * (count == shared_best.value[pair[held] // width]))
+                columns = {"n_a": groups.n_a, "n_b": groups.n_b, "n_groups": groups.sums(np.ones_like(groups.links)),
+                           "n_links": groups.sums(groups.links), "n_best": leads, "count_sum": total}
+                written = parts.joined(groups.written(own.words, len(own.sizes[0]))) if number == 0 else repeat(b"")
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "text_key": part.column("text_key"),
-                    "n_a": found.n_a, "n_b": found.n_b, "n_groups": found.per_text(),
-                    "n_links": found.per_text(found.links), "n_best": leads, "count_sum": total,
-                    "groups_sha256": found.digests() if number == 0 else [""] * part.num_rows})
-        return map_batches(keyed(docs), run, f"doc_id {dict(docs.dtypes)['doc_id']}, text_key long, n_a long, n_b long, "
-                           "n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+                    **{name: parts.totals(values) * whole for name, values in columns.items()},
+                    "groups_sha256": [sha256(w[:-1]).hexdigest() if w and ok else "" for w, ok in zip(written, whole)]})
+
+        numbers = ", ".join(f"{n} long" for n in ("text_key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
+        return map_batches(keyed(docs), run, f"doc_id {dict(docs.dtypes)['doc_id']}, {numbers}, groups_sha256 string")
 
     rows = look_up(0)
     for number in range(1, tables):

@@ -89,8 +89,13 @@ def split_words(texts: list[str]) -> Pretokens:
     ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
     """
     points, first = code_points(texts)
+    return Pretokens(texts, points, word_starts(points, first), first)
+
+
+def word_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether a pre-token of :func:`split_words` starts at each code point; ``first`` is where the texts start."""
     if not len(points):
-        return Pretokens(texts, points, np.zeros(0, bool), first)
+        return np.zeros(0, bool)
     kinds = character_classes()[points]
     opens = np.zeros(len(points) + 1, bool)
     opens[first] = True
@@ -116,7 +121,7 @@ def split_words(texts: list[str]) -> Pretokens:
         starts[found + 1] = False
         end = found + 1 + len(ending)
         starts[end[end < len(points)]] = True
-    return Pretokens(texts, points, starts, first)
+    return starts
 
 
 class Memo:

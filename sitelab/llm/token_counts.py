@@ -56,6 +56,10 @@ class PieceCounter:
 
     def split(self, texts: list[str]) -> Pretokens:
         points, first = code_points(texts)
+        return Pretokens(texts, points, self.starts(points, first), first)
+
+    def starts(self, points: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Whether a pre-token starts at each code point; ``first`` is where the texts start."""
         starts = np.zeros(len(points) + 1, bool)
         starts[first] = True
         starts = starts[:-1]
@@ -63,7 +67,7 @@ class PieceCounter:
         plain = np.minimum(np.where(blank, 128, points), 128)
         inside = self.inside[points] | blank
         starts[1:] |= (blank[1:] & ~blank[:-1]) | ~(inside[1:] & inside[:-1]) | ~self.pairs[plain[:-1], plain[1:]]
-        return Pretokens(texts, points, starts, first)
+        return starts
 
     def counts(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""
