@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelab.llm.texts import map_batches, map_texts, table, text_slices
+from sitelab.llm.texts import as_before, map_batches, map_texts, table, text_slices, with_others
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -165,10 +165,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Without any label there is no language to learn: every text with letters
     stays and ``lang`` remains null.
     """
-    model = train_language_model(docs)
-    others = tuple(c for c in docs.columns if c != "doc_id")
+    model, rows = train_language_model(docs), with_others(docs)
     if not model.languages:
-        return map_texts(docs, _lettered, "lettered boolean", others).where("lettered").select(docs.columns)
-    found = identify_languages(docs, model, keep=others)
-    found = found.where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+        return as_before(map_texts(rows, _lettered, "lettered boolean", ("text", "others")).where("lettered"), docs.columns)
+    found = identify_languages(rows, model, keep=("text", "others")).where(F.col("lang_pred") != UNDETERMINED)
+    place = [c for c in docs.columns if c not in ("doc_id", "text")].index("lang")
+    return as_before(found, docs.columns, lang=f"coalesce(others.c{place}, lang_pred)")

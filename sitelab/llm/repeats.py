@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 
 from sitelab.llm.components import stored
 from sitelab.llm.suffixes import common_prefixes, suffix_array
-from sitelab.llm.texts import keyed, map_batches, table, text_key, text_slices, whole_groups
+from sitelab.llm.texts import (as_before, keyed, map_batches, table, text_key, text_slices, whole_groups,
+                               with_others)
 
 #: Bytes of the strings whose hashes lead a window.
 GRAM = 32
 #: Windows in a segment at most.
 LONGEST = 512
-#: Segments per suffix array; those of one leader stay together.
-SHARD_SEGMENTS = 16_000
-#: Leaders with more different segments than this are compared window by window instead.
-CROWD = 50_000
+#: Bytes of segments per suffix array, which takes about 75 times as much memory; those of one leader stay together.
+SHARD_BYTES = 2 << 20
+#: Leaders with more bytes of different segments than this are compared window by window instead.
+CROWD = SHARD_BYTES
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -93,7 +94,7 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
 def _segment_rows(length: int):
     """Rows of segments for batches of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=SHARD_BYTES // 2):
             texts = pc.fill_null(part.column("text").cast(pa.binary()), b"")
             text = b"".join(texts.to_pylist())
             sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -135,7 +136,8 @@ def _of_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
 def _repeats_in_shards(length: int):
     """For sorted segments: the runs of windows that occur elsewhere in their shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_groups(batches, ("leader",), SHARD_SEGMENTS):
+        small = text_slices(batches, "bytes", SHARD_BYTES // 4)
+        for shard in whole_groups(small, ("leader",), SHARD_BYTES, lambda batch: batch.nbytes):
             texts = shard.column("bytes").to_pylist()
             data = np.frombuffer(b"".join(texts), np.uint8)
             starts = np.cumsum([0, *map(len, texts)])
@@ -212,19 +214,20 @@ def repeated_spans(docs: DataFrame, length: int = 200, crowd: int = CROWD) -> Da
     kinds = parts.groupBy("leader", "digest").agg(F.count("*").alias("places"), F.min(place).alias("place"),
                                                    F.max("inner").alias("inner"))
     leaders = kinds.groupBy("leader").agg(F.count("*").alias("versions"), F.sum("places").alias("all_places"),
-                                          F.max("inner").alias("any_inner"))
-    leaders = leaders.where("all_places > 1 or any_inner").select("leader", "versions")
+                                          F.max("inner").alias("any_inner"),
+                                          F.sum(F.col("place.windows") + (length - 1)).alias("size"))
+    leaders = leaders.where("all_places > 1 or any_inner").select("leader", "versions", "size")
     kinds = stored(kinds.join(leaders, "leader"), "repeated_segments")
 
     # Equal segments repeat as a whole; of different ones with one leader, windows are compared.
     whole = kinds.where("places > 1").select("leader", "digest", F.lit(0).alias("from"),
                                              F.col("place.windows").alias("to"))
-    mixed = kinds.where("versions > 1 or (inner and places = 1)").select("leader", "digest", "place.*", "versions")
-    crowded = _segment_bytes(docs, mixed.where(F.col("versions") > crowd), length)
-    mixed = _segment_bytes(docs, mixed.where(F.col("versions") <= crowd), length)
+    mixed = kinds.where("versions > 1 or (inner and places = 1)").select("leader", "digest", "place.*", "size")
+    crowded = _segment_bytes(docs, mixed.where(F.col("size") > crowd), length)
+    mixed = _segment_bytes(docs, mixed.where(F.col("size") <= crowd), length)
     shards = mixed.repartition("leader").sortWithinPartitions("leader")
     found = map_batches(shards, _repeats_in_shards(length), "leader long, digest long, `from` int, `to` int")
-    if kinds.where(F.col("versions") > crowd).limit(1).count():
+    if kinds.where(F.col("size") > crowd).limit(1).count():
         found = found.union(_repeats_by_window(crowded, length))
     found = stored(whole.union(found), "repeated_windows")
 
@@ -279,9 +282,13 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without their repeated passages; characters cut in half go too."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    """The documents without their repeated passages; characters cut in half go too.
+
+    Documents of repeated passages alone, with nothing but white space
+    between, go as a whole.
+    """
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("n_removed") == 0, whole).otherwise(F.regexp_replace(whole, "\uFFFD", ""))
-    rows = remove_repeats(docs, keep=others).withColumn("text", text)
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = remove_repeats(with_others(docs), keep=("others",)).withColumn("text", text)
+    rows = rows.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return as_before(rows, docs.columns, n_chars="cast(length(text) as long)")

@@ -37,13 +37,14 @@ def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Itera
     return rows.mapInArrow(run, schema)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows that hold about ``SLICE_BYTES`` of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+                most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows that hold about ``most`` bytes of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for row, size in enumerate(sizes):
-            if held and held + size > SLICE_BYTES:
+            if held and held + size > most:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
             held += size
@@ -51,15 +52,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...], rows: int) -> Iterator[pa.Table]:
-    """Tables of at least ``rows`` rows (the last may be shorter) that never part rows of equal ``keys``.
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...], least: int,
+                 measure: Callable[[pa.RecordBatch], int] = len) -> Iterator[pa.Table]:
+    """Tables of at least ``least`` rows (the last may be shorter) that never part rows of equal ``keys``.
 
-    The batches must be sorted so that equal keys stand together.
+    The batches must be sorted so that equal keys stand together.  Another
+    ``measure`` of a batch, such as its bytes, can take the place of its rows.
     """
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(b.num_rows for b in held) < rows:
+        if sum(map(measure, held)) < least:
             continue
         ready = pa.Table.from_batches(held)
         last = [ready.column(k)[-1].as_py() for k in keys]
@@ -94,6 +97,19 @@ def map_texts(docs: DataFrame, work: Callable[[list[str], pa.RecordBatch], dict]
     return map_batches(kept, run, full)
 
 
+def with_others(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and one column ``others`` of all the others, whose names then can't meet working columns."""
+    names = [c for c in docs.columns if c not in ("doc_id", "text")]
+    fields = [F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(names)]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *fields).alias("others"))
+
+
+def as_before(rows: DataFrame, columns: list[str], **new: str) -> DataFrame:
+    """Undo :func:`with_others`; ``new`` maps some of the former ``columns`` to expressions that replace them."""
+    places = {name: f"others.c{i}" for i, name in enumerate(c for c in columns if c not in ("doc_id", "text"))}
+    return rows.select(*(F.expr(new.get(c) or places.get(c, c)).alias(c) for c in columns))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and :func:`text_key`, so that rows repeating an id with other text stay apart."""
     return docs.select("doc_id", "text", text_key().alias("text_key"))
