@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelab.operators.lookups import MAX_BROADCAST_ROWS
+
 RESULT_KEY = ("facility_id", "test_id", "cas_rn")
 
 
@@ -45,6 +47,11 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...] = RESULT_KEY,
     """
     if key[:2] == ("facility_id", "test_id"):
         df = df.repartition("facility_id", "test_id")
+    return _newest(df, key, order, tie_breakers)
+
+
+def _newest(df: DataFrame, key: tuple[str, ...], order: tuple[str, ...] = ("load_date", "ebatch"),
+            tie_breakers: tuple[str, ...] = ()) -> DataFrame:
     return df.withColumn("_rn", recency(key, order, tie_breakers)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -53,6 +60,21 @@ def current_results(results: DataFrame) -> DataFrame:
     return latest_per_key(results)
 
 
+def current_results_of(results: DataFrame, tests: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The current results of ``tests`` (``facility_id``, ``test_id``) alone.
+
+    The test is part of a result's key, so the results of other tests go
+    before the latest load is picked.  Up to ``max_rows`` tests are broadcast,
+    and only their results are shuffled; more tests meet the results in the
+    partitioning that the pick needs anyway.
+    """
+    keys = tests.select("facility_id", "test_id")
+    if keys.limit(max_rows + 1).count() <= max_rows:
+        return latest_per_key(results.join(F.broadcast(keys), ["facility_id", "test_id"], "left_semi"))
+    dealt = results.repartition("facility_id", "test_id")
+    return _newest(dealt.join(keys, ["facility_id", "test_id"], "left_semi"), RESULT_KEY)
+
+
 def result_versions(results: DataFrame) -> DataFrame:
     """Every delivered version of a result with the version that replaced it.
 

@@ -12,7 +12,7 @@ from sitelab.functions.codes import code_set
 from sitelab.functions.dates import us_date, year_range
 from sitelab.functions.labels import reporting_qualifier
 from sitelab.functions.numbers import group_thousands, round_to_figures, significant_figures
-from sitelab.operators.current import current_results
+from sitelab.operators.current import current_results, current_results_of
 from sitelab.operators.lookups import reference_lookup, small_lookup
 from sitelab.operators.pairing import family_code, pair_primary_duplicate, uncertainty_columns
 from sitelab.operators.results import (
@@ -93,7 +93,7 @@ def qualifier_summary(data: SiteData, facility_id: int, compound_groups: Mapping
     scoped = _scoped_sample_tests(data, facility_id, task_codes, sdgs, sample_types).select(
         "facility_id", "test_id", "sys_sample_code", "lab_sample_id", "sample_date", "matrix_code",
         "analytic_method", "fraction")
-    results = current_results(data.table("lab_result", facility_id)).where(F.col("result_type_code") == "TRG")
+    results = current_results_of(data.table("lab_result", facility_id), scoped).where(F.col("result_type_code") == "TRG")
     analytes = reference_lookup(data, "analyte_ref", data.table("analyte_ref").select("cas_rn", "chemical_name"))
     pairs = sum(len(list(g)) for g in compound_groups.values())
     groups = small_lookup(compound_group_table(data.spark, compound_groups), bound=pairs)
@@ -150,8 +150,8 @@ def rad_results(data: SiteData, facility_id: int | None, analyte_groups=None, ca
     analytes = reference_lookup(data, "analyte_ref", analytes.select("cas_rn", "chemical_name"))
     # The analyte is part of a result's key, so other analytes can go before the latest load is picked.
     delivered = data.table("lab_result", facility_id).join(analytes.select("cas_rn"), "cas_rn", "left_semi")
-    results = current_results(delivered)
     scoped_tests = tests.join(samples.drop("ebatch"), ["facility_id", "sample_id"])
+    results = current_results_of(delivered, scoped_tests)
     joined = (
         results.join(analytes, "cas_rn")
         .join(scoped_tests, ["facility_id", "test_id"])

@@ -20,7 +20,7 @@ from sitelab.functions.dates import in_window, year_range
 from sitelab.functions.labels import reporting_qualifier, template_label
 from sitelab.functions.numbers import text_to_number
 from sitelab.operators.coordinates import attach_coordinates
-from sitelab.operators.current import current_results
+from sitelab.operators.current import current_results, current_results_of
 from sitelab.operators.lookups import reference_lookup, small_lookup
 from sitelab.operators.results import GENERIC_FACTORS, LIMIT_COLUMNS, limit_type_code, unit_factor
 from sitelab.operators.scopes import depth_filter, fraction_key, in_groups_or_codes
@@ -92,13 +92,14 @@ def scoped_samples(data: SiteData, facility_id: int | None, *, sample_types=None
 
 
 def reportable_results(data: SiteData, facility_id: int | None, limit_type: str | None = "RL",
-                       target_unit: str | None = None, *, analyte_groups=None, cas_rns=None, chemical_names=None,
+                       target_unit: str | Column | None = None, *, analyte_groups=None, cas_rns=None, chemical_names=None,
                        fractions=None, sdgs=None, factors: Iterable[tuple] = GENERIC_FACTORS, **scope) -> DataFrame:
     """Current target (``TRG``) results with report value, unit and qualifier.
 
     ``scope`` holds the restrictions of ``scoped_samples``.  Among
     ``fractions``, ``T`` stands for everything not dissolved (``D``), NULL
     included.  Every list is a set of codes and ``None`` restricts nothing.
+    ``target_unit`` can be a column, such as the analyte's ``default_unit``.
     """
     samples = scoped_samples(data, facility_id, **scope)
     analytes = data.table("analyte_ref")
@@ -114,7 +115,7 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
             cond = cond | F.lower(F.trim(F.col("chemical_name"))).isin(names)
         analytes = analytes.where(cond)
     analytes = reference_lookup(data, "analyte_ref", analytes.select(
-        "cas_rn", "chemical_name", "analyte_group", "action_level", "action_level_unit"))
+        "cas_rn", "chemical_name", "analyte_group", "default_unit", "action_level", "action_level_unit"))
 
     tests = data.table("lab_test", facility_id)
     wanted, in_sdgs = code_set(fractions), _in("lab_sdg", sdgs)
@@ -122,22 +123,24 @@ def reportable_results(data: SiteData, facility_id: int | None, limit_type: str
         tests = tests.where(F.coalesce(F.col("fraction").isin(wanted), F.lit(False)) | fraction_key().isin(wanted))
     if in_sdgs is not None:
         tests = tests.where(in_sdgs)
-    tests = tests.select("facility_id", "test_id", "sample_id", "analytic_method", "fraction")
-    # The analyte is part of a result's key, so other analytes can go before the latest load is picked.
-    delivered = data.table("lab_result", facility_id).join(analytes.select("cas_rn"), "cas_rn", "left_semi")
-    results = current_results(delivered).where(F.col("result_type_code") == "TRG")
+    tests = tests.select("facility_id", "test_id", "sample_id", "analytic_method", "fraction", "lab_sdg", "analysis_date")
     # Tests meet their (scoped) samples first; the results then join that on (site, test), the
     # partitioning they already have, so the largest table is not shuffled a second time.
     scoped_tests = tests.join(samples.select(
-        "facility_id", "sample_id", "sys_loc_code", "sys_sample_code", "sample_type_code", "sample_date",
-        "matrix_code", "task_code"), ["facility_id", "sample_id"])
+        "facility_id", "sample_id", "sys_loc_code", "sys_sample_code", "sample_name", "parent_sample_code",
+        "sample_type_code", "sample_date", "matrix_code", "task_code"), ["facility_id", "sample_id"])
+    # The analyte is part of a result's key, so other analytes can go before the latest load is picked.
+    delivered = data.table("lab_result", facility_id).join(analytes.select("cas_rn"), "cas_rn", "left_semi")
+    narrow = wanted is not None or in_sdgs is not None or any(value is not None for value in scope.values())
+    current = current_results_of(delivered, scoped_tests) if narrow else current_results(delivered)
+    results = current.where(F.col("result_type_code") == "TRG")
     joined = results.join(analytes, "cas_rn").join(scoped_tests, ["facility_id", "test_id"])
     raw = report_raw_value(limit_type)
     if target_unit is None:
         value, unit = raw, F.col("result_unit")
     else:
-        value = raw * unit_factor(F.col("result_unit"), F.lit(target_unit), F.col("cas_rn"), factors)
-        unit = F.lit(target_unit)
+        unit = F.lit(target_unit)  # a column stays as it is
+        value = raw * unit_factor(F.col("result_unit"), unit, F.col("cas_rn"), factors)
     return joined.select(
         *[c for c in joined.columns],
         raw.alias("raw_value"), value.alias("report_value"), unit.alias("report_unit"),
@@ -214,11 +217,15 @@ def waste_screening(rows: DataFrame, level_sets: Mapping[str, float], template:
                           "level_set", "level", "ratio", "exceeds", "label", *placed)
 
 
+def against_action_levels(rows: DataFrame, factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
+    """``rows`` with the analyte's action level in the result's unit (``level``), ``ratio`` and ``exceeds``."""
+    factor = unit_factor(F.col("action_level_unit"), F.col("report_unit"), F.col("cas_rn"), factors)
+    return _level_flags(rows, F.col("action_level") * factor)
+
+
 def action_level_exceedance(rows: DataFrame, factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
     """Each result against its analyte's action level converted to the result's unit."""
-    factor = unit_factor(F.col("action_level_unit"), F.col("report_unit"), F.col("cas_rn"), factors)
-    flagged = _level_flags(rows, F.col("action_level") * factor)
-    return flagged.select("test_id", "cas_rn", "report_value", "report_unit", "level", "ratio", "exceeds")
+    return against_action_levels(rows, factors).select("test_id", "cas_rn", "report_value", "report_unit", "level", "ratio", "exceeds")
 
 
 def exceedance_summary(rows: DataFrame, factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
@@ -230,8 +237,7 @@ def exceedance_summary(rows: DataFrame, factors: Iterable[tuple] = GENERIC_FACTO
     is ``EXCEEDS`` when any detect exceeds, ``BELOW`` when there are detects
     but none exceeds, ``NOT DETECTED`` otherwise.
     """
-    factor = unit_factor(F.col("action_level_unit"), F.col("report_unit"), F.col("cas_rn"), factors)
-    flagged = _level_flags(rows, F.col("action_level") * factor)
+    flagged = against_action_levels(rows, factors)
     detect = F.col("detect_flag") == "Y"
     latest = F.struct("sample_date", "test_id")
     out = flagged.groupBy("facility_id", "sys_loc_code", "cas_rn").agg(

@@ -77,6 +77,11 @@ SCHEMAS: dict[str, StructType] = {
         ("cas_rn", S), ("chemical_name", S), ("analyte_group", S), ("analytic_method", S),
         ("default_unit", S), ("report_order", I), ("action_level", D), ("action_level_unit", S),
     ),
+    "holding_time": _schema(("analytic_method", S), ("cas_rn", S), ("holding_days", I)),
+    "action_level": _schema(("action_level_code", S), ("cas_rn", S), ("action_level", D), ("action_level_unit", S)),
+    "custody_entry": _schema(
+        ("facility_id", I), ("entry_id", L), ("sys_loc_code", S), ("collected", T), ("matrix_code", S), ("bottles", I),
+    ),
 }
 
 # Code columns compared case-blind and without trailing blanks, per table.
@@ -98,6 +103,9 @@ CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "vertical_elevation": ("sys_loc_code", "elev_reference_type_code"),
     "sample_reading": ("param_code",),
     "analyte_ref": ("cas_rn", "analyte_group", "analytic_method"),
+    "holding_time": ("analytic_method", "cas_rn"),
+    "action_level": ("action_level_code", "cas_rn"),
+    "custody_entry": ("sys_loc_code", "matrix_code"),
 }
 
 # Columns holding lists of codes; each element is normalised.
