@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sitelab import session
 from sitelab.functions import dates, labels, numbers
 from sitelab.operators import coordinates, current, families, lookups, readings, results, scopes
-from sitelab.plans import checks, field, laboratory, locations, monitoring, overview, quality, reporting
+from sitelab.plans import (checks, field, laboratory, locations, monitoring, overview, proximity, quality, reporting,
+                           statistics)
 from sitelab.sources import loaders, sinks
 from sitelab.sources.tables import SiteData
 from sitelab.streaming import current_results as result_stream
@@ -495,6 +496,59 @@ def lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.lab_turnaround(SiteData(spark, data_dir), 30)
 
 
+# Statistics over the primary results of every site.
+
+def _all_sites(spark, data_dir, **scope):
+    data = SiteData(spark, data_dir)
+    return data, reporting.reportable_results(data, None, "RL", None, **scope)
+
+
+def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean concentration and its 95% upper limit per site area, medium and analyte, non-detects censored."""
+    data, rows = _all_sites(spark, data_dir)
+    return statistics.exposure_concentration(rows, data.table("sampling_location"))
+
+
+def background_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether concentrations are higher than at each site's background locations."""
+    data, rows = _all_sites(spark, data_dir)
+    return statistics.background_comparison(rows, data.table("sampling_location"))
+
+
+def result_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results far from those of the three years before at the same location."""
+    return statistics.result_outliers(_all_sites(spark, data_dir)[1])
+
+
+def exceedance_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a location stayed above an analyte's action level."""
+    return statistics.exceedance_periods(_all_sites(spark, data_dir)[1])
+
+
+# What lies close together.
+
+def near_coords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a site's locations within 25 feet of each other."""
+    return proximity.near_coords(SiteData(spark, data_dir))
+
+
+def location_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations one typing error away from unknown codes on custody forms."""
+    return proximity.location_suggestions(SiteData(spark, data_dir))
+
+
+def flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction and gradient of groundwater flow per site and quarter."""
+    return proximity.flow_direction(SiteData(spark, data_dir))
+
+
+def plume_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration surface per site and analyte on a grid of 250 feet."""
+    data = SiteData(spark, data_dir)
+    rows = reporting.reportable_results(data, None, "RL", F.col("default_unit"), sample_types=["N"], matrix_codes=["WG"])
+    return proximity.plume_map(data, rows)
+
+
 # Overviews.
 
 def site_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ def _norm(v):
     return v
 
 
+def _same(a, b):
+    """Whether two rows are equal but for the last of twelve digits."""
+    return all(math.isclose(x, y, rel_tol=2e-11) if isinstance(x, float) and isinstance(y, float) else x == y
+               for x, y in zip(a, b, strict=True))
+
+
 @pytest.fixture(scope="module")
 def odd_dir(data_root):
     return str(data_root / "odd")
@@ -52,4 +58,7 @@ def test_job_matches_reference_sql(spark, duck, odd_dir, name):
     assert [f.name for f in df.schema.fields] == rel.columns
     got = collections.Counter(tuple(_norm(v) for v in row) for row in df.collect())
     want = collections.Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
+    extra, missing = (sorted((a - b).elements(), key=str) for a, b in ((got, want), (want, got)))
+    if len(extra) == len(missing) and all(map(_same, extra, missing)):
+        return  # numbers on either side of a rounding step
     assert got == want, f"{name}: only in job {list((got - want).elements())[:3]}, only in SQL {list((want - got).elements())[:3]}"
