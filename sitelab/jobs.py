@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from sitelab import session
 from sitelab.functions import dates, labels, numbers
+from sitelab.functions.codes import norm
 from sitelab.operators import coordinates, current, families, lookups, readings, results, scopes
-from sitelab.plans import (checks, field, laboratory, locations, monitoring, overview, proximity, quality, reporting,
-                           statistics)
+from sitelab.plans import (checks, deliveries, field, laboratory, locations, monitoring, overview, proximity, quality,
+                           reporting, statistics)
 from sitelab.sources import loaders, sinks
 from sitelab.sources.tables import SiteData
 from sitelab.streaming import current_results as result_stream
@@ -496,6 +497,28 @@ def lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.lab_turnaround(SiteData(spark, data_dir), 30)
 
 
+def monitoring_data_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab results and field readings of the plume and perimeter wells of every site."""
+    return field.monitoring_data_table(SiteData(spark, data_dir))
+
+
+def proposed_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A qualifier for every primary result from holding times, blanks and field duplicates."""
+    return quality.proposed_qualifiers(_all_sites(spark, data_dir)[1])
+
+
+def data_usability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the lab data of each sampling event and method are complete enough to use."""
+    data, rows = _all_sites(spark, data_dir, sample_types=["N", "FD"])
+    return quality.data_usability_summary(rows, data.table("holding_time"))
+
+
+def waste_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch of waste and excavated soil as hazardous, to be leach-tested or clear."""
+    data, rows = _all_sites(spark, data_dir, sample_types=["N"], matrix_codes=["SL", "SO"])
+    return reporting.waste_classification(rows, data.table("action_level"))
+
+
 # Statistics over the primary results of every site.
 
 def _all_sites(spark, data_dir, **scope):
@@ -576,6 +599,30 @@ def analyte_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.analyte_quantiles(SiteData(spark, data_dir))
 
 
+# Deliveries and releases.
+
+def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write usable and quarantined results apart and list the quarantined ones with reasons."""
+    _, quarantined = deliveries.quarantine_deliveries(SiteData(spark, data_dir))
+    return quarantined.select("facility_id", "test_id", norm("cas_rn").alias("cas_rn"), "ebatch", "load_date", "reasons")
+
+
+def table_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loads since 2021 changed in the released results."""
+    delivered = SiteData(spark, data_dir).table("lab_result")
+    earlier = delivered.where(F.col("load_date") < F.lit("2021-01-01 00:00:00").cast("timestamp_ntz"))
+    old, new = (deliveries.write_release(current.current_results(rows), name)
+                for rows, name in ((earlier, "before_2021"), (delivered, "latest")))
+    return deliveries.release_differences(old, new)
+
+
+def stored_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise every load and answer percentiles as of the end of each year from the summaries."""
+    path = session.fresh_path(session.output_root(spark), "load_summaries")
+    deliveries.summarise_loads(SiteData(spark, data_dir).table("lab_result"), path)
+    return deliveries.stored_quantiles(spark.read.parquet(path))
+
+
 # Loads, sinks and the stream.
 
 def _out(spark):

@@ -61,6 +61,15 @@ def value_text(limit_type: str | None = "RL") -> Column:
     return F.when(F.col("detect_flag") == "Y", F.col("result_text")).otherwise(limit)
 
 
+def number_text(limit_type: str | None = "RL") -> Column:
+    """The text whose number is reported: as ``value_text``, but a non-detect's limit only if it is a plain number."""
+    code = limit_type_code(limit_type)
+    limit = F.col(LIMIT_COLUMNS[code])
+    if code != "PQL":
+        limit = F.when(text_to_number(LIMIT_COLUMNS[code]).isNotNull(), limit).otherwise(F.col("result_text"))
+    return F.when(F.col("detect_flag") == "Y", F.col("result_text")).otherwise(limit)
+
+
 def unit_key(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.trim(c))

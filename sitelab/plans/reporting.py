@@ -228,6 +228,51 @@ def action_level_exceedance(rows: DataFrame, factors: Iterable[tuple] = GENERIC_
     return against_action_levels(rows, factors).select("test_id", "cas_rn", "report_value", "report_unit", "level", "ratio", "exceeds")
 
 
+# The action level set that makes waste hazardous, and those from which a leachate could reach its limit.
+TOTAL_SET, LEACH_SETS = "TTLC", {"test_stlc": "10XSTLC", "test_tclp": "20XTCLP"}
+
+
+def waste_classification(rows: DataFrame, action_levels: DataFrame, factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
+    """Classify every batch of waste and excavated soil (location and task) for disposal.
+
+    A batch is ``HAZARDOUS`` if a detect exceeds a total-content limit, else a
+    ``LEACH TEST`` if one exceeds a content from which the leachate could reach
+    its limit, else ``CLEAR``, or ``UNKNOWN`` if no result could be compared.
+    The deciding analytes are listed by name.
+
+    The level sets are gathered per analyte, so every result meets one small
+    row and is not repeated per set.
+    """
+    sets = [TOTAL_SET, *LEACH_SETS.values()]
+    levels = action_levels.where(F.col("action_level_code").isin(sets)).groupBy("cas_rn").agg(
+        F.collect_list(F.struct("action_level_code", F.col("action_level").alias("limit"),
+                                F.col("action_level_unit").alias("limit_unit"))).alias("limits"))
+    batch = ["facility_id", "sys_loc_code", "task_code"]
+    waste = rows.where((F.col("sample_type_code") == "N") & F.col("matrix_code").isin("SL", "SO"))
+    waste = waste.join(small_lookup(levels), "cas_rn", "left")
+
+    def comparable(level: Column) -> Column:
+        value = F.col("report_value") * unit_factor(F.col("report_unit"), level["limit_unit"], F.col("cas_rn"), factors)
+        return F.struct(level["action_level_code"].alias("set"), (value > level["limit"]).alias("over"))
+
+    compared = F.filter(F.transform("limits", comparable), lambda x: x["over"].isNotNull())
+    waste = waste.withColumn("compared", compared)
+
+    def exceeding(name: str) -> Column:
+        over = F.exists("compared", lambda x: (x["set"] == name) & x["over"]) & (F.col("detect_flag") == "Y")
+        return F.array_sort(F.collect_set(F.when(over, F.col("chemical_name"))))  # at most one entry per analyte
+
+    out = waste.groupBy(*batch).agg(
+        F.count_distinct("sys_sample_code").alias("samples"), exceeding(TOTAL_SET).alias("over_total"),
+        *[exceeding(name).alias(column) for column, name in LEACH_SETS.items()],
+        F.max(F.coalesce(F.size("compared") > 0, F.lit(False))).alias("known"))
+    leach = F.lit(False)
+    for column in LEACH_SETS:
+        leach = leach | (F.size(column) > 0)
+    return out.withColumn("waste_class", F.when(F.size("over_total") > 0, "HAZARDOUS").when(leach, "LEACH TEST")
+                          .when(~F.col("known"), "UNKNOWN").otherwise("CLEAR")).drop("known")
+
+
 def exceedance_summary(rows: DataFrame, factors: Iterable[tuple] = GENERIC_FACTORS) -> DataFrame:
     """Per site, location and analyte: results, detects, exceedances of the action level, the largest
     ratio to it among detects, and the latest result (by sample date, then test).
