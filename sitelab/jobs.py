@@ -9,6 +9,8 @@ the functions in ``sitelab.plans`` take any parameters.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from sitelab.plans import (checks, deliveries, field, laboratory, locations, mon
                            reporting, statistics)
 from sitelab.sources import loaders, sinks
 from sitelab.sources.tables import SiteData
-from sitelab.streaming import current_results as result_stream
+from sitelab.streaming import alerts, best_rows
+from sitelab.streaming import current_results as current_stream
 
 SITE = 14
 
@@ -625,46 +628,57 @@ def stored_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loads, sinks and the stream.
 
-def _out(spark):
-    return session.fresh_path(session.output_root(spark), "loads")
+def _load(load, spark, data_dir, name):
+    """Run a load whose table replaces what an earlier load of the same folder left under ``name``."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return load(spark, data_dir, session.fresh_path(session.output_root(spark), "loads"), view=f"{name}_{folder}")
 
 
 def load_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the location table normalised and partitioned by site; return the written table."""
-    return loaders.load_locations(spark, data_dir, _out(spark))
+    return _load(loaders.load_locations, spark, data_dir, "locations")
 
 
 def load_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered coordinate row normalised and partitioned by site."""
-    return loaders.load_coordinates(spark, data_dir, _out(spark))
+    return _load(loaders.load_coordinates, spark, data_dir, "coordinates")
 
 
 def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sample table normalised and partitioned by site."""
-    return loaders.load_samples(spark, data_dir, _out(spark))
+    return _load(loaders.load_samples, spark, data_dir, "samples")
 
 
 def load_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the test table and the de-duplicated test-batch table; return the tests."""
-    return loaders.load_tests(spark, data_dir, _out(spark))
+    return _load(loaders.load_tests, spark, data_dir, "tests")
 
 
 def load_field_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load location and sample readings with normalised codes and markers; return the location readings."""
-    return loaders.load_field_readings(spark, data_dir, _out(spark))
+    return _load(loaders.load_field_readings, spark, data_dir, "readings")
 
 
 def ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered results into the current result table, the latest delivery winning."""
-    return loaders.ingest_results(spark, data_dir, _out(spark))
+    return _load(loaders.ingest_results, spark, data_dir, "current_results")
+
+
+def _deliveries(data_dir):
+    # The glob matches the result table whether it is one Parquet file or a folder of part files.
+    return f"{data_dir.rstrip('/')}/lab_result.parquet*"
 
 
 def current_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the result deliveries of ``data_dir`` into the current table."""
-    # The glob matches the result table whether it is one Parquet file or a folder of part files.
-    source = f"{data_dir.rstrip('/')}/lab_result.parquet*"
-    state = result_stream.new_state_dir(spark)
-    return result_stream.run_current_results_stream(spark, source, state, file_glob="*.parquet")
+    state = best_rows.new_state_dir(spark, "current_results_stream")
+    return current_stream.run_current_results_stream(spark, _deliveries(data_dir), state)
+
+
+def exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the result deliveries and alert once per location and analyte above its action level."""
+    state = best_rows.new_state_dir(spark, "exceedance_alerts")
+    return alerts.run_exceedance_alerts(SiteData(spark, data_dir), _deliveries(data_dir), state)
 
 
 def facility_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

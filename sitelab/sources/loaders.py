@@ -49,17 +49,23 @@ def load_samples(spark: SparkSession, data_dir: str, out_root: str, view: str |
     return load_table(spark, data_dir, "field_sample", out_root, view=view)
 
 
-def load_tests(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Write the test table and the test-batch table without exact repeats; return the tests."""
+def load_tests(spark: SparkSession, data_dir: str, out_root: str, view: str | None = None) -> DataFrame:
+    """Write the test table and the test-batch table without exact repeats; return the tests.
+
+    With ``view``, the batches replace the view of that name with ``_batches``.
+    """
     batches = normalise(read_raw(spark, data_dir, "test_batch_link"), "test_batch_link").distinct()
-    write_table(batches, _target(out_root, "test_batch_link"))
-    return load_table(spark, data_dir, "lab_test", out_root)
+    write_table(batches, _target(out_root, "test_batch_link"), view=view and f"{view}_batches")
+    return load_table(spark, data_dir, "lab_test", out_root, view=view)
 
 
-def load_field_readings(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Write location and sample readings (all rows kept); return the location readings."""
-    load_table(spark, data_dir, "sample_reading", out_root)
-    return load_table(spark, data_dir, "location_reading", out_root, markers=True)
+def load_field_readings(spark: SparkSession, data_dir: str, out_root: str, view: str | None = None) -> DataFrame:
+    """Write location and sample readings (all rows kept); return the location readings.
+
+    With ``view``, the sample readings replace the view of that name with ``_of_samples``.
+    """
+    load_table(spark, data_dir, "sample_reading", out_root, view=view and f"{view}_of_samples")
+    return load_table(spark, data_dir, "location_reading", out_root, markers=True, view=view)
 
 
 def load_database(spark: SparkSession, data_dir: str, out_root: str) -> str:

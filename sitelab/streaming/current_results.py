@@ -1,30 +1,13 @@
-"""Keep the current result table up to date while lab deliveries arrive as a stream.
-
-Deliveries are read with Structured Streaming from a folder of Parquet files.
-Each micro-batch is normalised, reduced to its newest row per key, and
-written to its own folder in an append-only change log, named by the batch
-id and a fresh attempt id; a batch replayed after a restart adds a second
-copy of the same newest rows, which the newest-row merge reads as one.  When the log has grown to the size of its last
-snapshot, it is compacted into a new one.  The current table is the newest row per key
-over the latest snapshot and the batches after it, which does not depend on
-arrival order, batch sizes or restarts: a late row older than the stored one
-never wins, and repeats collapse.  The stream's progress is kept in its
-checkpoint folder on shared storage.
-"""
+"""Keep the current result table up to date while lab deliveries arrive as a stream."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sitelab.operators.current import current_results
-from sitelab.sources.schemas import SCHEMAS
+from sitelab.operators.current import RESULT_KEY
 from sitelab.sources.tables import normalise
-from sitelab.session import checkpoint_root, fresh_path
+from sitelab.streaming.best_rows import delivery_stream, keep_best_rows
 
 STREAM_COLUMNS = [
     "facility_id", "test_id", "cas_rn", "result_text", "result_numeric", "result_unit", "result_error_delta",
@@ -32,128 +15,14 @@ STREAM_COLUMNS = [
 ]
 
 
-# A change batch: result rows plus the batch that delivered them and the attempt that wrote it.
-CHANGE_SCHEMA = StructType([*SCHEMAS["lab_result"].fields, StructField("batch_id", LongType(), True),
-                            StructField("attempt", StringType(), True)])
-SNAPSHOT_INDEX = "upto bigint, path string"
-
-
-def delivery_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                    max_files_per_trigger: int = 64) -> DataFrame:
-    """Result deliveries as a stream, in file order, with the declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS["lab_result"])
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
-
-
-def _paths(state_dir: str) -> tuple[str, str, str]:
-    root = state_dir.rstrip("/")
-    return f"{root}/changes", f"{root}/snapshots", f"{root}/snapshot_index"
-
-
-def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
-    """The highest batch id a finished snapshot covers and that snapshot's folder."""
-    _, _, index = _paths(state_dir)
-    try:
-        row = spark.read.schema(SNAPSHOT_INDEX).parquet(index).agg(
-            F.max("upto").alias("upto"), F.max_by("path", "upto").alias("path")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row["upto"] is None else (row["upto"], row["path"])
-
-
-def _rows_upto(spark: SparkSession, state_dir: str, upto: int | None) -> DataFrame:
-    """Current rows over the latest snapshot and the change batches after it (through ``upto``)."""
-    changes, _, _ = _paths(state_dir)
-    snap = _latest_snapshot(spark, state_dir)
-    if snap is not None and upto is not None and snap[0] > upto:
-        snap = None
-    log = spark.read.schema(CHANGE_SCHEMA).parquet(changes)
-    if snap is not None:
-        log = log.where(F.col("batch_id") > snap[0])
-    if upto is not None:
-        log = log.where(F.col("batch_id") <= upto)
-    rows = log.drop("batch_id", "attempt")
-    if snap is not None:
-        rows = spark.read.schema(SCHEMAS["lab_result"]).parquet(snap[1]).unionByName(rows)
-    return current_results(rows)
-
-
-def compact(spark: SparkSession, state_dir: str, upto: int) -> None:
-    """Write the current rows through batch ``upto`` as a snapshot and record it.
-
-    Later reads start from the snapshot and only read the batches after it,
-    so reading the current table does not slow down as the log grows.  Each
-    attempt writes its own folder; the index row is written last, so a
-    snapshot is used only once it is complete.
-    """
-    _, snapshots, index = _paths(state_dir)
-    path = fresh_path(snapshots, f"upto={upto}")
-    _rows_upto(spark, state_dir, upto).write.parquet(path)
-    spark.createDataFrame([(upto, path)], SNAPSHOT_INDEX).write.mode("append").parquet(index)
-
-
-def _outgrown(spark: SparkSession, state_dir: str) -> bool:
-    """Whether the log since the latest snapshot holds at least as many rows as the snapshot.
-
-    Compacting only then keeps the rows written by all snapshots together in
-    proportion to the rows delivered.
-    """
-    snap = _latest_snapshot(spark, state_dir)
-    if snap is None:
-        return True
-    log = spark.read.schema(CHANGE_SCHEMA).parquet(_paths(state_dir)[0]).where(F.col("batch_id") > snap[0])
-    return log.count() >= spark.read.schema(SCHEMAS["lab_result"]).parquet(snap[1]).count()
-
-
-def land_batch(state_dir: str, compact_every: int | None = None):
-    """A ``foreachBatch`` function writing a batch's newest rows per key to its own folder.
-
-    The folder is named after the batch id and a fresh attempt id, so a
-    replayed batch never touches an earlier attempt's files.  With
-    ``compact_every``, every that many batches the log is compacted if it has
-    outgrown its snapshot.
-    """
-    changes, _, _ = _paths(state_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        newest = current_results(normalise(batch, "lab_result"))
-        newest.write.parquet(f"{changes}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-        if compact_every and (batch_id + 1) % compact_every == 0 and _outgrown(batch.sparkSession, state_dir):
-            compact(batch.sparkSession, state_dir, batch_id)
-
-    return write
-
-
-def run_current_results_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                               file_glob: str = "*.parquet", max_files_per_trigger: int = 64,
-                               checkpoint_dir: str | None = None, compact_every: int | None = 10) -> DataFrame:
+def run_current_results_stream(spark: SparkSession, source_dir: str, state_dir: str, file_glob: str = "*.parquet",
+                               max_files_per_trigger: int = 64) -> DataFrame:
     """Consume every available delivery and return the current result table.
 
-    ``state_dir`` holds the change log, its snapshots and, unless
-    ``checkpoint_dir`` is given, the stream's checkpoint, so a rerun with the
-    same ``state_dir`` resumes where it stopped.
+    The current row of a key is that of the latest load, ties going to the
+    highest load number, so neither arrival order, batch sizes nor restarts
+    change the table: a late row older than the stored one never wins, and
+    repeats collapse.
     """
-    checkpoint = checkpoint_dir or f"{state_dir.rstrip('/')}/_stream_checkpoint"
-    query = (
-        delivery_stream(spark, source_dir, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(land_batch(state_dir, compact_every))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return current_table(spark, state_dir)
-
-
-def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The newest row per key: the latest snapshot merged with the batches after it."""
-    return _rows_upto(spark, state_dir, None).select(*STREAM_COLUMNS)
-
-
-def new_state_dir(spark: SparkSession, name: str = "current_results_stream") -> str:
-    """A fresh state folder under the session's checkpoint directory."""
-    return fresh_path(checkpoint_root(spark), name)
+    deliveries = normalise(delivery_stream(spark, source_dir, file_glob, max_files_per_trigger), "lab_result")
+    return keep_best_rows(deliveries.select(*STREAM_COLUMNS), RESULT_KEY, F.struct("load_date", "ebatch"), state_dir)

@@ -121,19 +121,32 @@ def test_stream_is_order_free_and_survives_a_restart(spark, odd_dir, tmp_path):
     # Newest loads arrive first, so later files hold older rows that must not win.
     for i, (lo, hi) in enumerate([(2028, 2100), (2019, 2028), (2012, 2019)]):
         deliver(i, lo, hi)
-    # One file per batch, compacting every second batch.
-    run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1, compact_every=2)
+    # One file per batch.
+    run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1)
     # The restart resumes with the one new delivery; a third run finds nothing new.
     deliver(3, 1900, 2012)
-    streamed = run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1, compact_every=2)
-    again = run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1, compact_every=2)
-    assert sorted(r.upto for r in spark.read.parquet(f"{state}/snapshot_index").collect()) == [1, 3]
+    streamed = run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1)
+    again = run_current_results_stream(spark, str(source / "*"), state, max_files_per_trigger=1)
     batch = current_results(normalise(raw, "lab_result")).select(*STREAM_COLUMNS)
     expected = collections.Counter(map(tuple, batch.collect()))
     assert collections.Counter(map(tuple, streamed.collect())) == expected
     assert collections.Counter(map(tuple, again.collect())) == expected
 
 
+def test_alerts_do_not_depend_on_arrival_or_restarts(spark, odd_dir, tmp_path):
+    from sitelab.sources.tables import read_raw
+    from sitelab.streaming.alerts import run_exceedance_alerts
+
+    raw, data, state = read_raw(spark, odd_dir, "lab_result"), SiteData(spark, odd_dir), str(tmp_path / "state")
+    for part in (2, 0, 1):  # later loads first; the first part arrives twice
+        for copy in range(1 + (part == 2)):
+            raw.where(raw.ebatch % 3 == part).coalesce(1).write.parquet(str(tmp_path / "in" / f"{part}-{copy}.parquet"))
+        alerts = run_exceedance_alerts(data, str(tmp_path / "in" / "*"), state, max_files_per_trigger=1)
+    whole = jobs.exceedance_alerts(spark, odd_dir)
+    assert whole.count()
+    assert collections.Counter(map(tuple, alerts.collect())) == collections.Counter(map(tuple, whole.collect()))
+
+
 def test_reports_on_loaded_tables_equal_reports_on_delivered_tables(spark, odd_dir, tmp_path, capsys):
     from sitelab.plans import laboratory, reporting
     from sitelab.sources.loaders import load_database

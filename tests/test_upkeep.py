@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from sitelab.plans import checks
 from sitelab.sources.schemas import SCHEMAS
 from sitelab.sources.tables import SiteData
-from sitelab.streaming.current_results import current_table, land_batch
 
 
 def rows_of(spark, table, *rows):
@@ -52,12 +51,25 @@ def test_a_site_without_data_passes_every_check(spark, data_root):
     assert {r.error_msg for r in rows} == {"ok"}
 
 
-def test_snapshots_grow_with_the_deliveries(spark, tmp_path):
-    write = land_batch(str(tmp_path), compact_every=1)
-    given = {"facility_id": F.lit(1), "test_id": F.col("id"), "cas_rn": F.lit("A"), "ebatch": F.lit(1)}
-    for number in range(12):
-        ids = spark.range(number * 10, number * 10 + 10)
-        write(ids.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
-                           for f in SCHEMAS["lab_result"].fields]), number)
-    assert current_table(spark, str(tmp_path)).count() == 120
-    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "snapshots")).count() <= 240
+def test_repeated_loads_replace_or_extend_what_readers_see(spark, make_tables, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from sitelab import jobs
+
+    def given(value, day):
+        return {"facility_id": 1, "test_id": 1, "cas_rn": "A", "result_numeric": value, "ebatch": day,
+                "load_date": dt.datetime(2020, 1, day)}
+
+    folder = make_tables(lab_result=[given(2.0, 2)], sampling_location=[{"facility_id": 1, "sys_loc_code": "mw-1 "}])
+    assert [r.result_numeric for r in jobs.ingest_results(spark, folder).collect()] == [2.0]
+    views = {t.name for t in spark.catalog.listTables() if t.name.startswith("current_results_")}
+    # A second delivery to the same folder: an older version of one result, and a new one.
+    rows = spark.read.parquet(f"{folder}/lab_result.parquet")
+    more = rows.withColumn("result_numeric", F.lit(1.0)).withColumn("load_date", F.lit("2019-01-01").cast("timestamp_ntz"))
+    more.union(more.withColumn("test_id", F.lit(2).cast("long"))).write.mode("append").parquet(f"{folder}/lab_result.parquet")
+    assert sorted(r.result_numeric for r in jobs.ingest_results(spark, folder).collect()) == [1.0, 2.0]
+    assert {t.name for t in spark.catalog.listTables() if t.name.startswith("current_results_")} == views
+    for _ in range(2):
+        assert [r.sys_loc_code for r in jobs.load_locations(spark, folder).collect()] == ["MW-1"]
