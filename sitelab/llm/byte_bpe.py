@@ -18,6 +18,10 @@ from sitelab.llm.pretokens import Memo, split_words
 from sitelab.llm.texts import map_batches, map_texts, table
 
 
+#: Pre-tokens whose ids a worker remembers.
+KNOWN = 400_000
+
+
 class PerfectHash:
     """A minimal perfect hash of byte strings: every key has a slot of its own among ``len(keys)`` slots.
 
@@ -63,7 +67,7 @@ class ByteBPE:
         self.whole = PerfectHash(list(ranks))
         self.ids = [i.to_bytes(4, "little") for i in ranks.values()]
         self.bytes_of = {i: b for b, i in ranks.items()}
-        self.memo = Memo(lambda pretokens: list(map(self.encode_pretoken, pretokens)))
+        self.memo = Memo(lambda pretokens: list(map(self.encode_pretoken, pretokens)), KNOWN)
 
     @classmethod
     def from_file(cls, path: str) -> ByteBPE:

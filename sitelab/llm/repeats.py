@@ -28,10 +28,12 @@ from sitelab.llm.texts import (as_before, keyed, map_batches, table, text_key, t
 GRAM = 32
 #: Windows in a segment at most.
 LONGEST = 512
-#: Bytes of segments per suffix array, which takes about 75 times as much memory; those of one leader stay together.
-SHARD_BYTES = 2 << 20
+#: Bytes of text hashed at once.
+HASHED_BYTES = 1 << 20
+#: Bytes of segments per suffix array, which takes over 100 times as much memory; those of one leader stay together.
+SHARD_BYTES = 1 << 18
 #: Leaders with more bytes of different segments than this are compared window by window instead.
-CROWD = SHARD_BYTES
+CROWD = 1 << 20
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -94,7 +96,7 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
 def _segment_rows(length: int):
     """Rows of segments for batches of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, most=SHARD_BYTES // 2):
+        for part in text_slices(batches, most=HASHED_BYTES):
             texts = pc.fill_null(part.column("text").cast(pa.binary()), b"")
             text = b"".join(texts.to_pylist())
             sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
