@@ -30,11 +30,11 @@ def character_classes() -> np.ndarray:
         for run in regex.finditer(pattern, every):
             classes[run.start():run.end()] = kind
     # Unicode grows, and not every library knows its newest letters and numbers: ask a splitter about those.
-    new = [i for i in np.flatnonzero(classes < OTHER).tolist() if category(chr(i)) == "Cn"]
     for kind, mate in ((LETTER, "a"), (NUMBER, "1")):
+        new = [i for i in np.flatnonzero(classes == kind).tolist() if category(chr(i)) == "Cn"]
         pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str("".join([mate + chr(i) + "\n" for i in new]))
         begins = {start for _, (start, _) in pieces}
-        classes[[i for n, i in enumerate(new) if classes[i] == kind and 3 * n + 1 in begins]] = OTHER
+        classes[[i for n, i in enumerate(new) if 3 * n + 1 in begins]] = OTHER
     return classes
 
 

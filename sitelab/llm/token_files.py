@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from codecs import charmap_decode
 from functools import cache
 
 import numpy as np
@@ -39,14 +40,16 @@ class LibraryEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
+        self.model = self.library.model
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.alphabet = byte_alphabet()
+        self.signs = "".join(byte_alphabet()[b] for b in range(256))
+        self.ids = [i.to_bytes(4, "little") for i in range(1 + max(self.library.get_vocab().values()))]
         self.memo = Memo(lambda pretokens: list(map(self.one, pretokens)))
 
     def one(self, pretoken: bytes) -> bytes:
         """The ids of one pre-token, by the library's model alone."""
-        tokens = self.library.model.tokenize(pretoken.decode("latin-1").translate(self.alphabet))
-        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        tokens = self.model.tokenize(charmap_decode(pretoken, None, self.signs)[0])
+        return b"".join([self.ids[t.id] for t in tokens])
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
