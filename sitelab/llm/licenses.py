@@ -1,15 +1,17 @@
-"""Licence statements in texts, found through the rarest words of licence templates."""
+"""Licence names, notices and whole licence texts, found through the rarest words of each."""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelab.llm.license_texts import KEY_PHRASES, LicenseTextIndex, license_text
 from sitelab.llm.texts import map_batches, map_texts, table, text_slices
 
 #: Short names whose words must stand side by side, and the label each gives.
@@ -95,7 +97,8 @@ class RareWordIndex:
     """Postings (template, position) of each template's rarest words.
 
     A name or title is posted under its rarest word, which every place of it
-    holds; a notice under its three rarest, so that a changed word does not hide it.
+    holds.  A notice is posted under so many of its rarest words that two of
+    them stand in place wherever its wording is close enough.
     """
 
     def __init__(self, known: list[Template], rarity: dict[bytes, float]):
@@ -103,32 +106,39 @@ class RareWordIndex:
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, template in enumerate(known):
             order = sorted(range(len(template.words)), key=lambda i: (-rarity[template.words[i]], i))
-            for position in order[:1 if template.share == 1 else 3]:
+            for position in order[:self._posted([rarity[template.words[i]] for i in order], template.share)]:
                 self.postings[template.words[position]].append((number, position))
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, float]]:
-        """The places and labels of names, and every label with its best share of words in place."""
+    @staticmethod
+    def _posted(weights: list[float], share: float) -> int:
+        """How many of the falling ``weights`` to post, so that a wording with one of them or none has too small a share."""
+        if share == 1:
+            return 1
+        missing = accumulate(weights[1:])
+        return 2 + next((i for i, m in enumerate(missing) if m > (1 - share) * sum(weights)), len(weights))
+
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[tuple[int, str, float]]]:
+        """The places and labels of names; those of all statements, with their share of words in place."""
         if self.postings.keys().isdisjoint(words):
-            return [], {}
-        starts = {(number, place - position) for place, word in enumerate(words) if word in self.postings
-                  for number, position in self.postings[word]}
-        names, labels = [], {}
-        for number, start in starts:
+            return [], []
+        starts = Counter((number, place - position) for place, word in enumerate(words) if word in self.postings
+                         for number, position in self.postings[word])
+        names, statements = [], []
+        for (number, start), met in starts.items():
             template = self.known[number]
-            if start < 0:
+            if start < 0 or met < 2 and template.share < 1:
                 continue
             there = words[start:start + len(template.words)]
-            weights = [self.rarity[w] for w in template.words]
-            share = sum([x for x, a, b in zip(weights, template.words, there) if a == b]) / sum(weights)
             if template.is_name:
-                if tuple(there) != template.words:
-                    continue
-                names.append((start, template.label))
-                share = 1.0
-            elif share < template.share or not all(self._holds(there, p) for p in template.phrases):
+                if tuple(there) == template.words:
+                    names.append((start, template.label))
+                    statements.append((start, template.label, 1.0))
                 continue
-            labels[template.label] = max(share, labels.get(template.label, 0.0))
-        return names, labels
+            weights = [self.rarity[w] for w in template.words]
+            share = sum([x for x, a, b in zip(weights, template.words, there) if a == b]) / sum(weights)
+            if share >= template.share and all(self._holds(there, p) for p in template.phrases):
+                statements.append((start, template.label, share))
+        return names, statements
 
     @staticmethod
     def _holds(words: list[bytes], phrase: tuple[bytes, ...]) -> bool:
@@ -152,27 +162,35 @@ def word_rarity(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, float]:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence names and notices in every whole text.
+    """Licence names, notices and whole licence texts in every whole text.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of licence names),
     ``first_word`` and ``last_word`` (word numbers where the first and last of
-    them start, else null), ``base_labels``, ``labels`` (those of notices too;
-    both sorted and comma-joined) and ``score`` (the best share of a template's
-    words in place, 0 without any).  A null text has no words.  Repeated rows
-    each get their row; other columns are ignored.
+    them start, else null), ``base_labels``, ``labels`` (those of notices and
+    licence texts too; both sorted and comma-joined) and ``score`` (the best
+    share of a wording in place, 0 without any).  Notices inside a whole
+    licence text are part of it and give no label of their own.  A null text
+    has no words.  Repeated rows each get their row; other columns are ignored.
     """
     known = templates()
-    index = RareWordIndex(known, word_rarity(docs, {w for t in known for w in t.words}))
+    texts = {label: words_of(license_text(label)) for label in KEY_PHRASES}
+    rarity = word_rarity(docs, {w for t in known for w in t.words}.union(*texts.values()))
+    index = RareWordIndex(known, rarity)
+    whole = LicenseTextIndex(texts, {x: list(map(words_of, p)) for x, p in KEY_PHRASES.items()}, rarity)
 
     def work(texts: list[str], _: pa.RecordBatch) -> dict:
         rows = []
         for text in texts:
             words = words_of(text)
-            names, labels = index.scan(words)
-            places = [p for p, _ in names]
+            names, statements = index.scan(words)
+            found = whole.scan(words)
+            places, base = [p for p, _ in names], {x for _, x in names}
+            shares = [(x, share) for start, x, share in statements
+                      if x in base or not any(f.start <= start < f.end for f in found)]
+            shares += [(f.label, f.share) for f in found]
             rows.append((len(words), len(names), min(places, default=None), max(places, default=None),
-                         ",".join(sorted({x for _, x in names})), ",".join(sorted(labels)),
-                         max(labels.values(), default=0.0)))
+                         ",".join(sorted(base)), ",".join(sorted({x for x, _ in shares})),
+                         max((share for _, share in shares), default=0.0)))
         columns = zip(*rows) if rows else [()] * 7
         kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
         fields = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")

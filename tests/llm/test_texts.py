@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from sitelab.llm import decontamination, fingerprints, language, licenses, quality
+from sitelab.llm import decontamination, fingerprints, language, license_texts, licenses, quality
 
 ENGLISH = "the quick brown fox jumps over the lazy dog and then it sleeps under the old tree by the river "
 GERMAN = "der schnelle braune fuchs springt über den faulen hund und schläft dann unter dem alten baum am fluss "
@@ -90,6 +91,43 @@ def test_foundation_notices_and_titles(corpus):
                                          "gpl,gpl-3.0", "apache,apache-2.0", "gpl"]
 
 
+def test_whole_license_texts_are_told_apart(corpus):
+    labels = list(license_texts.KEY_PHRASES)
+    assert len(labels) == 19
+    plain = [license_texts.license_text(label) for label in labels]
+    # Made-up changes: comment signs, a heading, names put in, a sentence left out.
+    changed = ["Some Project\n# " + t.replace("\n", "\n# ").replace("copyright holder", "Example Makers of Tools Ltd")
+               .replace("AUTHORS", "FIRST AND SECOND AUTHOR") for t in plain]
+    both = [license_texts.license_text("isc") + license_texts.license_text("bsd-2-clause"), "word " * 500 + plain[0][:3000]]
+    found = licenses.scan_licenses(corpus(plain + changed + both)).orderBy("doc_id").collect()
+    extra = [set(r.labels.split(",")) - set(r.base_labels.split(",")) for r in found]
+    want = [{label} - set(r.base_labels.split(",")) for label, r in zip(labels * 2, found)]
+    assert extra[:38] == want
+    assert extra[38] == {"isc", "bsd-2-clause"} and extra[39] == {"apache-2.0"}
+
+
+def test_notices_equal_a_search_at_every_word(corpus):
+    pick, known = random.Random(4), licenses.templates()
+    texts = []
+    for template in known * 6:
+        words = [w.decode() for w in template.words]
+        for _ in range(pick.randint(0, 3)):
+            words[pick.randrange(len(words))] = pick.choice(["other", "license", "public"])
+        texts.append(" ".join(["a", *words, "b", *pick.choices(words, k=4)]))
+    docs = corpus(texts)
+    rarity = licenses.word_rarity(docs, {w for t in known for w in t.words})
+    for text, row in zip(texts, licenses.scan_licenses(docs).orderBy("doc_id").collect()):
+        words, want = text.encode().split(), set()
+        for t in known:
+            for start in range(len(words)):
+                there = words[start:start + len(t.words)]
+                share = sum(rarity[a] for a, b in zip(t.words, there) if a == b) / sum(rarity[w] for w in t.words)
+                held = all(b" %s " % b" ".join(p) in b" %s " % b" ".join(there) for p in t.phrases)
+                if (tuple(there) == t.words) if t.share == 1 else share >= t.share and held:
+                    want.add(t.label)
+        assert row.labels == ",".join(sorted(want)), text
+
+
 def test_benchmark_passages_equal_brute_force(spark, corpus, odd_rows):
     long = " ".join(f"w{i}" for i in range(30))
     items = spark.createDataFrame([(1, long), (2, "Short item"), (3, None), (None, "no id here"), (10, long), (1, long)],
