@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
     session = local_session(
         app_name="sitelab-tests",
         extra={
-            "spark.sql.warehouse.dir": str(root / "warehouse"),
+            "spark.sql.warehouse.dir": str(root / "spark-warehouse"),
             "spark.checkpoint.dir": str(root / "checkpoints"),
         },
     )
