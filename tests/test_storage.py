@@ -6,8 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from sitelab import jobs
 from sitelab.session import output_root
 
+# Jobs that return a table which they wrote.
+WRITING = [
+    "delivery_quarantine",
+]
+
 
 @pytest.fixture
 def bare_cluster(spark, monkeypatch):
@@ -19,3 +25,9 @@ def bare_cluster(spark, monkeypatch):
 
 def test_tables_go_to_the_checkpoint_folder_of_a_cluster_without_a_warehouse(spark, bare_cluster):
     assert bare_cluster in output_root(spark)
+
+
+@pytest.mark.parametrize("name", WRITING)
+def test_jobs_write_on_a_cluster_without_a_warehouse(spark, bare_cluster, data_root, name):
+    files = getattr(jobs, name)(spark, str(data_root / "sf0.001")).inputFiles()
+    assert files and all(bare_cluster in f for f in files)
