@@ -12,6 +12,7 @@ from sitelab.session import output_root
 # Jobs that return a table which they wrote.
 WRITING = [
     "delivery_quarantine",
+    "exchange_locations",
 ]
 
 
