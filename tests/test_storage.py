@@ -13,6 +13,7 @@ from sitelab.session import output_root
 WRITING = [
     "delivery_quarantine",
     "exchange_locations",
+    "exchange_results",
 ]
 
 
