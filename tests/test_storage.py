@@ -14,6 +14,7 @@ WRITING = [
     "delivery_quarantine",
     "exchange_locations",
     "exchange_results",
+    "exceedance_alerts",
 ]
 
 
