@@ -15,6 +15,7 @@ WRITING = [
     "exchange_locations",
     "exchange_results",
     "exceedance_alerts",
+    "exchange_weather",
 ]
 
 
