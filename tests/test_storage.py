@@ -16,6 +16,7 @@ WRITING = [
     "exchange_results",
     "exceedance_alerts",
     "exchange_weather",
+    "ingest_results",
 ]
 
 
