@@ -17,6 +17,7 @@ WRITING = [
     "exceedance_alerts",
     "exchange_weather",
     "ingest_results",
+    "load_coordinates",
 ]
 
 
