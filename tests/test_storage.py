@@ -18,6 +18,7 @@ WRITING = [
     "exchange_weather",
     "ingest_results",
     "load_coordinates",
+    "load_field_readings",
 ]
 
 
