@@ -19,6 +19,7 @@ WRITING = [
     "ingest_results",
     "load_coordinates",
     "load_field_readings",
+    "load_samples",
 ]
 
 
