@@ -20,6 +20,7 @@ WRITING = [
     "load_coordinates",
     "load_field_readings",
     "load_samples",
+    "load_locations",
 ]
 
 
