@@ -21,6 +21,7 @@ WRITING = [
     "load_field_readings",
     "load_samples",
     "load_locations",
+    "load_tests",
 ]
 
 
