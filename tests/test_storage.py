@@ -22,6 +22,7 @@ WRITING = [
     "load_samples",
     "load_locations",
     "load_tests",
+    "stats_export",
 ]
 
 
