@@ -23,6 +23,7 @@ WRITING = [
     "load_locations",
     "load_tests",
     "stats_export",
+    "publish_report",
 ]
 
 
