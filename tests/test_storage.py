@@ -24,6 +24,7 @@ WRITING = [
     "load_tests",
     "stats_export",
     "publish_report",
+    "stored_quantiles",
 ]
 
 
