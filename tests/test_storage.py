@@ -25,6 +25,7 @@ WRITING = [
     "stats_export",
     "publish_report",
     "stored_quantiles",
+    "table_differences",
 ]
 
 
