@@ -45,3 +45,18 @@ def test_tables_go_to_the_checkpoint_folder_of_a_cluster_without_a_warehouse(spa
 def test_jobs_write_on_a_cluster_without_a_warehouse(spark, bare_cluster, data_root, name):
     files = getattr(jobs, name)(spark, str(data_root / "sf0.001")).inputFiles()
     assert files and all(bare_cluster in f for f in files)
+
+
+@pytest.fixture
+def no_warehouse(spark, monkeypatch):
+    """The session as where nothing can be written to Spark's warehouse (a made-up path); its checkpoint folder."""
+    get = type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *default: (
+        "file:/dev/null/spark-warehouse" if key == "spark.sql.warehouse.dir" else get(conf, key, *default)))
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir")
+
+
+@pytest.mark.parametrize("name", WRITING[:1])
+def test_jobs_write_where_the_warehouse_is_not_writable(spark, no_warehouse, data_root, name):
+    files = getattr(jobs, name)(spark, str(data_root / "sf0.001")).inputFiles()
+    assert files and all(no_warehouse in f for f in files)
