@@ -56,7 +56,7 @@ def no_warehouse(spark, monkeypatch):
     return spark.sparkContext.getConf().get("spark.checkpoint.dir")
 
 
-@pytest.mark.parametrize("name", WRITING[:13])
+@pytest.mark.parametrize("name", WRITING[:14])
 def test_jobs_write_where_the_warehouse_is_not_writable(spark, no_warehouse, data_root, name):
     files = getattr(jobs, name)(spark, str(data_root / "sf0.001")).inputFiles()
     assert files and all(no_warehouse in f for f in files)
