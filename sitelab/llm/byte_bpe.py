@@ -106,7 +106,7 @@ class ByteBPE:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         parts = split_words(texts)
-        return parts.joined(self.memo.of(parts.distinct))
+        return parts.joined_ids(self.memo.of(parts.distinct))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ids stand for."""

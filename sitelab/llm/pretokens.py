@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
+from itertools import repeat
 from unicodedata import category
 
 import numpy as np
@@ -75,6 +76,17 @@ class Pretokens:
         codes, bounds = self.codes.tolist(), self.bounds.tolist()
         return [b"".join(map(values.__getitem__, codes[a:b])) for a, b in zip(bounds, bounds[1:])]
 
+    def joined_ids(self, values: list[bytes]) -> list[bytes]:
+        """Like :meth:`joined`, for values that are runs of 32-bit ids (several times faster)."""
+        ids = np.frombuffer(b"".join(values), "<u4")
+        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
+        shift, counts = (np.cumsum(sizes) - sizes)[self.codes], sizes[self.codes]
+        ends = np.cumsum(np.append(0, counts))
+        shift -= ends[:-1]  # from an id's place in the texts to its place in the values
+        data = ids[np.repeat(shift, counts) + np.arange(ends[-1])].tobytes()
+        bounds = (4 * ends[self.bounds]).tolist()
+        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points of ``texts`` in a row, and where each text starts (and the last ends)."""
@@ -139,9 +151,13 @@ class Memo:
         """The results of distinct ``values``."""
         if 2 * (len(self.known) + len(values)) > self.entries:
             self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        missing = [v for v in values if v not in known]
-        unseen = [v for v in missing if v not in older]
-        known.update((v, older[v]) for v in missing if v in older)
-        known.update(zip(unseen, self.compute(unseen)))
-        return list(map(known.__getitem__, values))
+        nothing = object()
+        found = list(map(self.known.get, values, repeat(nothing)))
+        missing = [i for i, result in enumerate(found) if result is nothing]
+        for i in missing:
+            found[i] = self.older.get(values[i], nothing)
+        unseen = [i for i in missing if found[i] is nothing]
+        for i, result in zip(unseen, self.compute([values[i] for i in unseen])):
+            found[i] = result
+        self.known.update((values[i], found[i]) for i in missing)
+        return found

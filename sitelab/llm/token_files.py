@@ -62,7 +62,7 @@ class LibraryEncoder:
         for i in special:
             plain[i] = ""
         parts = split_words(plain)
-        ids = parts.joined(self.memo.of(parts.distinct))
+        ids = parts.joined_ids(self.memo.of(parts.distinct))
         for i, found in zip(special, self.whole([texts[i] for i in special])):
             ids[i] = found
         return ids

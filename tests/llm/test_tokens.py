@@ -60,6 +60,28 @@ def test_memo_keeps_what_comes_back():
     assert len(memo.known) + len(memo.older) <= 12
 
 
+def test_memo_looks_known_values_up_once():
+    class Value(bytes):
+        hashed = 0
+
+        def __hash__(self):
+            Value.hashed += 1
+            return super().__hash__()
+
+    memo = Memo(lambda values: [len(v) for v in values])
+    values = [Value(b"%d" % i) for i in range(100)]
+    memo.of(values)
+    Value.hashed = 0
+    assert memo.of(values) == [len(v) for v in values] and Value.hashed == len(values)
+
+
+def test_ids_join_like_other_values(noise):
+    for texts in ([], [""], ["", *noise, ""]):
+        parts = split_words(texts)
+        values = [np.arange(len(p) % 4, dtype="<u4").tobytes() for p in parts.distinct]  # some pre-tokens have no ids
+        assert parts.joined_ids(values) == parts.joined(values)
+
+
 def test_token_files_hold_the_stream_in_order(spark, corpus, noise, tokenizer, tmp_path):
     path = tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
