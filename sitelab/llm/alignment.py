@@ -18,7 +18,7 @@ from sitelab.llm.components import stored
 from sitelab.llm.pretokens import SPACE, Memo, Pretokens, character_classes, code_points, split_words, word_starts
 from sitelab.llm.texts import keyed, map_batches, table, text_slices
 from sitelab.llm.token_counts import PieceCounter
-from sitelab.llm.token_files import byte_alphabet
+from sitelab.llm.token_files import LibraryEncoder
 
 #: Pairs of ids in one table at most; more pairs make more tables, each with its own pass over the documents.
 TABLE_PAIRS = 1 << 24
@@ -128,15 +128,19 @@ class Groups:
             ids = (key_a[start:stop][row] & 0xFFFFF) * width + (key_b[mate] & 0xFFFFF)
             yield self.stretch[own][row], ids, times_a[start:stop][row] * times_b[mate]
 
-    def written(self, words: list[bytes], count_a: int) -> list[bytes]:
+    def written(self, words: np.ndarray, count_a: int) -> list[bytes]:
         """Every stretch's groups as ``a1,a2|b1;a3|b2,b3;``, from the signs that stand for each id."""
         ends = [np.append(g[1:] != g[:-1], True)[:len(g)] for g in (self.group_a, self.group_b)]
         order = np.empty(len(self.a) + len(self.b), np.int64)
         order[np.arange(len(self.a)) + np.searchsorted(self.group_b, self.group_a)] = 2 * self.a + ends[0]
         order[np.arange(len(self.b)) + np.searchsorted(self.group_a, self.group_b, "right")] = (
             2 * (count_a + self.b) + ends[1])
-        signs, bounds = list(map(words.__getitem__, order.tolist())), np.cumsum(np.append(0, self.n_a + self.n_b)).tolist()
-        return [b"".join(signs[a:b]) for a, b in zip(bounds, bounds[1:])]
+        signs = words[order].view(np.uint8).reshape(len(order), words.itemsize)
+        used = signs != 0  # shorter words are filled up with zeros
+        data = signs[used].tobytes()
+        ends = np.cumsum(np.append(0, np.count_nonzero(used, axis=1)))
+        bounds = ends[np.cumsum(np.append(0, self.n_a + self.n_b))].tolist()
+        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 class Aligner:
@@ -147,26 +151,22 @@ class Aligner:
     """
 
     def __init__(self, tokenizer_file: str, model_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.first, self.second = Tokenizer.from_file(tokenizer_file), PieceEncoder(model_file)
-        self.merge, self.alphabet = self.first.model.tokenize, byte_alphabet()
-        count = self.first.get_vocab_size()
+        self.first, self.second = LibraryEncoder(tokenizer_file), PieceEncoder(model_file)
+        library = self.first.library
         # A byte-level vocabulary writes one sign per byte.
-        self.sizes = (np.array([len(self.first.id_to_token(i)) for i in range(count)]),
+        self.sizes = (np.array([len(library.id_to_token(i)) for i in range(library.get_vocab_size())]),
                       np.array([len(b) for b in self.second.bytes_of]))
         self.width = len(self.sizes[1])
         ends = ((b",", b"|"), (b",", b";"))  # within and at the end of a group's ids, of either tokenizer
-        self.words = [b"%d%s" % (i, end) for size, pair in zip(self.sizes, ends) for i in range(len(size)) for end in pair]
+        self.words = np.array([b"%d%s" % (i, end) for size, pair in zip(self.sizes, ends)
+                               for i in range(len(size)) for end in pair])
         self.memo = Memo(self._encode, KNOWN)
 
     def _encode(self, stretches: list[bytes]) -> list[tuple[bytes, bytes] | None]:
         """The ids of both tokenizers; ``None`` for stretches that one of them changes."""
         texts = [s.decode() for s in stretches]
         parts = split_words(texts)
-        first = parts.joined([array("I", [t.id for t in self.merge(p.decode("latin-1").translate(self.alphabet))]).tobytes()
-                              for p in parts.distinct])
+        first = parts.joined_ids(list(map(self.first.one, parts.distinct)))
         return [b if b is None else (a, b) for a, b in zip(first, self._pieces(stretches, texts))]
 
     def _pieces(self, stretches: list[bytes], texts: list[str]) -> list[bytes | None]:
